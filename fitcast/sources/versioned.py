@@ -1,0 +1,60 @@
+"""A table stored as one folder per committed version plus a commit log.
+
+Used by incremental and streaming jobs to upsert results batch by batch with
+exactly-once effect: a batch writes its new version to a fresh folder and
+then appends ``(version, path)`` to the log; a replayed batch whose version
+is already logged is skipped. Everything goes through Spark readers and
+writers, so it works on any storage the cluster can reach.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
+                            T.StructField("path", T.StringType(), False)])
+
+
+class VersionedTable:
+    """Versioned Parquet table rooted at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg({"version": "max"}).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def read(self) -> DataFrame:
+        """The latest committed version, or an empty frame before the first commit."""
+        log = self._log()
+        if log is not None:
+            row = log.orderBy(log["version"].desc()).select("path").first()
+            if row is not None:
+                return self.spark.read.schema(self.schema).parquet(row[0])
+        return self.spark.createDataFrame([], self.schema)
+
+    def commit(self, version: int, df: DataFrame) -> bool:
+        """Write ``df`` as ``version`` unless that version (or a later one) is logged.
+
+        Returns whether anything was written.
+        """
+        last = self.latest_version()
+        if last is not None and version <= last:
+            return False
+        path = f"{self.root}/v{version:012d}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).coalesce(1).write \
+            .mode("append").parquet(f"{self.root}/_commits")
+        return True

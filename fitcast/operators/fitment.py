@@ -7,8 +7,9 @@ fitting rule, version and position yields a row.
 
 Plan shape. Instead of four joins (one per wildcard class), each vehicle is
 expanded into its probe keys ``(bm, br)``, ``(bm, *)``, ``(*, br)`` and
-``(*, *)`` and joined once on ``model_type`` plus null-safe BM/BR keys; the
-market and option tests are residual conditions of that join. The rules side
+``(*, *)``, each for its own market and for "any market", and joined once on
+``model_type`` plus null-safe BM/BR/market keys; the option test is the only
+residual condition of that join. The rules side
 is catalogue-sized and broadcast after a row-count check, so the vehicle side
 is never shuffled by the join and the hot model (a fifth of all vehicles) does
 not concentrate in one task. Vehicles are hash-partitioned by VIN up front:
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.predicates import has_all_options, in_force, wildcard_allows
+from ..functions.predicates import has_all_options, in_force
 from ..sources.schemas import MATCH_COLUMNS
 from .common import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, has_at_most,
                      replicate_for_salt, salt_column, shuffle_partitions)
@@ -87,12 +88,15 @@ def fitting_rules(parts: DataFrame, rules: DataFrame, as_of,
 
 def vehicle_probes(vehicles: DataFrame,
                    classes: tuple[str, ...] = SPECIFICITY_CLASSES) -> DataFrame:
-    """One row per vehicle row and wildcard probe key ``(probe_bm, probe_br)``.
+    """One row per vehicle row and wildcard probe key ``(probe_bm, probe_br, probe_market)``.
 
     A key slot is produced only when the vehicle has the codes it needs, so a
-    vehicle's null never acts as a wildcard and no probe is repeated.
+    vehicle's null never acts as a wildcard and no probe is repeated: BM/BR
+    give up to four slots and the market two (the vehicle's own and "any").
+    Keying the market too means a market-specific rule is only paired with
+    vehicles of its market, instead of being tested against all of them.
     """
-    bm, br = F.col("bm_type"), F.col("br_type")
+    bm, br, mk = F.col("bm_type"), F.col("br_type"), F.col("market_code")
     slots = {
         "exact": F.when(bm.isNotNull() & br.isNotNull(),
                         F.struct(bm.alias("probe_bm"), br.alias("probe_br"))),
@@ -103,20 +107,21 @@ def vehicle_probes(vehicles: DataFrame,
         "model_only": F.struct(_null_str().alias("probe_bm"), _null_str().alias("probe_br")),
     }
     probes = F.filter(F.array(*[slots[c] for c in classes]), lambda x: x.isNotNull())
+    markets = F.when(mk.isNotNull(), F.array(mk, _null_str())).otherwise(F.array(_null_str()))
     return (vehicles.where(F.col("model_type").isNotNull())
             .select("vin", "market_code", "model_type",
                     F.coalesce("installed_options", F.array().cast("array<string>"))
                     .alias("installed_options"),
-                    F.explode(probes).alias("probe"))
+                    F.explode(probes).alias("probe"), markets.alias("_markets"))
             .select("vin", "market_code", "model_type", "installed_options",
-                    "probe.probe_bm", "probe.probe_br"))
+                    "probe.probe_bm", "probe.probe_br", F.explode("_markets").alias("probe_market")))
 
 
 def _fit_condition(v: DataFrame, r: DataFrame) -> F.Column:
     return ((v["model_type"] == r["rule_model"])
             & v["probe_bm"].eqNullSafe(r["rule_bm"])
             & v["probe_br"].eqNullSafe(r["rule_br"])
-            & wildcard_allows(r["rule_market"], v["market_code"])
+            & v["probe_market"].eqNullSafe(r["rule_market"])
             & has_all_options(r["required_options"], v["installed_options"]))
 
 

@@ -115,7 +115,12 @@ def potential_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-market totals across parts, vehicles counted once per market."""
     s = _sources(spark, base_dir, *_ALL)
-    return mk.market_rollup(market_metrics_for(s), _eligible(s))
+    eligible = _eligible(s)
+    potential = mk.market_potential(mk.attach_rates(eligible, s["replacement_rates"]))
+    metrics = mk.captured_share(mk.attach_actuals(
+        potential, mk.claim_totals(s["claims"], REPORTING_YEAR),
+        mk.sales_totals(s["commercial_sales"], REPORTING_YEAR)), REPORTING_YEAR)
+    return mk.market_rollup(metrics, eligible)
 
 
 def approx_eligible_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:

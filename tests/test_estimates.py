@@ -41,7 +41,9 @@ def test_synthetic_claims_are_drawn_from_matches(spark, base):
     triples = fitment_jobs.match_fitment(spark, base).select(
         "vin", "market_code", "part_number").distinct()
     n = triples.count()
-    assert claims.join(triples, ["vin", "market_code", "part_number"], "left_anti").count() == 0
+    same = ((claims["vin"] == triples["vin"]) & (claims["part_number"] == triples["part_number"])
+            & claims["market_code"].eqNullSafe(triples["market_code"]))
+    assert claims.join(triples, same, "left_anti").count() == 0
     assert abs(claims.count() - n / 37) <= 0.1 * n / 37
     sales = synthetic_jobs.synthetic_sales(spark, base)
     assert abs(sales.count() - n / 23) <= 0.1 * n / 23

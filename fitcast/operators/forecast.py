@@ -178,16 +178,26 @@ def _fit_group(models: tuple[str, ...], horizon: int, season: int, backtest_leng
 def fit_models(grid: DataFrame, models: tuple[str, ...] = ("ets", "arima"),
                horizon: int = HORIZON, season: int = SEASON,
                backtest_length: int = BACKTEST_LENGTH, stride: int = STRIDE,
-               min_train: int = MIN_TRAIN) -> DataFrame:
+               min_train: int = MIN_TRAIN, partitions: int | None = None) -> DataFrame:
     """Fit each model per series on the full history and at every backtest origin.
 
     Returns ``(series_id, model, origin_m, m, yhat, status)``; ``origin_m`` is
     null for the forecast from the full history.
     """
-    ship_package(grid.sparkSession)
-    return (grid.select("series_id", "m", "y").groupBy("series_id")
-            .applyInPandas(_fit_group(tuple(models), horizon, season, backtest_length,
-                                      stride, min_train), _FIT_SCHEMA))
+    spark = grid.sparkSession
+    ship_package(spark)
+    # Fitting cost is per series, not per byte: spread the series over a fixed
+    # number of buckets. Partitioning on a derived bucket column keeps the
+    # count from being merged away by adaptive coalescing, and grouping by
+    # (bucket, series) needs no further shuffle.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                          spark.sparkContext.defaultParallelism)
+    bucketed = (grid.select("series_id", "m", "y")
+                .withColumn("_bucket", F.xxhash64("series_id"))
+                .repartition(n, "_bucket"))
+    return bucketed.groupBy("_bucket", "series_id").applyInPandas(
+        _fit_group(tuple(models), horizon, season, backtest_length, stride, min_train),
+        _FIT_SCHEMA)
 
 
 def forecasts_from_fits(fits: DataFrame) -> DataFrame:
@@ -231,3 +241,24 @@ def monthly_demand(sales: DataFrame) -> DataFrame:
             .agg(F.sum("sold_qty").alias("y_demand"))
             .select("series_id", F.col("_me").cast("timestamp_ntz").alias("ds"), "y_demand"))
 
+
+
+def model_summary(evaluation: DataFrame) -> DataFrame:
+    """Per model: series it wins on mean fold sMAPE (ties by name), folds scored,
+    mean fold sMAPE and an approximate median.
+
+    The median is a mergeable quantile sketch, so no model's folds are
+    gathered into one task.
+    """
+    mean = evaluation.groupBy("series_id", "model").agg(F.avg("smape").alias("_mean"))
+    w = Window.partitionBy("series_id").orderBy(F.col("_mean").asc_nulls_last(), F.col("model"))
+    wins = (mean.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+            .groupBy("model").agg(F.count(F.lit(1)).alias("series_won")))
+    stats = evaluation.groupBy("model").agg(
+        F.count(F.lit(1)).alias("folds"),
+        F.countDistinct("series_id").alias("series"),
+        F.avg("smape").alias("mean_smape"),
+        F.percentile_approx("smape", 0.5, 10000).alias("approx_median_smape"))
+    return stats.join(wins, "model", "left").select(
+        "model", "series", F.coalesce("series_won", F.lit(0)).cast("bigint").alias("series_won"),
+        "folds", "mean_smape", "approx_median_smape")

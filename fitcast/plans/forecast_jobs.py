@@ -87,6 +87,12 @@ def forecast_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.best_model_forecast(_forecasts(grid, fits), _evaluation(grid, fits))
 
 
+def forecast_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model comparison over all series: wins, folds and fold sMAPE per model."""
+    grid = _grid(spark, base_dir)
+    return fc.model_summary(_evaluation(grid, fc.fit_models(grid)))
+
+
 def part_demand_forecast(spark: SparkSession, base_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """End-to-end forecast job: check and resample the history, backtest three

@@ -20,20 +20,23 @@ def as_date(value) -> Column:
 
 
 def in_force(valid_from: Column, valid_to: Column, is_active: Column, as_of) -> Column:
-    """Active row whose inclusive interval contains ``as_of``.
+    """Active row whose inclusive interval contains ``as_of`` (a date, string or column).
 
     A null flag or null start drops the row; a null end is open-ended.
     """
-    d = as_date(as_of)
+    d = as_of if isinstance(as_of, Column) else as_date(as_of)
     return (F.coalesce(is_active, F.lit(False)) & (valid_from <= d)
             & (valid_to.isNull() | (valid_to >= d)))
 
 
 def overlaps_range(valid_from: Column, valid_to: Column, is_active: Column,
                    start, end) -> Column:
-    """Active row whose inclusive interval shares at least one day with [start, end]."""
-    return (F.coalesce(is_active, F.lit(False)) & (valid_from <= as_date(end))
-            & (valid_to.isNull() | (valid_to >= as_date(start))))
+    """Active row whose inclusive interval shares at least one day with [start, end]
+    (dates, strings or columns)."""
+    lo = start if isinstance(start, Column) else as_date(start)
+    hi = end if isinstance(end, Column) else as_date(end)
+    return (F.coalesce(is_active, F.lit(False)) & (valid_from <= hi)
+            & (valid_to.isNull() | (valid_to >= lo)))
 
 
 def in_year(date_col: Column, year: int) -> Column:

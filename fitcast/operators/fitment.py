@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ..functions.predicates import has_all_options, in_force
 from ..sources.schemas import MATCH_COLUMNS
-from .common import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, has_at_most,
-                     replicate_for_salt, salt_column, shuffle_partitions)
+from .common import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, replicate_for_salt,
+                     salt_column, shuffle_partitions)
 
 SPECIFICITY_CLASSES = ("exact", "bm_only", "br_only", "model_only")
 
@@ -125,12 +125,12 @@ def _fit_condition(v: DataFrame, r: DataFrame) -> F.Column:
             & has_all_options(r["required_options"], v["installed_options"]))
 
 
-def match_lineage(pairs: DataFrame) -> DataFrame:
+def match_lineage(pairs: DataFrame, *extra: str) -> DataFrame:
     """Project fitting pairs to the match columns: the vehicle's market, the
-    rule's position, id and version, and ``is_applicable = true``."""
+    rule's position, id and version, and ``is_applicable = true`` (plus ``extra``)."""
     return pairs.select("vin", "part_number", "market_code", "fitment_position",
                         F.lit(True).alias("is_applicable"),
-                        "matched_rule_id", "matched_rule_version")
+                        "matched_rule_id", "matched_rule_version", *extra)
 
 
 def distinct_matches(matches: DataFrame, grain: str = "detail") -> DataFrame:
@@ -144,6 +144,41 @@ def distinct_matches(matches: DataFrame, grain: str = "detail") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def _rule_key() -> F.Column:
+    """64-bit key of a rule's output identity (part, position, id, version).
+
+    Nulls are hashed with an explicit flag so that a null never collides with
+    a shifted neighbour; exactness on the actual rules is checked before use.
+    """
+    pos = F.col("fitment_position")
+    return F.xxhash64("part_number", F.coalesce(pos, F.lit("")), pos.isNull(),
+                      "matched_rule_id", "matched_rule_version")
+
+
+def _plan_pairs(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
+                broadcast_rules: bool | None, classes: tuple[str, ...], partitions: int | None,
+                max_broadcast_rows: int, salt_buckets: int, prepartition: bool):
+    """Fitting (vehicle probe, rule) pairs with the rule side and the plan choices made."""
+    spark = vehicles.sparkSession
+    r = fitting_rules(parts, rules, as_of, classes).withColumn("rule_key", _rule_key())
+    stats = r.agg(F.count(F.lit(1)), F.count_distinct("rule_key"),
+                  F.count_distinct(F.struct("part_number", "fitment_position",
+                                            "matched_rule_id", "matched_rule_version"))).first()
+    key_exact = stats[1] == stats[2]
+    if broadcast_rules is None:
+        broadcast_rules = stats[0] <= max_broadcast_rows
+    if broadcast_rules:
+        if prepartition:
+            vehicles = vehicles.repartition(partitions or shuffle_partitions(spark), "vin")
+        v = vehicle_probes(vehicles, classes)
+        pairs = v.join(F.broadcast(r), _fit_condition(v, r), "inner")
+    else:
+        v = vehicle_probes(vehicles, classes).withColumn("salt", salt_column("vin", salt_buckets))
+        rs = replicate_for_salt(r, salt_buckets, "rule_salt")
+        pairs = v.join(rs, _fit_condition(v, rs) & (v["salt"] == rs["rule_salt"]), "inner")
+    return pairs, r, broadcast_rules, key_exact
+
+
 def fitting_pairs(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
                   broadcast_rules: bool | None = None,
                   classes: tuple[str, ...] = SPECIFICITY_CLASSES,
@@ -153,33 +188,100 @@ def fitting_pairs(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of
                   prepartition: bool = True) -> DataFrame:
     """All fitting (vehicle row, rule row) pairs as match rows, before de-duplication.
 
+    Use this when only a coarser grain is needed (for instance distinct
+    (vin, part, market)): the one de-duplication at that grain then replaces
+    the detail one.
+
     ``broadcast_rules=None`` broadcasts the rules when they have at most
     ``max_broadcast_rows`` rows; ``True`` forces it and ``False`` forces the
     shuffled join, whose hot keys are split over ``salt_buckets`` salts.
     ``prepartition`` hash-partitions vehicles by VIN first so that a later
     de-duplication or per-VIN aggregation needs no further shuffle.
     """
+    pairs, _, _, _ = _plan_pairs(parts, vehicles, rules, as_of, broadcast_rules, classes,
+                                 partitions, max_broadcast_rows, salt_buckets, prepartition)
+    return match_lineage(pairs)
+
+
+def match_fitment(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
+                  broadcast_rules: bool | None = None,
+                  classes: tuple[str, ...] = SPECIFICITY_CLASSES,
+                  partitions: int | None = None,
+                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                  salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Every distinct (vehicle, part, market, position, rule, version) match in
+    force on ``as_of``; options as for :func:`fitting_pairs`.
+
+    With broadcast rules, pairs are de-duplicated on (vin, market, rule key),
+    a 64-bit key of the rule's part, position, id and version that was checked
+    to be collision-free on the rules at hand; the rule's columns are then
+    looked up from the same broadcast rule table. Otherwise the six columns
+    are de-duplicated directly.
+    """
+    pairs, r, broadcast, key_exact = _plan_pairs(
+        parts, vehicles, rules, as_of, broadcast_rules, classes, partitions,
+        max_broadcast_rows, salt_buckets, True)
+    if not (broadcast and key_exact):
+        return match_lineage(pairs).distinct()
+    attrs = r.select("rule_key", "part_number", "fitment_position", "matched_rule_id",
+                     "matched_rule_version").distinct()
+    return match_lineage(pairs.select("vin", "market_code", "rule_key").distinct()
+                         .join(F.broadcast(attrs), "rule_key"))
+
+
+def fitting_pairs_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,
+                           dates: list[str], partitions: int | None = None,
+                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Fitting pairs for several as-of dates in one pass, with an ``as_of`` column.
+
+    The rules in force are tagged with every date they are in force on, so the
+    vehicles are scanned, shuffled and probed once for all dates.
+    """
     spark = vehicles.sparkSession
-    r = fitting_rules(parts, rules, as_of, classes)
-    if broadcast_rules is None:
-        broadcast_rules = has_at_most(r, max_broadcast_rows)
-    if broadcast_rules:
-        if prepartition:
-            vehicles = vehicles.repartition(partitions or shuffle_partitions(spark), "vin")
-        v = vehicle_probes(vehicles, classes)
+    tags = F.explode(F.array(*[F.lit(d).cast("date") for d in dates]))
+    tagged = rules.select("*", tags.alias("as_of")).where(
+        in_force(F.col("valid_from"), F.col("valid_to"), F.col("is_active"), F.col("as_of")))
+    r = rules_for_parts(tagged, parts).where(F.col("model_type").isNotNull()).select(
+        F.col("model_type").alias("rule_model"), F.col("bm_type").alias("rule_bm"),
+        F.col("br_type").alias("rule_br"), F.col("market_code").alias("rule_market"),
+        "fitment_position", "part_number", F.col("rule_id").alias("matched_rule_id"),
+        F.col("rule_version").alias("matched_rule_version"),
+        normalize_options("required_options").alias("required_options"), "as_of").distinct()
+    if r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        v = vehicle_probes(vehicles.repartition(partitions or shuffle_partitions(spark), "vin"))
         pairs = v.join(F.broadcast(r), _fit_condition(v, r), "inner")
     else:
-        v = vehicle_probes(vehicles, classes).withColumn("salt", salt_column("vin", salt_buckets))
-        rs = replicate_for_salt(r, salt_buckets, "rule_salt")
+        buckets = DEFAULT_SALT_BUCKETS
+        v = vehicle_probes(vehicles).withColumn("salt", salt_column("vin", buckets))
+        rs = replicate_for_salt(r, buckets, "rule_salt")
         pairs = v.join(rs, _fit_condition(v, rs) & (v["salt"] == rs["rule_salt"]), "inner")
-    return match_lineage(pairs)
+    return match_lineage(pairs, "as_of")
 
 
-def match_fitment(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
-                  **options) -> DataFrame:
-    """Every distinct (vehicle, part, market, position, rule, version) match in
-    force on ``as_of``; options as for :func:`fitting_pairs`."""
-    return fitting_pairs(parts, vehicles, rules, as_of, **options).distinct()
+def fitting_pairs_by_year(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,
+                          years: list[int], **options) -> DataFrame:
+    """Fitting pairs as of 31 December of each year, with ``reporting_year``."""
+    pairs = fitting_pairs_on_dates(parts, vehicles, rules, [f"{y:04d}-12-31" for y in years],
+                                   **options)
+    return pairs.withColumn("reporting_year", F.year("as_of").cast("int")).drop("as_of")
+
+
+def match_changes(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,
+                  before: str, after: str) -> DataFrame:
+    """Matches gained (``added``) or lost (``removed``) from ``before`` to ``after``.
+
+    Both dates are matched in one pass; each detail row is grouped over the
+    two dates (nulls compare equal in grouping), and rows found on one date
+    only are reported.
+    """
+    from ..sources.schemas import MATCH_COLUMNS
+    pairs = fitting_pairs_on_dates(parts, vehicles, rules, [before, after])
+    b = F.lit(before).cast("date")
+    return (pairs.groupBy(*MATCH_COLUMNS)
+            .agg(F.min("as_of").alias("_lo"), F.max("as_of").alias("_hi"))
+            .where(F.col("_lo") == F.col("_hi"))
+            .select(*MATCH_COLUMNS, F.when(F.col("_lo") == b, F.lit("removed"))
+                    .otherwise(F.lit("added")).alias("side")))
 
 
 def union_matches(*match_sets: DataFrame) -> DataFrame:

@@ -97,9 +97,10 @@ def parts_per_vehicle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     """VINs that fit no active part, with their number of snapshot rows."""
-    vehicles = read_sources(spark, base_dir, "vehicles")["vehicles"]
-    fitting = _matches(spark, base_dir).select("vin").distinct()
-    return (vehicles.where(F.col("vin").isNotNull())
+    s = read_sources(spark, base_dir, *_FIT_TABLES)
+    fitting = fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"],
+                                AS_OF_DATE).select("vin").distinct()
+    return (s["vehicles"].where(F.col("vin").isNotNull())
             .groupBy("vin").agg(F.count(F.lit(1)).alias("snapshot_count"))
             .join(fitting, "vin", "left_anti"))
 
@@ -108,7 +109,7 @@ def idle_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rules in force for active parts that fit no vehicle."""
     s = read_sources(spark, base_dir, *_FIT_TABLES)
     live = fit.rules_for_parts(fit.rules_in_force(s["fitment_rules"], AS_OF_DATE), s["parts"])
-    used = (fit.match_fitment(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
+    used = (fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
             .select(F.col("matched_rule_id").alias("rule_id"),
                     F.col("matched_rule_version").alias("rule_version")).distinct())
     return (live.join(used, ["rule_id", "rule_version"], "left_anti")

@@ -6,8 +6,6 @@ is as of the last day of the reporting year.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,9 @@ def _sources(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataF
 
 
 def _matches(s: dict[str, DataFrame], year: int = REPORTING_YEAR) -> DataFrame:
-    return fit.match_fitment(s["parts"], s["vehicles"], s["fitment_rules"], f"{year}-12-31")
+    """Fitting pairs as of the year's last day; market jobs only need their
+    distinct (vin, part, market), so the detail de-duplication is skipped."""
+    return fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"], f"{year}-12-31")
 
 
 def market_metrics_for(s: dict[str, DataFrame], year: int = REPORTING_YEAR,
@@ -95,9 +95,14 @@ def market_metrics_one_fleet_row(spark: SparkSession, base_dir: str) -> DataFram
 
 def market_metrics_by_year(spark: SparkSession, base_dir: str,
                            years: tuple[int, ...] = (2021, 2022, 2023, 2024, 2025)) -> DataFrame:
-    """Market metrics for each year, matched as of that year's last day."""
+    """Market metrics for each year, matched as of that year's last day.
+
+    All years share one vehicle scan and one rule join (rules tagged by year).
+    """
     s = _sources(spark, base_dir, *_ALL)
-    return reduce(DataFrame.unionByName, [market_metrics_for(s, y) for y in years])
+    pairs = fit.fitting_pairs_by_year(s["parts"], s["vehicles"], s["fitment_rules"], list(years))
+    return mk.market_metrics_by_year(pairs, s["fleet"], s["replacement_rates"], s["claims"],
+                                     s["commercial_sales"], list(years))
 
 
 def top_potential(spark: SparkSession, base_dir: str) -> DataFrame:

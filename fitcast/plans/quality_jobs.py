@@ -66,7 +66,7 @@ def claims_unknown_vin(spark: SparkSession, base_dir: str) -> DataFrame:
 def claims_without_fitment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approved claim lines of the year whose part does not fit the claimed vehicle."""
     s = read_sources(spark, base_dir, "claims", "parts", "fitment_rules", "vehicles")
-    triples = (fit.match_fitment(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
+    triples = (fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
                .select("vin", "market_code", "part_number").distinct())
     approved = s["claims"].where((F.col("claim_status") == "APPROVED")
                                  & in_year(F.col("claim_date"), REPORTING_YEAR))

@@ -16,7 +16,7 @@ from ..sources.schemas import read_sources
 
 def _matches(spark: SparkSession, base_dir: str) -> DataFrame:
     s = read_sources(spark, base_dir, "parts", "fitment_rules", "vehicles")
-    return fit.match_fitment(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
+    return fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
 
 
 def synthetic_claims(spark: SparkSession, base_dir: str) -> DataFrame:

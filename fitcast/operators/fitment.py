@@ -46,8 +46,10 @@ def rules_in_force(rules: DataFrame, as_of) -> DataFrame:
 
 
 def rules_for_parts(rules: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rule rows whose part is active in ``parts``; a semi join, so part repeats do not multiply."""
-    return rules.join(active_parts(parts), "part_number", "left_semi")
+    """Rule rows whose part is active in ``parts``; a semi join, so part repeats do not multiply
+    (and need no de-duplication first)."""
+    active = parts.where(F.col("is_active")).select("part_number")
+    return rules.join(active, "part_number", "left_semi")
 
 
 def specificity(bm: str = "bm_type", br: str = "br_type") -> F.Column:
@@ -66,9 +68,11 @@ def normalize_options(col: str) -> F.Column:
 def fitting_rules(parts: DataFrame, rules: DataFrame, as_of,
                   classes: tuple[str, ...] = SPECIFICITY_CLASSES) -> DataFrame:
     """The build side of the match: rules in force for active parts, projected to
-    their match columns, with exact repeats removed.
+    their match columns with options as sets.
 
     A null ``model_type`` matches nothing, so such rules are dropped here.
+    Repeated rule rows are kept: they can only repeat output rows, which the
+    match de-duplication removes anyway, so no shuffle is spent on them here.
     """
     r = rules_for_parts(rules_in_force(rules, as_of), parts)
     r = r.where(F.col("model_type").isNotNull())
@@ -83,7 +87,7 @@ def fitting_rules(parts: DataFrame, rules: DataFrame, as_of,
         F.col("rule_id").alias("matched_rule_id"),
         F.col("rule_version").alias("matched_rule_version"),
         normalize_options("required_options").alias("required_options"),
-    ).distinct()
+    )
 
 
 def vehicle_probes(vehicles: DataFrame,
@@ -246,7 +250,7 @@ def fitting_pairs_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFra
         F.col("br_type").alias("rule_br"), F.col("market_code").alias("rule_market"),
         "fitment_position", "part_number", F.col("rule_id").alias("matched_rule_id"),
         F.col("rule_version").alias("matched_rule_version"),
-        normalize_options("required_options").alias("required_options"), "as_of").distinct()
+        normalize_options("required_options").alias("required_options"), "as_of")
     if r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         v = vehicle_probes(vehicles.repartition(partitions or shuffle_partitions(spark), "vin"))
         pairs = v.join(F.broadcast(r), _fit_condition(v, r), "inner")

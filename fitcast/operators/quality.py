@@ -79,12 +79,8 @@ RULE_COLUMNS = ["rule_id", "rule_version", "part_number", "model_type", "bm_type
                 "valid_to", "is_active"]
 
 
-def classify_rules(rules: DataFrame, parts: DataFrame) -> DataFrame:
-    """Every rule row with the first contract violation it has (null when clean).
-
-    Order: null model, null start, null flag, reversed interval, unknown part,
-    and finally ``repeated_row`` for all but one of several identical rows.
-    """
+def _row_checks(rules: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every rule row with its first row-level violation (null when it passes)."""
     known = parts.select(F.col("part_number").alias("_known")).distinct()
     r = rules.join(known, rules["part_number"] == known["_known"], "left")
     first = (F.when(F.col("model_type").isNull(), "null_model_type")
@@ -92,18 +88,46 @@ def classify_rules(rules: DataFrame, parts: DataFrame) -> DataFrame:
              .when(F.col("is_active").isNull(), "null_is_active")
              .when(F.col("valid_to") < F.col("valid_from"), "reversed_interval")
              .when(F.col("_known").isNull(), "unknown_part"))
-    r = r.withColumn("reason", first)
-    w = Window.partitionBy(*RULE_COLUMNS).orderBy(F.lit(1))
-    r = r.withColumn("_rn", F.when(F.col("reason").isNull(), F.row_number().over(w)))
-    return r.select(*RULE_COLUMNS, F.when(F.col("_rn") > 1, F.lit("repeated_row"))
-                    .otherwise(F.col("reason")).alias("reason"))
+    return r.select(*RULE_COLUMNS, first.alias("reason"))
+
+
+# Largest number of repeated copies one task writes for a single group of
+# identical rows; bigger groups are split over several tasks.
+REPEAT_CHUNK = 100_000
 
 
 def quarantine_invalid_rules(rules: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rule rows into (clean rows, quarantined rows with reason)."""
-    c = classify_rules(rules, parts)
-    return (c.where(F.col("reason").isNull()).select(*RULE_COLUMNS),
-            c.where(F.col("reason").isNotNull()))
+    """Split rule rows into (clean rows, quarantined rows with reason).
+
+    Reasons in order: null model, null start, null flag, reversed interval,
+    unknown part, and ``repeated_row`` for all but one of k identical rows
+    that pass those checks. Identical rows are counted with a grouped
+    aggregation (combined map-side, so a huge group of copies costs no single
+    task more than its share), and the k - 1 repeats are re-emitted in chunks
+    of at most ``REPEAT_CHUNK`` rows spread over partitions. Clean plus
+    quarantined rows equal the input as a multiset.
+    """
+    checked = _row_checks(rules, parts)
+    failed = checked.where(F.col("reason").isNotNull())
+    groups = (checked.where(F.col("reason").isNull()).groupBy(*RULE_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("_k")))
+    clean = groups.select(*RULE_COLUMNS)
+    extra = F.col("_k") - 1
+    chunks = (groups.where(extra > 0)
+              .select(*RULE_COLUMNS, "_k", F.explode(F.sequence(
+                  F.lit(0), ((extra - 1) / REPEAT_CHUNK).cast("long"))).alias("_c")))
+    chunks = chunks.repartition(*RULE_COLUMNS[:3], "_c")
+    first_copy = F.col("_c") * REPEAT_CHUNK + 1
+    last_copy = F.least(extra, (F.col("_c") + 1) * REPEAT_CHUNK)
+    repeats = (chunks.select(*RULE_COLUMNS, F.explode(F.sequence(first_copy, last_copy)))
+               .select(*RULE_COLUMNS, F.lit("repeated_row").alias("reason")))
+    return clean, failed.unionByName(repeats)
+
+
+def classify_rules(rules: DataFrame, parts: DataFrame) -> DataFrame:
+    """Every rule row with the first contract violation it has (null when clean)."""
+    clean, bad = quarantine_invalid_rules(rules, parts)
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
 
 
 RATE_COLUMNS = ["part_number", "market_code", "age_min_years", "age_max_years",

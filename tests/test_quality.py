@@ -64,3 +64,24 @@ def test_rate_overlaps_match_brute_force(spark, rows):
     _, bad = quality.quarantine_rate_overlaps(spark.createDataFrame(rows, REPLACEMENT_RATES))
     got = [(r.part_number, r.age_min_years, r.age_max_years, r.reason) for r in bad.collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_rule_quarantine_round_trips_and_splits_big_groups(spark, monkeypatch):
+    from fitcast.sources.schemas import FITMENT_RULES, PARTS
+    d = dt.date(2024, 1, 1)
+    good = ("R1", "1", "P1", "F", None, None, None, "FRONT", ["A"], d, None, True)
+    rows = ([good] * 7
+            + [("R2", "1", "P1", None, None, None, None, None, None, d, None, True)] * 2
+            + [("R3", "1", "P9", "F", None, None, None, None, [], d, None, True)]
+            + [("R4", "1", "P1", "F", None, None, None, None, [], d, dt.date(2023, 1, 1), None)])
+    rules = spark.createDataFrame(rows, FITMENT_RULES)
+    parts = spark.createDataFrame([("P1", True)], PARTS)
+    monkeypatch.setattr(quality, "REPEAT_CHUNK", 2)
+    clean, bad = quality.quarantine_invalid_rules(rules, parts)
+    reasons = sorted(r.reason for r in bad.collect())
+    assert reasons == ["null_is_active", "null_model_type", "null_model_type",
+                       "repeated_row", "repeated_row", "repeated_row", "repeated_row",
+                       "repeated_row", "repeated_row", "unknown_part"]
+    both = clean.unionByName(bad.drop("reason"))
+    assert both.count() == rules.count() and both.exceptAll(rules).count() == 0
+    assert rules.exceptAll(both).count() == 0

@@ -137,22 +137,29 @@ RATE_COLUMNS = ["part_number", "market_code", "age_min_years", "age_max_years",
 def classify_rates(rates: DataFrame) -> DataFrame:
     """Active rate rows with ``invalid_band``, ``overlap`` or null (clean).
 
-    Within a part and market, rows are ordered by band start: a row overlaps
-    an earlier one when the largest earlier band end reaches its start, and a
-    later one when the next band start is within its band. Repeated rows are
-    adjacent and so overlap each other.
+    The sweep runs over distinct bands per part and market (at most one row
+    per pair of integer ages, however many rows repeat a band): ordered by
+    band start, a band overlaps an earlier one when the largest earlier band
+    end reaches its start, and a later one when the next band start is within
+    it; a band held by two or more rows overlaps itself. The flags are then
+    joined back to every row occurrence.
     """
     a = rates.where(F.col("is_active"))
     valid = (F.col("age_min_years").isNotNull() & F.col("age_max_years").isNotNull()
              & (F.col("age_min_years") <= F.col("age_max_years")))
-    a = a.withColumn("_valid", valid)
-    w = (Window.partitionBy("part_number", "market_code", "_valid")
-         .orderBy("age_min_years", "age_max_years", "annual_replacement_rate"))
+    band_keys = ["part_number", "market_code", "age_min_years", "age_max_years"]
+    bands = a.where(valid).groupBy(*band_keys).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("part_number", "market_code").orderBy("age_min_years",
+                                                                 "age_max_years")
     prev_max = F.max("age_max_years").over(w.rowsBetween(Window.unboundedPreceding, -1))
     next_min = F.lead("age_min_years").over(w)
-    overlap = (prev_max >= F.col("age_min_years")) | (next_min <= F.col("age_max_years"))
-    return a.select(*RATE_COLUMNS, F.when(~F.col("_valid"), "invalid_band")
-                    .when(F.coalesce(overlap, F.lit(False)), "overlap").alias("reason"))
+    overlap = ((F.col("_n") > 1) | F.coalesce(prev_max >= F.col("age_min_years"), F.lit(False))
+               | F.coalesce(next_min <= F.col("age_max_years"), F.lit(False)))
+    flags = bands.select(*band_keys, overlap.alias("_overlap"))
+    checked = a.where(valid).join(flags, band_keys, "left").select(
+        *RATE_COLUMNS, F.when(F.col("_overlap"), F.lit("overlap")).alias("reason"))
+    invalid = a.where(~valid).select(*RATE_COLUMNS, F.lit("invalid_band").alias("reason"))
+    return checked.unionByName(invalid)
 
 
 def quarantine_rate_overlaps(rates: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -407,6 +407,16 @@ SELECT series_id, 'seasonal_naive' AS model,
                 ELSE 2 * abs(y - yhat) / (abs(y) + abs(yhat)) END) AS smape
 FROM p GROUP BY ALL"""
 
+# The latest in-service row per VIN and market; only the columns fixed by the
+# ordering (start, then age) are stated, since further ties may pick any row.
+ONE_FLEET_ROW_ORDERED_COLUMNS = """
+SELECT vin, market_code, vehicle_age_years, valid_from FROM (
+  SELECT *, row_number() OVER (PARTITION BY vin, market_code ORDER BY valid_from DESC,
+         vehicle_age_years DESC NULLS LAST) AS rn
+  FROM fleet WHERE is_active AND valid_from <= DATE '2025-12-31'
+    AND (valid_to IS NULL OR valid_to >= DATE '2025-01-01'))
+WHERE rn = 1"""
+
 STREAMING_CLAIM_TOTALS = """
 SELECT market_code, part_number, CAST(year(claim_date) AS INTEGER) AS claim_year,
        sum(replacement_qty) AS approved_qty, count(*) AS line_count

@@ -230,7 +230,22 @@ def duplicate_claim_lines(claims: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def anti_join_keyed(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``rows`` whose keys equal no row of ``other``; a null key never equals.
+
+    Rows with a null key are passed around the join instead of through it, so
+    however many there are they are not shuffled into the one partition that
+    null hashes to.
+    """
+    has_null = None
+    for k in keys:
+        term = F.col(k).isNull()
+        has_null = term if has_null is None else has_null | term
+    keyed = rows.where(~has_null).join(other, keys, "left_anti")
+    return keyed.unionByName(rows.where(has_null))
+
+
 def claims_unknown_vin(claims: DataFrame, vehicles: DataFrame, fleet: DataFrame) -> DataFrame:
     """Claim lines whose VIN is null or known to neither vehicles nor fleet."""
     known = vehicles.select("vin").unionByName(fleet.select("vin")).distinct()
-    return claims.join(known, "vin", "left_anti").select(*CLAIM_COLUMNS)
+    return anti_join_keyed(claims.select(*CLAIM_COLUMNS), known, ["vin"])

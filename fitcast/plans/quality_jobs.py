@@ -70,5 +70,5 @@ def claims_without_fitment(spark: SparkSession, base_dir: str) -> DataFrame:
                .select("vin", "market_code", "part_number").distinct())
     approved = s["claims"].where((F.col("claim_status") == "APPROVED")
                                  & in_year(F.col("claim_date"), REPORTING_YEAR))
-    return approved.join(triples, ["vin", "market_code", "part_number"], "left_anti").select(
-        *q.CLAIM_COLUMNS)
+    return q.anti_join_keyed(approved.select(*q.CLAIM_COLUMNS), triples,
+                             ["vin", "market_code", "part_number"])

@@ -124,3 +124,30 @@ def test_candidate_guard_is_strict(src):
     audit.guard_candidates(src["vehicles"], src["parts"], max_pairs=15)
     with pytest.raises(ValueError):
         audit.guard_candidates(src["vehicles"], src["parts"], max_pairs=14)
+
+
+def test_multi_date_match_paths_agree_and_equal_single_dates(src):
+    years = [2024, 2025]
+    a = fitment.fitting_pairs_by_year(src["parts"], src["vehicles"], src["fitment_rules"], years)
+    b = fitment.fitting_pairs_by_year(src["parts"], src["vehicles"], src["fitment_rules"], years,
+                                      max_broadcast_rows=0)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for y in years:
+        one = fitment.fitting_pairs(src["parts"], src["vehicles"], src["fitment_rules"],
+                                    f"{y}-12-31")
+        tagged = a.where(F.col("reporting_year") == y).drop("reporting_year")
+        assert tagged.exceptAll(one).count() == 0 and one.exceptAll(tagged).count() == 0
+
+
+def test_yearly_metrics_in_one_pass_equal_separate_years(src):
+    years = [2024, 2025]
+    pairs = fitment.fitting_pairs_by_year(src["parts"], src["vehicles"], src["fitment_rules"],
+                                          years)
+    together = market.market_metrics_by_year(pairs, src["fleet"], src["replacement_rates"],
+                                             src["claims"], src["commercial_sales"], years)
+    for y in years:
+        m = fitment.fitting_pairs(src["parts"], src["vehicles"], src["fitment_rules"], f"{y}-12-31")
+        alone = market.market_metrics(m, src["fleet"], src["replacement_rates"], src["claims"],
+                                      src["commercial_sales"], y)
+        part = together.where(F.col("reporting_year") == y)
+        assert part.exceptAll(alone).count() == 0 and alone.exceptAll(part).count() == 0

@@ -93,13 +93,38 @@ def forecast_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.model_summary(_evaluation(grid, fc.fit_models(grid)))
 
 
+def run_forecast_job(history: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The forecast job on a demand history frame: check and resample the
+    series, backtest seasonal naive, ETS and ARIMA, forecast twelve months,
+    and write the ``forecast`` and ``evaluation`` tables below ``out_dir``.
+
+    Returns (forecast, evaluation) read back from the written tables.
+    """
+    grid = fc.resample_indexed(history)
+    fits = _fits(grid)
+    evaluation = write_parquet(_evaluation(grid, fits), f"{out_dir}/evaluation")
+    forecast = write_parquet(_forecasts(grid, fits), f"{out_dir}/forecast")
+    return forecast, evaluation
+
+
+def forecast_from_table(spark: SparkSession, table: str,
+                        out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run the forecast job on a catalog table holding the demand history.
+
+    Fails with the expected columns if the table does not exist, and with the
+    missing columns if it lacks any.
+    """
+    from ..sources.schemas import DEMAND_HISTORY, conform
+    from ..sources.tables import read_table
+    names = [f.name for f in DEMAND_HISTORY.fields]
+    history = conform(read_table(spark, table, names), DEMAND_HISTORY, table)
+    return run_forecast_job(history, out_dir or scratch_path(spark, "forecast"))
+
+
 def part_demand_forecast(spark: SparkSession, base_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """End-to-end forecast job: check and resample the history, backtest three
     models, write the forecast and evaluation tables; returns the forecast table."""
-    grid = _grid(spark, base_dir)
-    fits = _fits(grid)
-    out = out_dir or scratch_path(spark, "forecast")
-    write_parquet(_evaluation(grid, fits), f"{out}/evaluation")
-    forecast = write_parquet(_forecasts(grid, fits), f"{out}/forecast")
+    forecast, _ = run_forecast_job(_history(spark, base_dir),
+                                   out_dir or scratch_path(spark, "forecast"))
     return fc.ordered_forecast(forecast)

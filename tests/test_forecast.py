@@ -152,3 +152,16 @@ def test_monthly_demand_counts_sale_once(spark):
            fc.monthly_demand(spark.createDataFrame(rows, COMMERCIAL_SALES)).collect()}
     assert out == {("P1|US", dt.datetime(2025, 1, 31)): 1.0,
                    ("P1|US ", dt.datetime(2025, 2, 28)): None}
+
+
+def test_forecast_job_from_catalog_table(spark, history, tmp_path):
+    from fitcast.plans import forecast_jobs
+    history.write.mode("overwrite").saveAsTable("demand_history_for_test")
+    forecast, evaluation = forecast_jobs.forecast_from_table(
+        spark, "demand_history_for_test", str(tmp_path / "out"))
+    assert forecast.select("series_id").distinct().count() == 4
+    assert forecast.groupBy("series_id", "model").count().where(F.col("count") != 12).count() == 0
+    assert {r.model for r in evaluation.select("model").distinct().collect()} == {
+        "seasonal_naive", "ets", "arima"}
+    with pytest.raises(ValueError, match="does not exist"):
+        forecast_jobs.forecast_from_table(spark, "no_such_history", str(tmp_path / "x"))

@@ -155,10 +155,13 @@ def test_monthly_demand_counts_sale_once(spark):
 
 
 def test_forecast_job_from_catalog_table(spark, history, tmp_path):
+    import uuid
     from fitcast.plans import forecast_jobs
-    history.write.mode("overwrite").saveAsTable("demand_history_for_test")
+    schema = f"forecast_test_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{tmp_path / 'warehouse'}'")
+    history.write.saveAsTable(f"{schema}.demand_history")
     forecast, evaluation = forecast_jobs.forecast_from_table(
-        spark, "demand_history_for_test", str(tmp_path / "out"))
+        spark, f"{schema}.demand_history", str(tmp_path / "out"))
     assert forecast.select("series_id").distinct().count() == 4
     assert forecast.groupBy("series_id", "model").count().where(F.col("count") != 12).count() == 0
     assert {r.model for r in evaluation.select("model").distinct().collect()} == {

@@ -49,10 +49,9 @@ def text_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.concatenate(bounds)
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Distinct hashes of runs of five words; of the whole sequence if it is shorter."""
-    size = min(SHINGLE, len(words))
-    if not size:
+def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """Distinct hashes of runs of ``size`` words; none if there are fewer words."""
+    if not size or len(words) < size:
         return np.zeros(0, np.uint64)
     out = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
@@ -60,11 +59,17 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(out)
 
 
+def shared_part(part: np.ndarray, words: np.ndarray) -> float:
+    """Share of a part's shingles that a text holds; a part of under five words is one shingle."""
+    size = min(SHINGLE, len(part))
+    return float(np.isin(shingles(part, size), shingles(words, size)).mean()) if size else 1.0
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of item segments, in blocks of ``BLOCK`` consecutive segments."""
 
-    items: list[tuple[str, np.ndarray, np.ndarray]]  # id, question shingles, answer shingles
+    items: list[tuple[str, np.ndarray, np.ndarray]]  # id, words of the question, words of the answer
     segment_item: np.ndarray
     terms: np.ndarray  # sorted word hashes
     starts: np.ndarray  # postings of term i: starts[i]:starts[i + 1]
@@ -129,7 +134,7 @@ def build_index(items: list[tuple[str, str | None, str | None]], threshold: floa
         for at in range(0, max(1, len(words) - SEGMENT // 2), SEGMENT // 2):
             segments.append(Counter(words[at:at + SEGMENT].tolist()))
             owners.append(len(kept))
-        kept.append((name, shingles(words[:bounds[1]]), shingles(words[bounds[1]:])))
+        kept.append((name, words[:bounds[1]], words[bounds[1]:]))
     frequency = Counter(t for s in segments for t in s)
     terms = np.array(sorted(frequency), np.uint64)
     place = {t: i for i, t in enumerate(terms.tolist())}
@@ -204,24 +209,16 @@ def leaks_in_run(index: ItemIndex, words: np.ndarray, bounds: np.ndarray, thresh
             for segment, score in index.search(np.unique(mine), block[passage == p], threshold).items():
                 key = (int(row), int(index.segment_item[segment]))
                 best[key] = max(score, best.get(key, 0.0))
-    out, seen = [], {}
+    out = []
     for (row, item), score in best.items():
-        if row not in seen:
-            seen = {row: words[bounds[row]:bounds[row + 1]]}
         name, question, answer = index.items[item]
-        share = []
-        for part in (question, answer):
-            share.append(1.0 if not len(part) else held_share(seen[row], part, index, item))
-        if min(share) >= overlap:
-            out.append((row, name, min(1.0, score), *share))
+        text = words[bounds[row]:bounds[row + 1]]
+        shares = shared_part(question, text), shared_part(answer, text)
+        if min(shares) >= overlap:
+            out.append((row, name, min(1.0, score), *shares))
     return out
 
 
-def held_share(words: np.ndarray, part: np.ndarray, index: ItemIndex, item: int) -> float:
-    """Share of an item's shingles that a text holds."""
-    return float(np.isin(part, shingles(words)).mean())
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
     """Documents that hold a test item: ``(doc_id, item_id, score, question_overlap, answer_overlap)``.
 

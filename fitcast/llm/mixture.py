@@ -116,9 +116,11 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     """The mixture itself: each document as often as it is taken, numbered by ``repetition`` from 1.
 
-    Documents that are not taken are left out; the other columns pass through.
-    Nulls in ``source`` form a source of their own, null texts have no words.
+    Documents that are not taken are left out; the other columns pass through,
+    but a column called ``repetition`` is replaced. Nulls in ``source`` form a
+    source of their own, null texts have no words.
     """
+    docs = docs.drop("repetition")
     chosen = mixture_plan(sized_documents(docs), seed=seed, **plan)
     sized = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.col("source").cast("string"),
                         word_count(F.col("text")).alias("size"))

@@ -7,8 +7,8 @@ fingerprint without the rest of the text.
 
 The first lanes add up 62-bit hashes of whole paragraphs and tell documents
 apart. The others estimate how much two documents share: there, a paragraph's
-vector is the sum over its runs of three words, each of which adds the 64 bits
-of its hash to 64 counters. Taken as steps up and down, the counters of two
+vector is the sum over its distinct runs of three words, each of which adds the
+64 bits of its hash to 64 counters. Taken as steps up and down, the counters of two
 documents differ by about the square root of the number of runs that only one
 of them has.
 
@@ -27,7 +27,7 @@ COUNTER_LONGS, COUNTER_BITS = 16, 14
 ONE_EACH, COUNTERS = 0x0001000100010001, 0x3FFF3FFF3FFF3FFF
 LANES = PARAGRAPH_LANES + 1 + COUNTER_LONGS
 
-RUN = r"\S+(?:[^\S\n]+\S+){0,2}"
+RUN = r"\S+(?:\s+\S+){0,2}"
 #: Documents of one range when neighbours by id are brought together, and most ranges.
 ROWS_PER_RANGE, MOST_RANGES = 1000, 10_000
 
@@ -53,12 +53,16 @@ def fingerprint(text: Column) -> Column:
             *(_sum(runs, lambda h, i=i: F.shiftrightunsigned(h, i).bitwiseAND(F.lit(ONE_EACH)), COUNTERS)
               for i in range(COUNTER_LONGS)))
 
-    def hashes(text: Column) -> Column:
-        return F.struct(
-            F.transform(F.filter(F.split(text, "\n"), lambda p: p != ""), lambda p: F.xxhash64(p)).alias("paragraphs"),
-            F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda r: F.xxhash64(r)).alias("runs"))
+    def runs(paragraph: Column) -> Column:
+        return F.array_distinct(F.transform(F.regexp_extract_all(paragraph, F.lit(RUN), F.lit(0)),
+                                            lambda run: F.xxhash64(run)))
 
-    return _let(_let(F.coalesce(text, F.lit("")), hashes), lanes)
+    def hashes(paragraphs: Column) -> Column:
+        return F.struct(F.transform(paragraphs, lambda p: F.xxhash64(p)).alias("paragraphs"),
+                        F.flatten(F.transform(paragraphs, runs)).alias("runs"))
+
+    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p != "")
+    return _let(_let(paragraphs, hashes), lanes)
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:

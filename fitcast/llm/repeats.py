@@ -16,7 +16,7 @@ from fitcast.sources.tables import write_parquet
 #: What ends a unit; the break belongs to the unit before it.
 BREAKS = {"line": r"\n", "paragraph": r"\n[^\S\n]*\n\s*"}
 
-OCCURRENCES = "doc_id long, start int, end int, digest binary"
+OCCURRENCES = "doc_id long, version long, start int, end int, digest binary"
 SPANS = "array<struct<start:int,end:int,kept_doc_id:bigint,kept_start:int>>"
 
 
@@ -38,24 +38,30 @@ def units(text: str | None, unit: str = "line", min_words: int = 5):
 
 
 def unit_occurrences(docs: DataFrame, unit: str = "line", min_words: int = 5) -> DataFrame:
-    """``(doc_id, start, end, digest)`` of every unit, with a 128-bit digest of its normal form."""
+    """``(doc_id, version, start, end, digest)`` of every unit, with a 128-bit digest of its normal form.
+
+    ``version`` is a hash of the text, which tells rows apart that share an id.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches):
         for batch in batches:
-            rows = [(i.as_py(), start, end, xxhash.xxh3_128_digest(plain.encode("utf-8", "surrogatepass")))
-                    for i, text in zip(batch.column(0), batch.column(1))
+            rows = [(i.as_py(), version.as_py(), start, end,
+                     xxhash.xxh3_128_digest(plain.encode("utf-8", "surrogatepass")))
+                    for i, version, text in zip(*batch.columns)
                     for start, end, plain in units(text.as_py(), unit, min_words)]
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                ["doc_id", "start", "end", "digest"])
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                             ["doc_id", "version", "start", "end", "digest"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, OCCURRENCES)
+    return (docs.where("doc_id is not null and text is not null")
+            .select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("string"))
+            .mapInArrow(run, OCCURRENCES))
 
 
 def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5) -> DataFrame:
-    """``(doc_id, removed)``: what each document repeats from an earlier ranked occurrence.
+    """``(doc_id, version, removed)``: what each document repeats from an earlier ranked occurrence.
 
     Occurrences rank by document id, then by position. ``removed`` lists start
     and end in characters of the original text and the occurrence that stays.
@@ -69,7 +75,7 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5) -> D
              .where("n > 1").select("digest", "kept"))
     return (found.join(first, "digest")
             .where("doc_id <> kept.doc_id or start <> kept.start")
-            .groupBy("doc_id")
+            .groupBy("doc_id", "version")
             .agg(F.sort_array(F.collect_list(F.struct(
                 "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
                 F.col("kept.start").alias("kept_start")))).alias("removed")))
@@ -86,23 +92,29 @@ def cut(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join([*out, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 5) -> DataFrame:
-    """All rows of ``docs`` with repeated units cut from ``text``, and the column ``removed``.
+def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 5,
+                   report: str | None = "removed") -> DataFrame:
+    """All rows of ``docs`` with repeated units cut from ``text``, and what was cut in the column ``report``.
 
     Of each unit the occurrence in the document with the smallest id stays,
     the first one where it repeats inside a document. Units of fewer than
     ``min_words`` words stay everywhere. A null text stays null and an empty
     one empty; a document made of repeats only becomes empty but keeps its
-    row. Other columns pass through; a column called ``removed`` is replaced.
+    row. A row without an id stays whole. Other columns pass through; one that
+    has the name of ``report`` is replaced. Without ``report`` the columns are
+    those of ``docs``.
     """
-    docs = docs.drop("removed")
-    joined = docs.join(repeated_spans(docs, unit, min_words), "doc_id", "left").select(*docs.columns, "removed")
-    at = joined.columns.index("text")
+    docs = docs.drop(report) if report else docs
+    spans = repeated_spans(docs, unit, min_words).withColumnRenamed("doc_id", "_doc_id")
+    joined = docs.join(spans, (docs["doc_id"] == spans["_doc_id"]) & (F.xxhash64(docs["text"]) == spans["version"]),
+                       "left").select(*(docs[c] for c in docs.columns), spans["removed"].alias(report or "_removed"))
+    at, schema = docs.columns.index("text"), joined.schema if report else docs.schema
 
     def run(batches):
         for batch in batches:
             texts = [cut(t.as_py(), s.as_py()) if s.is_valid else t.as_py()
-                     for t, s in zip(batch.column(at), batch.column("removed"))]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+                     for t, s in zip(batch.column(at), batch.column(len(batch.columns) - 1))]
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.select(range(len(schema)))
 
-    return joined.mapInArrow(run, joined.schema)
+    return joined.mapInArrow(run, schema)

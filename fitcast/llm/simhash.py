@@ -178,7 +178,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, id_col: str = "doc_
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents that have the smallest id of their near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that have the smallest id of their near-duplicate group.
+
+    Rows that share an id are one document. A row without an id is never
+    dropped. All columns pass through.
+    """
+    others = near_duplicate_groups(docs, shingle).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

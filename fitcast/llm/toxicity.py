@@ -80,7 +80,7 @@ def fit(batches, ratios: np.ndarray, epochs: int = 20, rate: float = 0.1, l2: fl
             row, index = distinct_active(hashes, rows, ratios)
             found += np.split(index.astype(np.int32), np.searchsorted(row, np.arange(1, after - first)))
     weights, squares = np.full((1 << BITS) + 1, 0.1, np.float32), np.full((1 << BITS) + 1, 1e-3, np.float32)
-    weights[-1] = -1
+    weights[-1] = 0
     scales = np.append(ratios, np.float32(1))
     for epoch in range(epochs):
         for i in np.random.default_rng(epoch).permutation(len(found)):

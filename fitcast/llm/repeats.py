@@ -66,13 +66,15 @@ def repeated_spans(docs: DataFrame, unit: str = "line", min_words: int = 5) -> D
     Occurrences rank by document id, then by position. ``removed`` lists start
     and end in characters of the original text and the occurrence that stays.
     Digests are counted before they are joined, so a line that a third of all
-    documents share is one row on one side of the join and the other side can
-    be split.
+    documents share is one row on one side of the join. That side is stored:
+    only between plain exchanges can Spark split a hot key of the other side.
     """
-    found = write_parquet(unit_occurrences(docs, unit, min_words), scratch_path(docs.sparkSession, "units"))
+    spark = docs.sparkSession
+    found = write_parquet(unit_occurrences(docs, unit, min_words), scratch_path(spark, "units"))
     first = (found.groupBy("digest")
              .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "kept"))
+    first = write_parquet(first, scratch_path(spark, "repeated-units"))
     return (found.join(first, "digest")
             .where("doc_id <> kept.doc_id or start <> kept.start")
             .groupBy("doc_id", "version")

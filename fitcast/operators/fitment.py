@@ -49,7 +49,7 @@ def rules_for_parts(rules: DataFrame, parts: DataFrame) -> DataFrame:
     """Rule rows whose part is active in ``parts``; a semi join, so part repeats do not multiply
     (and need no de-duplication first)."""
     active = parts.where(F.col("is_active")).select("part_number")
-    return rules.join(active, "part_number", "left_semi")
+    return rules.join(active, "part_number", "left_semi").select(*rules.columns)
 
 
 def specificity(bm: str = "bm_type", br: str = "br_type") -> F.Column:
@@ -306,3 +306,20 @@ def rule_specificity_counts(rules: DataFrame, as_of) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rule_rows"),
                  F.count_distinct("rule_id", "rule_version").alias("distinct_rules"),
                  F.count_if(F.col("market_code").isNull()).alias("wildcard_market_rows")))
+
+
+def rule_overlaps(matches: DataFrame) -> DataFrame:
+    """Matches of vehicles that get one part at one position from several rules or versions.
+
+    ``rule_count`` and ``version_count`` are the distinct rules and rule
+    versions of the vehicle, part, market and position. A group holds at most
+    the rules of one part, so listing them stays small.
+    """
+    group = ["vin", "part_number", "market_code", "fitment_position"]
+    rule = ["matched_rule_id", "matched_rule_version"]
+    return (matches.select(*group, *rule).distinct().groupBy(*group)
+            .agg(F.collect_list(F.struct(*rule)).alias("_rules"),
+                 F.size(F.collect_set("matched_rule_id")).cast("bigint").alias("rule_count"),
+                 F.count(F.lit(1)).alias("version_count"))
+            .where(F.col("version_count") > 1)
+            .select(*group, F.inline("_rules"), "rule_count", "version_count"))

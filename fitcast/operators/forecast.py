@@ -86,7 +86,7 @@ def resample_indexed(history: DataFrame, checks: DataFrame | None = None) -> Dat
 def resample_monthly(history: DataFrame, checks: DataFrame | None = None) -> DataFrame:
     """Gap-free monthly history of valid series, ``ds`` at midnight of each month end."""
     return resample_indexed(history, checks).select(
-        "series_id", month_end(F.col("m")).cast("timestamp_ntz").alias("ds"),
+        "series_id", month_end(F.col("m")).cast("timestamp").alias("ds"),
         F.col("y").alias("y_demand"))
 
 
@@ -214,13 +214,17 @@ def backtest_from_fits(fits: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def best_model_forecast(forecasts: DataFrame, evaluation: DataFrame) -> DataFrame:
-    """Per series, the forecast of the model with the lowest mean fold sMAPE (ties by name)."""
+    """Per series, the forecast of the model with the lowest mean fold sMAPE (ties by name).
+
+    A series too short for any fold gets the seasonal naive forecast.
+    """
     mean = evaluation.groupBy("series_id", "model").agg(F.avg("smape").alias("mean_smape"))
     w = Window.partitionBy("series_id").orderBy(F.col("mean_smape").asc_nulls_last(),
                                                 F.col("model"))
     best = (mean.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select("series_id", "model", "mean_smape"))
-    return forecasts.join(best, ["series_id", "model"])
+            .select("series_id", F.col("model").alias("_best"), "mean_smape"))
+    return (forecasts.join(best, "series_id", "left")
+            .where(F.col("model") == F.coalesce("_best", F.lit("seasonal_naive"))).drop("_best"))
 
 
 def ordered_forecast(forecast: DataFrame) -> DataFrame:
@@ -239,7 +243,7 @@ def monthly_demand(sales: DataFrame) -> DataFrame:
     return (lines.groupBy(F.concat_ws("|", "part_number", "market_code").alias("series_id"),
                           F.last_day("sale_date").alias("_me"))
             .agg(F.sum("sold_qty").alias("y_demand"))
-            .select("series_id", F.col("_me").cast("timestamp_ntz").alias("ds"), "y_demand"))
+            .select("series_id", F.col("_me").cast("timestamp").alias("ds"), "y_demand"))
 
 
 

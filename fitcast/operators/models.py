@@ -193,11 +193,19 @@ def _lag_matrix(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
         np.zeros((len(x) - start, 0))
 
 
-def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool):
-    """Hannan-Rissanen: long AR for innovations, then least squares on lags and innovations."""
+def _first_fitted(n: int, ar: list[int], ma: list[int]) -> tuple[int, int]:
+    """Length of the long AR for innovations, and the first month that an order can fit."""
+    long_p = min(max([4] + [lag + 1 for lag in ar + ma]), max(1, n // 3))
+    return long_p, max([0] + ar + ma) + (long_p if ma else 0)
+
+
+def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool, scored_from: int):
+    """Hannan-Rissanen: long AR for innovations, then least squares on lags and innovations.
+
+    The error variance is taken from month ``scored_from`` on.
+    """
     n = len(x)
-    long_p = max([4] + [l + 1 for l in ar + ma])
-    long_p = min(long_p, max(1, n // 3))
+    long_p, start = _first_fitted(n, ar, ma)
     if ma:
         xa = _lag_matrix(x, list(range(1, long_p + 1)), long_p)
         xa = np.column_stack([np.ones(len(xa)), xa])
@@ -206,9 +214,6 @@ def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool):
         innov[long_p:] = x[long_p:] - xa @ coef
     else:
         innov = np.zeros(n)
-    start = max([0] + ar + ma) + (long_p if ma else 0)
-    if n - start < 8:
-        raise ValueError("series too short for this order")
     cols = [_lag_matrix(x, ar, start), _lag_matrix(innov, ma, start)]
     if const:
         cols.insert(0, np.ones((n - start, 1)))
@@ -228,7 +233,7 @@ def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool):
             if t - lag >= 0:
                 pred += coef_ * resid[t - lag]
         resid[t] = x[t] - pred
-    used = resid[start:]
+    used = resid[scored_from:]
     sigma2 = float(np.mean(used * used))
     return c, phi, theta, resid, sigma2, len(used)
 
@@ -251,7 +256,11 @@ def _arma_forecast(x: np.ndarray, resid: np.ndarray, c: float, phi, theta, ar, m
 
 
 def arima(y: np.ndarray, h: int, m: int) -> np.ndarray:
-    """Forecast of the seasonal ARIMA order with the lowest AICc."""
+    """Forecast of the seasonal ARIMA order with the lowest AICc.
+
+    All orders are scored on the same months, those that every one can fit, so
+    the choice doesn't depend on the unit of the data.
+    """
     n = len(y)
     big_d = 1 if (n >= 2 * m + 1 and _seasonal_strength(y, m) > 0.64) else 0
     w = y[m:] - y[:-m] if big_d else y.copy()
@@ -262,21 +271,22 @@ def arima(y: np.ndarray, h: int, m: int) -> np.ndarray:
     const = d + big_d <= 1
     best = (np.inf, None)
     seasonal_ok = len(x) >= 2 * m + 8
-    for p, q in itertools.product(range(3), range(3)):
-        for sp, sq in itertools.product(range(2 if seasonal_ok else 1), repeat=2):
-            ar = list(range(1, p + 1)) + ([m] if sp else [])
-            ma = list(range(1, q + 1)) + ([m] if sq else [])
-            try:
-                c, phi, theta, resid, sigma2, n_used = _arma_fit(x, ar, ma, const)
-            except (ValueError, np.linalg.LinAlgError):
-                continue
-            if not np.isfinite(sigma2):
-                continue
-            k = len(ar) + len(ma) + int(const) + 1
-            score = _aicc(n_used * np.log(max(sigma2, 1e-12 * max(1.0, np.mean(x * x)))),
-                          k, n_used)
-            if score < best[0]:
-                best = (score, (c, phi, theta, resid, ar, ma))
+    seasonal = range(2 if seasonal_ok else 1)
+    orders = [(list(range(1, p + 1)) + [m] * sp, list(range(1, q + 1)) + [m] * sq)
+              for p, q, sp, sq in itertools.product(range(3), range(3), seasonal, seasonal)]
+    orders = [o for o in orders if len(x) - _first_fitted(len(x), *o)[1] >= min(16, len(x) // 2)]
+    scored_from = max((_first_fitted(len(x), *o)[1] for o in orders), default=0)
+    floor = 1e-12 * np.mean(x * x) + np.finfo(float).tiny
+    for ar, ma in orders:
+        try:
+            c, phi, theta, resid, sigma2, n_used = _arma_fit(x, ar, ma, const, scored_from)
+        except (ValueError, np.linalg.LinAlgError):
+            continue
+        if not np.isfinite(sigma2):
+            continue
+        score = _aicc(n_used * np.log(max(sigma2, floor)), len(ar) + len(ma) + int(const) + 1, n_used)
+        if score < best[0]:
+            best = (score, (c, phi, theta, resid, ar, ma))
     if best[1] is None:
         raise ValueError("no ARIMA order could be fitted")
     c, phi, theta, resid, ar, ma = best[1]
@@ -294,13 +304,16 @@ _MODELS = {"seasonal_naive": seasonal_naive, "ets": ets, "arima": arima}
 
 
 def fit_forecast(model: str, y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
-    """Forecast ``h`` steps with ``model``; on failure, seasonal naive with status 'fallback'."""
+    """Forecast ``h`` steps with ``model``; on failure, seasonal naive with status 'fallback'.
+
+    Demand isn't negative, so forecasts below zero become zero.
+    """
     if h <= 0:
         return np.zeros(0), "ok"
     try:
         out = np.asarray(_MODELS[model](np.asarray(y, dtype=float), h, m), dtype=float)
         if out.shape == (h,) and np.all(np.isfinite(out)):
-            return out, "ok"
+            return np.maximum(out, 0.0), "ok"
     except (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError):
         pass
     return seasonal_naive(y, h, m), "fallback_seasonal_naive"

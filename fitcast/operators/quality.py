@@ -242,10 +242,28 @@ def anti_join_keyed(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataF
         term = F.col(k).isNull()
         has_null = term if has_null is None else has_null | term
     keyed = rows.where(~has_null).join(other, keys, "left_anti")
-    return keyed.unionByName(rows.where(has_null))
+    return keyed.unionByName(rows.where(has_null)).select(*rows.columns)
 
 
 def claims_unknown_vin(claims: DataFrame, vehicles: DataFrame, fleet: DataFrame) -> DataFrame:
     """Claim lines whose VIN is null or known to neither vehicles nor fleet."""
     known = vehicles.select("vin").unionByName(fleet.select("vin")).distinct()
     return anti_join_keyed(claims.select(*CLAIM_COLUMNS), known, ["vin"])
+
+
+def rate_band_gaps(rates: DataFrame) -> DataFrame:
+    """Longest runs of ages, from 0 to a part and market's largest band end, that no active band covers.
+
+    Equal bands are merged first, so a window holds at most the distinct age
+    bands of one part and market.
+    """
+    pair = ["part_number", "market_code"]
+    bands = (rates.where(F.col("is_active") & (F.col("age_min_years") <= F.col("age_max_years")))
+             .select(*pair, "age_min_years", "age_max_years").distinct())
+    before = (Window.partitionBy(*pair).orderBy("age_min_years", "age_max_years")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    covered = F.greatest(F.lit(-1).cast("bigint"), F.max("age_max_years").over(before))
+    return (bands.withColumn("_covered", covered)
+            .where(F.col("age_min_years") > F.col("_covered") + 1)
+            .select(*pair, (F.col("_covered") + 1).alias("gap_from_age"),
+                    (F.col("age_min_years") - 1).alias("gap_to_age")))

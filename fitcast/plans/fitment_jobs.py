@@ -124,3 +124,8 @@ def rules_for_unknown_parts(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("part_number")
             .agg(F.count(F.lit(1)).alias("rule_rows"),
                  F.count_distinct("rule_id", "rule_version").alias("distinct_rules")))
+
+
+def rule_overlap_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches where several rules or versions give a vehicle the same part at the same position."""
+    return fit.rule_overlaps(_matches(spark, base_dir))

@@ -141,10 +141,9 @@ def uncovered_ages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_without_potential(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales totals of pairs that have no row in market metrics."""
-    s = _sources(spark, base_dir, *_ALL)
-    metrics = market_metrics_for(s).select(*mk.PAIR)
+    s = _sources(spark, base_dir, *_ALL[:4], "commercial_sales")
     return mk.sales_totals(s["commercial_sales"], REPORTING_YEAR).join(
-        metrics, mk.PAIR, "left_anti")
+        _eligible(s).select(*mk.PAIR).distinct(), mk.PAIR, "left_anti")
 
 
 def top_claimed_parts(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -202,7 +201,8 @@ def run_market_job(spark: SparkSession, base_dir: str, catalog: str = "spark_cat
     applicability table; run the sampled parity audit and fail on any
     mismatch; compute and write the market metrics from the written
     applicability table (so the match is computed once); write the sources
-    unchanged; read every table back and count it.
+    unchanged; read every table back and store its row count in the table
+    ``published_row_counts``.
 
     Returns ``(metrics read back, row counts)``.
     """
@@ -216,7 +216,7 @@ def run_market_job(spark: SparkSession, base_dir: str, catalog: str = "spark_cat
     names = publish_tables({"applicability": matches}, catalog, schema, fmt, location)
     applicability = spark.table(names[0])
     audit = au.audit_matches(s["parts"], s["vehicles"], s["fitment_rules"], as_of,
-                             fail_on_mismatch=False).first()
+                             max_pairs=None, fail_on_mismatch=False).first()
     if audit["baseline_only_mismatch_count"] or audit["optimized_only_mismatch_count"]:
         raise AssertionError(f"fitment audit failed before publishing metrics: {audit.asDict()}")
     metrics = mk.market_metrics(applicability, s["fleet"], s["replacement_rates"],
@@ -225,8 +225,9 @@ def run_market_job(spark: SparkSession, base_dir: str, catalog: str = "spark_cat
     names += publish_tables({t: s[src] for t, src in PUBLISHED_SOURCES.items()},
                             catalog, schema, fmt)
     short = ["applicability", "market_potential_share", *PUBLISHED_SOURCES]
-    counts = table_row_counts(spark, dict(zip(short, names)))
-    return spark.table(names[1]), counts
+    counts = publish_tables({"published_row_counts": table_row_counts(spark, dict(zip(short, names)))},
+                            catalog, schema, fmt)
+    return spark.table(names[1]), spark.table(counts[0])
 
 
 def market_potential_share(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,9 +66,18 @@ def claims_unknown_vin(spark: SparkSession, base_dir: str) -> DataFrame:
 def claims_without_fitment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approved claim lines of the year whose part does not fit the claimed vehicle."""
     s = read_sources(spark, base_dir, "claims", "parts", "fitment_rules", "vehicles")
-    triples = (fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"], AS_OF_DATE)
-               .select("vin", "market_code", "part_number").distinct())
     approved = s["claims"].where((F.col("claim_status") == "APPROVED")
                                  & in_year(F.col("claim_date"), REPORTING_YEAR))
+    # Only claimed vehicles and parts can decide a claim line.
+    vehicles = s["vehicles"].join(approved.select("vin"), "vin", "left_semi").select(*s["vehicles"].columns)
+    rules = s["fitment_rules"].join(approved.select("part_number"), "part_number", "left_semi").select(
+        *s["fitment_rules"].columns)
+    triples = (fit.fitting_pairs(s["parts"], vehicles, rules, AS_OF_DATE)
+               .select("vin", "market_code", "part_number").distinct())
     return q.anti_join_keyed(approved.select(*q.CLAIM_COLUMNS), triples,
                              ["vin", "market_code", "part_number"])
+
+
+def rate_band_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicle ages that the active rate bands of a part and market leave out."""
+    return q.rate_band_gaps(read_sources(spark, base_dir, "replacement_rates")["replacement_rates"])

@@ -1,10 +1,8 @@
-"""Stand-in data jobs: claims and sales drawn from real matches, and generated
-source tables sized after the real ones."""
+"""Stand-in data jobs: claims and sales drawn from real matches, and source
+tables drawn from the real ones."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +27,10 @@ def synthetic_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return gen.generate_sales(_matches(spark, base_dir), REPORTING_YEAR, 23)
 
 
-def synthetic_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generate linked stand-in tables with as many vehicles and parts as the real
-    sources hold, and report each generated table's row count."""
-    s = read_sources(spark, base_dir, "parts", "vehicles")
-    n_vehicles = s["vehicles"].select("vin").distinct().count()
-    n_parts = s["parts"].select("part_number").distinct().count()
-    tables = gen.generate_sources(spark, max(n_vehicles, 1), max(n_parts, 1))
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
+def synthetic_sources(spark: SparkSession, base_dir: str, vehicle_count: int | None = None,
+                      part_count: int | None = None) -> DataFrame:
+    """Draw linked stand-in tables, as large as the real ones by default, and describe each."""
+    s = read_sources(spark, base_dir, "parts", "fitment_rules", "replacement_rates", "vehicles", "fleet")
+    return gen.describe_sources(gen.generate_sources(
+        s, vehicle_count or max(1, s["vehicles"].select("vin").distinct().count()),
+        part_count or max(1, s["parts"].select("part_number").distinct().count())))

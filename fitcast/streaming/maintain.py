@@ -6,9 +6,9 @@ and write through ``foreachBatch`` sinks that are idempotent per batch id, so
 a restart after a stop replays at most the last uncommitted batch with no
 lost or repeated effect.
 
-Streams are expected in ``loaded_at`` order. Re-sent copies are exact copies,
-so they share ``loaded_at``; de-duplication state is therefore keyed by the
-arrival time and evicted by a watermark on it, keeping state bounded.
+Re-sent copies are exact copies, so they share ``loaded_at``; a batch is
+compared with the stored lines of its own range of arrival times only, and
+lines may come in any order.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from ..operators.quality import CLAIM_COLUMNS
 from ..sources.schemas import CLAIMS, COMMERCIAL_SALES, MARKET_METRICS
 from ..sources.versioned import VersionedTable
 
-DEFAULT_WATERMARK = "1 day"
-
-
 def read_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files arriving in ``landing_dir``, read as a stream with ``schema``."""
@@ -50,28 +47,34 @@ def _null_safe_match(a: DataFrame, b: DataFrame, cols: list[str]) -> F.Column:
     return cond
 
 
-def ingest_claims_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Append the batch's distinct new claim rows to ``table_dir/batch_id=<id>``.
+def store_new_rows(rows: DataFrame, batch_id: int, table_dir: str, same: list[str]) -> DataFrame:
+    """Write a batch's rows that no earlier batch stored to ``table_dir/batch_id=<id>`` and read them back.
 
-    Rows already stored by an earlier batch (equal in all columns; copies
-    share ``loaded_at``, so only stored rows in the batch's ``loaded_at``
-    range are compared) are dropped. A replay overwrites its own folder.
+    Rows equal in the columns ``same`` are copies. Copies share ``loaded_at``,
+    so only stored rows in the batch's range of it, and those without one, are
+    compared: a line counts however late it arrives. A replay overwrites its
+    own folder.
     """
-    spark = batch.sparkSession
-    rows = batch.select(*CLAIM_COLUMNS).dropDuplicates(CLAIM_COLUMNS)
-    bounds = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if bounds is None or bounds[0] is None:
-        return
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(same)
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    target = f"{table_dir}/batch_id={batch_id}"
     try:
         stored = (spark.read.parquet(table_dir)
                   .where((F.col("batch_id") != batch_id)
-                         & F.col("loaded_at").between(bounds[0], bounds[1]))
-                  .select(*CLAIM_COLUMNS))
-        rows = rows.join(stored, _null_safe_match(rows, stored, CLAIM_COLUMNS), "left_anti")
+                         & (F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last)))
+                  .select(*rows.columns))
+        rows = rows.join(stored, _null_safe_match(rows, stored, same), "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def ingest_claims_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Append the batch's distinct new claim rows to the claims table."""
+    store_new_rows(batch.select(*CLAIM_COLUMNS), batch_id, table_dir, CLAIM_COLUMNS)
 
 
 def ingest_claims(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
@@ -123,7 +126,7 @@ def streaming_claim_totals(stream: DataFrame, table_root: str, checkpoint_dir: s
 # ---------------------------------------------------------------- monthly demand
 
 DEMAND = T.StructType([T.StructField("series_id", T.StringType()),
-                       T.StructField("ds", T.TimestampNTZType()),
+                       T.StructField("ds", T.TimestampType()),
                        T.StructField("y_demand", T.DoubleType())])
 
 
@@ -133,29 +136,24 @@ def _add_nullable(a: F.Column, b: F.Column) -> F.Column:
         F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
 
 
-def streaming_monthly_demand(stream: DataFrame, table_root: str, checkpoint_dir: str,
-                             watermark: str = DEFAULT_WATERMARK) -> None:
+def streaming_monthly_demand(stream: DataFrame, table_root: str, checkpoint_dir: str) -> None:
     """Maintain the monthly demand history from the sales stream.
 
-    Re-sent ``sale_id`` copies are dropped with streaming de-duplication keyed
-    by (sale_id, loaded_at), whose state the watermark evicts. Each batch's new
-    lines are summed per series and month and added to the stored history, so
-    late lines revise their month.
+    Lines are kept beside the history, and a re-sent ``sale_id`` is dropped by
+    comparison with them. Each batch's new lines are summed per series and
+    month and added to the stored history, so late lines revise their month.
     """
     spark = stream.sparkSession
     table = VersionedTable(spark, table_root, DEMAND)
-    lines = (stream.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-             .withWatermark("_arrival", watermark)
-             .dropDuplicates(["sale_id", "_arrival"]))
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        delta = monthly_demand(batch).withColumnRenamed("y_demand", "_dy")
+        lines = store_new_rows(batch, batch_id, f"{table_root.rstrip('/')}-lines", ["sale_id", "loaded_at"])
+        delta = monthly_demand(lines).withColumnRenamed("y_demand", "_dy")
         old = table.read()
         merged = old.join(delta, ["series_id", "ds"], "full_outer").select(
             "series_id", "ds", _add_nullable(F.col("y_demand"), F.col("_dy")).alias("y_demand"))
         table.commit(batch_id, merged)
 
-    writer = (lines.writeStream.outputMode("append")
+    writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(upsert))
     _run(writer)
 

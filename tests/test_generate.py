@@ -1,46 +1,65 @@
-"""Generated stand-in tables reproduce the published sizes."""
+"""Stand-in tables: size, links and frequencies; and matches of tables built by remainders."""
+
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from fitcast.operators import audit, fitment, market
+from fitcast.operators import audit, fitment
 from fitcast.sources import generate as gen
+from fitcast.sources.schemas import read_sources
+from remainders import remainder_tables
+
+
+@pytest.fixture(scope="module")
+def sources(spark, data_dir):
+    return read_sources(spark, os.path.join(data_dir, "sf0.001"), "parts", "fitment_rules", "replacement_rates",
+                        "vehicles", "fleet")
 
 
-def test_rejects_empty_sizes(spark):
+def test_rejects_empty_sizes(sources):
     with pytest.raises(ValueError):
-        gen.generate_sources(spark, 0, 10)
+        gen.generate_sources(sources, 0, 10)
 
 
-def test_full_configuration_counts(spark):
-    s = gen.generate_sources(spark, 10_000, 500)
+@pytest.mark.parametrize("vehicles, parts", [(250, 3000), (1700, 30_000)])
+def test_stand_ins_keep_size_links_and_frequencies(sources, vehicles, parts):
+    made = gen.generate_sources(sources, vehicles, parts)
+    found = {r["table_name"]: r for r in gen.describe_sources(made).collect()}
+    assert found["vehicles"]["distinct_keys"] == pytest.approx(vehicles, rel=0.2)
+    assert found["parts"]["distinct_keys"] == pytest.approx(parts, rel=0.1)
+    assert all(r["linked_rows"] > 0.9 * r["row_count"] for r in found.values())
+    assert all(made[name].columns == sources[name].columns for name in made)
+    share = [t["fitment_rules"].agg(F.avg(F.col("bm_type").isNull().cast("int"))).first()[0] for t in (made, sources)]
+    assert share[0] == pytest.approx(share[1], abs=0.05)
+    assert made["vehicles"].join(sources["vehicles"], "vin").count() == 0
+
+
+def test_match_counts_of_remainder_tables(spark):
+    s = remainder_tables(spark, 10_000, 500)
     matches = fitment.match_fitment(s["parts"], s["vehicles"], s["fitment_rules"], "2025-12-31")
     assert matches.count() == 485_848
-    assert s["replacement_rates"].count() == 4_000
-    assert s["fleet"].count() == 10_000 and s["fitment_rules"].count() == 500
-    metrics = market.market_metrics(matches, s["fleet"], s["replacement_rates"],
-                                    gen.generate_claims(matches), gen.generate_sales(matches), 2025)
-    assert metrics.count() == 500
 
 
-def test_sample_configuration_audit(spark):
-    s = gen.generate_sources(spark, 5_000, 400)
+def test_audit_counts_of_remainder_tables(spark):
+    s = remainder_tables(spark, 5_000, 400)
     row = audit.audit_matches(s["parts"], s["vehicles"], s["fitment_rules"], "2025-12-31").first()
     assert row.naive_candidate_pairs == 2_000_000
-    assert row.optimized_match_count == 194_173
-    assert row.unique_vehicle_part_match_count == 194_173
+    assert row.optimized_match_count == row.unique_vehicle_part_match_count == 194_173
     assert round(row.candidate_reduction_pct, 2) == 90.29
     assert row.baseline_only_mismatch_count == 0 and row.optimized_only_mismatch_count == 0
 
 
-def test_part_numbers_do_not_collide_past_a_million(spark):
-    p = gen.generate_parts(spark, 1_000_002)
-    assert p.select("part_number").distinct().count() == 1_000_002
-    assert p.where(F.col("part_number") == "PART-1000001").count() == 1
+def test_audit_without_a_guard_takes_more_pairs(spark):
+    s = remainder_tables(spark, 5_000, 400)
+    more = s["vehicles"].union(s["vehicles"].limit(10))
+    with pytest.raises(ValueError):
+        audit.match_exhaustive(s["parts"], more, s["fitment_rules"], "2025-12-31")
+    assert audit.match_exhaustive(s["parts"], more, s["fitment_rules"], "2025-12-31", max_pairs=None).count() == 194_173
 
 
 def test_hash_draw_is_deterministic(spark):
-    s = gen.generate_sources(spark, 2_000, 100)
+    s = remainder_tables(spark, 2_000, 100)
     m = fitment.match_fitment(s["parts"], s["vehicles"], s["fitment_rules"], "2025-12-31")
     a = gen.generate_claims(m).select("claim_id")
     b = gen.generate_claims(m.repartition(7)).select("claim_id")

@@ -16,11 +16,8 @@ DEFAULT_SALT_BUCKETS = 32
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Costs at most ``max_rows + 1`` rows of work, never a full count of a big table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows; a plain count, which no single task gathers."""
+    return df.count() <= max_rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

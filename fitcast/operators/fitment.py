@@ -251,7 +251,7 @@ def fitting_pairs_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFra
         "fitment_position", "part_number", F.col("rule_id").alias("matched_rule_id"),
         F.col("rule_version").alias("matched_rule_version"),
         normalize_options("required_options").alias("required_options"), "as_of")
-    if r.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if r.count() <= max_broadcast_rows:
         v = vehicle_probes(vehicles.repartition(partitions or shuffle_partitions(spark), "vin"))
         pairs = v.join(F.broadcast(r), _fit_condition(v, r), "inner")
     else:
@@ -274,11 +274,16 @@ def match_changes(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,
                   before: str, after: str) -> DataFrame:
     """Matches gained (``added``) or lost (``removed``) from ``before`` to ``after``.
 
-    Both dates are matched in one pass; each detail row is grouped over the
-    two dates (nulls compare equal in grouping), and rows found on one date
-    only are reported.
+    Only rules with a row that is in force on one of the dates alone can make
+    a difference, so the others are left out. Both dates are matched in one
+    pass; each detail row is grouped over the two dates (nulls compare equal in
+    grouping), and rows found on one date only are reported.
     """
     from ..sources.schemas import MATCH_COLUMNS
+    on = [F.coalesce(in_force(F.col("valid_from"), F.col("valid_to"), F.col("is_active"), d), F.lit(False))
+          for d in (before, after)]
+    identity = ["part_number", "rule_id", "rule_version"]
+    rules = rules.join(rules.where(on[0] != on[1]).select(*identity), identity, "left_semi").select(*rules.columns)
     pairs = fitting_pairs_on_dates(parts, vehicles, rules, [before, after])
     b = F.lit(before).cast("date")
     return (pairs.groupBy(*MATCH_COLUMNS)

@@ -209,4 +209,5 @@ def read_archive(index: DataFrame) -> DataFrame:
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())]))
 
     frames = index.groupBy("bundle").agg(F.collect_set("frame").alias("frames"))
-    return frames.mapInArrow(run, RECORDS)
+    # One row per bundle is little data but much work: deal the bundles out over as many tasks.
+    return frames.repartition(max(1, index.select("bundle").distinct().count())).mapInArrow(run, RECORDS)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ..functions.predicates import has_all_options, in_force
 from ..sources.schemas import MATCH_COLUMNS
-from .common import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, replicate_for_salt,
-                     salt_column, shuffle_partitions)
+from .common import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, has_at_most,
+                     replicate_for_salt, salt_column, shuffle_partitions)
 
 SPECIFICITY_CLASSES = ("exact", "bm_only", "br_only", "model_only")
 
@@ -137,17 +137,6 @@ def match_lineage(pairs: DataFrame, *extra: str) -> DataFrame:
                         "matched_rule_id", "matched_rule_version", *extra)
 
 
-def distinct_matches(matches: DataFrame, grain: str = "detail") -> DataFrame:
-    """De-duplicate matches at the six-key detail grain or at (vin, part, market)."""
-    if grain == "detail":
-        cols = MATCH_COLUMNS
-        keep = matches.columns
-        return matches.dropDuplicates(cols).select(*keep)
-    if grain == "vehicle_part_market":
-        return matches.select("vin", "part_number", "market_code").distinct()
-    raise ValueError(f"unknown grain {grain!r}")
-
-
 def _rule_key() -> F.Column:
     """64-bit key of a rule's output identity (part, position, id, version).
 
@@ -163,24 +152,38 @@ def _plan_pairs(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
                 broadcast_rules: bool | None, classes: tuple[str, ...], partitions: int | None,
                 max_broadcast_rows: int, salt_buckets: int, prepartition: bool):
     """Fitting (vehicle probe, rule) pairs with the rule side and the plan choices made."""
-    spark = vehicles.sparkSession
     r = fitting_rules(parts, rules, as_of, classes).withColumn("rule_key", _rule_key())
-    stats = r.agg(F.count(F.lit(1)), F.count_distinct("rule_key"),
-                  F.count_distinct(F.struct("part_number", "fitment_position",
-                                            "matched_rule_id", "matched_rule_version"))).first()
-    key_exact = stats[1] == stats[2]
+    rule = F.struct("part_number", "fitment_position", "matched_rule_id", "matched_rule_version")
+    size, clash = (r.groupBy("rule_key")
+                   .agg(F.count(F.lit(1)).alias("n"), (~F.min(rule).eqNullSafe(F.max(rule))).alias("clash"))
+                   .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("clash"), F.lit(False))).first())
     if broadcast_rules is None:
-        broadcast_rules = stats[0] <= max_broadcast_rows
-    if broadcast_rules:
-        if prepartition:
-            vehicles = vehicles.repartition(partitions or shuffle_partitions(spark), "vin")
-        v = vehicle_probes(vehicles, classes)
-        pairs = v.join(F.broadcast(r), _fit_condition(v, r), "inner")
-    else:
-        v = vehicle_probes(vehicles, classes).withColumn("salt", salt_column("vin", salt_buckets))
-        rs = replicate_for_salt(r, salt_buckets, "rule_salt")
-        pairs = v.join(rs, _fit_condition(v, rs) & (v["salt"] == rs["rule_salt"]), "inner")
-    return pairs, r, broadcast_rules, key_exact
+        broadcast_rules = size <= max_broadcast_rows
+    if prepartition and broadcast_rules:
+        vehicles = snapshots_by_vin(vehicles, partitions)
+    return (_join_rules(vehicles, r, broadcast_rules, classes, salt_buckets), r, broadcast_rules, not clash)
+
+
+def snapshots_by_vin(vehicles: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct vehicle snapshots, hash-partitioned by VIN.
+
+    Repeats are combined before the shuffle, so a VIN that is repeated very
+    often does not fill one task.
+    """
+    return (vehicles.select("vin", "market_code", "model_type", "bm_type", "br_type", "installed_options")
+            .distinct().repartition(partitions or shuffle_partitions(vehicles.sparkSession), "vin"))
+
+
+def _join_rules(vehicles: DataFrame, r: DataFrame, broadcast: bool,
+                classes: tuple[str, ...] = SPECIFICITY_CLASSES,
+                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Vehicle probes joined to the rules that fit them, by broadcast or by a salted shuffle."""
+    v = vehicle_probes(vehicles, classes)
+    if broadcast:
+        return v.join(F.broadcast(r), _fit_condition(v, r), "inner")
+    v = v.withColumn("salt", salt_column("vin", salt_buckets))
+    rs = replicate_for_salt(r, salt_buckets, "rule_salt")
+    return v.join(rs, _fit_condition(v, rs) & (v["salt"] == rs["rule_salt"]), "inner")
 
 
 def fitting_pairs(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
@@ -241,7 +244,6 @@ def fitting_pairs_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFra
     The rules in force are tagged with every date they are in force on, so the
     vehicles are scanned, shuffled and probed once for all dates.
     """
-    spark = vehicles.sparkSession
     tags = F.explode(F.array(*[F.lit(d).cast("date") for d in dates]))
     tagged = rules.select("*", tags.alias("as_of")).where(
         in_force(F.col("valid_from"), F.col("valid_to"), F.col("is_active"), F.col("as_of")))
@@ -251,23 +253,32 @@ def fitting_pairs_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFra
         "fitment_position", "part_number", F.col("rule_id").alias("matched_rule_id"),
         F.col("rule_version").alias("matched_rule_version"),
         normalize_options("required_options").alias("required_options"), "as_of")
-    if r.count() <= max_broadcast_rows:
-        v = vehicle_probes(vehicles.repartition(partitions or shuffle_partitions(spark), "vin"))
-        pairs = v.join(F.broadcast(r), _fit_condition(v, r), "inner")
-    else:
-        buckets = DEFAULT_SALT_BUCKETS
-        v = vehicle_probes(vehicles).withColumn("salt", salt_column("vin", buckets))
-        rs = replicate_for_salt(r, buckets, "rule_salt")
-        pairs = v.join(rs, _fit_condition(v, rs) & (v["salt"] == rs["rule_salt"]), "inner")
+    broadcast = has_at_most(r, max_broadcast_rows)
+    pairs = _join_rules(snapshots_by_vin(vehicles, partitions) if broadcast else vehicles, r, broadcast)
     return match_lineage(pairs, "as_of")
 
 
-def fitting_pairs_by_year(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,
-                          years: list[int], **options) -> DataFrame:
-    """Fitting pairs as of 31 December of each year, with ``reporting_year``."""
-    pairs = fitting_pairs_on_dates(parts, vehicles, rules, [f"{y:04d}-12-31" for y in years],
-                                   **options)
-    return pairs.withColumn("reporting_year", F.year("as_of").cast("int")).drop("as_of")
+def fitting_parts_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,
+                           dates: list[str], partitions: int | None = None,
+                           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``(vin, part_number, market_code, on_dates)``: fitting parts without the rules behind them.
+
+    Bit i of ``on_dates`` is set where the part fits on ``dates[i]``. Rules that
+    differ only in position, version or dates are merged before the join, so
+    several dates cost one join of about the size of one. A row may
+    occur again with other bits; combine them with ``bit_or``.
+    """
+    on_dates = sum((F.when(in_force(F.col("valid_from"), F.col("valid_to"), F.col("is_active"), d),
+                           F.lit(1 << i)).otherwise(F.lit(0)) for i, d in enumerate(dates)), F.lit(0))
+    r = (rules_for_parts(rules.withColumn("on_dates", on_dates.cast("long")), parts)
+         .where((F.col("on_dates") != 0) & F.col("model_type").isNotNull())
+         .groupBy(F.col("model_type").alias("rule_model"), F.col("bm_type").alias("rule_bm"),
+                  F.col("br_type").alias("rule_br"), F.col("market_code").alias("rule_market"),
+                  "part_number", normalize_options("required_options").alias("required_options"))
+         .agg(F.bit_or("on_dates").alias("on_dates")))
+    broadcast = has_at_most(r, max_broadcast_rows)
+    pairs = _join_rules(snapshots_by_vin(vehicles, partitions) if broadcast else vehicles, r, broadcast)
+    return pairs.select("vin", "part_number", "market_code", "on_dates")
 
 
 def match_changes(parts: DataFrame, vehicles: DataFrame, rules: DataFrame,

@@ -11,7 +11,7 @@ full history and every backtest origin in one pass.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.predicates import smape_term
@@ -122,8 +122,8 @@ def fold_origins(grid: DataFrame, backtest_length: int = BACKTEST_LENGTH, stride
 
 
 def backtest_seasonal_naive(grid: DataFrame, horizon: int = HORIZON, season: int = SEASON,
-                            backtest_length: int = BACKTEST_LENGTH,
-                            stride: int = STRIDE) -> DataFrame:
+                            backtest_length: int = BACKTEST_LENGTH, stride: int = STRIDE,
+                            min_train: int = MIN_TRAIN) -> DataFrame:
     """Seasonal naive predictions of every fold: ``(series_id, model, origin_m, m, y, yhat)``.
 
     Within a fold the prediction for month m is y(m - season), which the fold
@@ -131,7 +131,7 @@ def backtest_seasonal_naive(grid: DataFrame, horizon: int = HORIZON, season: int
     """
     w = Window.partitionBy("series_id").orderBy("m")
     lagged = grid.withColumn("yhat", F.lag("y", season).over(w))
-    origins = fold_origins(grid, backtest_length, stride)
+    origins = fold_origins(grid, backtest_length, stride, min_train)
     j = lagged.join(origins, "series_id")
     return (j.where((F.col("m") > F.col("origin_m"))
                     & (F.col("m") <= F.least(F.col("origin_m") + horizon, F.col("_T"))))
@@ -227,6 +227,32 @@ def best_model_forecast(forecasts: DataFrame, evaluation: DataFrame) -> DataFram
             .where(F.col("model") == F.coalesce("_best", F.lit("seasonal_naive"))).drop("_best"))
 
 
+def extend_to(checks: DataFrame, last: str | None = None, by: Column | None = None) -> DataFrame:
+    """Valid series of ``checks`` with ``last_ds`` moved to a common last month.
+
+    ``last`` is that month's last day, or None for the latest month of each
+    group that ``by`` names (a column expression over ``series_id``).
+    """
+    valid = checks.where("is_valid")
+    if last is not None:
+        return valid.withColumn("last_ds", F.lit(last).cast("timestamp_ntz"))
+    ends = valid.groupBy(by.alias("_group")).agg(F.max("last_ds").alias("_end"))
+    return (valid.withColumn("_group", by).join(ends, "_group")
+            .withColumn("last_ds", F.col("_end")).drop("_group", "_end"))
+
+
+def part_of(series_id: str = "series_id") -> Column:
+    """The part of a series: what its id holds before the first ``|``."""
+    return F.substring_index(series_id, "|", 1)
+
+
+def sum_by_part(rows: DataFrame, *values: str) -> DataFrame:
+    """Sum forecasts or fold predictions of series to their part, which becomes ``series_id``."""
+    keys = [c for c in rows.columns if c not in ("series_id", "status", *values)]
+    return (rows.groupBy(part_of().alias("series_id"), *keys)
+            .agg(*(F.sum(v).alias(v) for v in values)))
+
+
 def ordered_forecast(forecast: DataFrame) -> DataFrame:
     """Forecast rows sorted by series and month."""
     return forecast.orderBy("series_id", "ds")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.schemas import SOURCES
+from ..functions.predicates import wildcard_allows
 from .fitment import normalize_options
 
 # Grain (key columns) of each source table that has one.
@@ -60,7 +60,7 @@ def check_contract(tables: dict[str, DataFrame]) -> DataFrame:
     fail on a missing column or a wrong type.
     """
     rows = []
-    for name in SOURCES:
+    for name in REQUIRED:
         if name not in tables:
             continue
         df = tables[name]
@@ -251,6 +251,45 @@ def claims_unknown_vin(claims: DataFrame, vehicles: DataFrame, fleet: DataFrame)
     return anti_join_keyed(claims.select(*CLAIM_COLUMNS), known, ["vin"])
 
 
+MISMATCH_REASONS = ("unknown_vehicle", "other_market", "inactive_part", "no_rule", "model", "variant",
+                    "rule_market", "options")
+
+
+def claim_mismatch_reasons(claims: DataFrame, parts: DataFrame, rules: DataFrame,
+                           vehicles: DataFrame) -> DataFrame:
+    """Why the part of a claim does not fit its vehicle, per distinct vehicle, market and part.
+
+    ``claims`` are lines without a fitting rule and ``rules`` those in force.
+    The conditions of ``MISMATCH_REASONS`` are tested in order, each on what met
+    the earlier ones: the reason is the one that the best pair of a vehicle
+    snapshot and a rule fails.
+    """
+    key = ["vin", "market_code", "part_number"]
+    claimed = claims.groupBy(*key).agg(F.count(F.lit(1)).alias("claim_lines"))
+    snapshots = vehicles.select("vin", F.col("market_code").alias("_market"), F.col("model_type").alias("_model"),
+                                F.col("bm_type").alias("_bm"), F.col("br_type").alias("_br"),
+                                normalize_options("installed_options").alias("_installed")).distinct()
+    active = parts.where("is_active").select("part_number", F.lit(True).alias("_active")).distinct()
+    ruled = rules.select("part_number", F.lit(True).alias("_ruled")).distinct()
+    per_model = rules.select(
+        F.col("part_number").alias("_part"), F.col("model_type").alias("_rule_model"), "bm_type", "br_type",
+        F.col("market_code").alias("_rule_market"), normalize_options("required_options").alias("_required")).distinct()
+    pairs = (claimed.join(snapshots.withColumn("_known", F.lit(True)), "vin", "left")
+             .join(active, "part_number", "left").join(ruled, "part_number", "left")
+             .join(per_model, (F.col("part_number") == F.col("_part")) & (F.col("_model") == F.col("_rule_model"))
+                   & (F.col("market_code") == F.col("_market")), "left"))
+    met = [F.col("_known"), F.col("market_code") == F.col("_market"), F.col("_active"), F.col("_ruled"),
+           F.col("_part").isNotNull(),
+           wildcard_allows(F.col("bm_type"), F.col("_bm")) & wildcard_allows(F.col("br_type"), F.col("_br")),
+           wildcard_allows(F.col("_rule_market"), F.col("market_code"))]
+    failed = F.lit(len(met))
+    for i, condition in reversed(list(enumerate(met))):
+        failed = F.when(F.coalesce(condition, F.lit(False)), failed).otherwise(F.lit(i))
+    reasons = F.array(*map(F.lit, MISMATCH_REASONS))
+    return (pairs.groupBy(*key, "claim_lines").agg(F.max(failed).alias("_failed"))
+            .select(*key, F.get(reasons, F.col("_failed")).alias("reason"), "claim_lines"))
+
+
 def rate_band_gaps(rates: DataFrame) -> DataFrame:
     """Longest runs of ages, from 0 to a part and market's largest band end, that no active band covers.
 

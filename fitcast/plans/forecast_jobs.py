@@ -2,13 +2,44 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import AS_OF_DATE
 from ..operators import forecast as fc
 from ..session import shared_dir, scratch_path
-from ..sources.schemas import read_sources
-from ..sources.tables import write_parquet
+from ..sources.schemas import COMMERCIAL_SALES, DEMAND_HISTORY, conform, read_sources
+from ..sources.tables import publish_tables, read_table, write_parquet
+
+
+@dataclass(frozen=True)
+class ForecastSettings:
+    """Settings of a forecast job.
+
+    A series is valid from ``ratio`` times the horizon on, and a backtest fold
+    needs as many months before it. Tables go to the catalog schema ``schema``
+    if it is given, else to folders of the same names.
+    """
+
+    horizon: int = fc.HORIZON
+    backtest_length: int = fc.BACKTEST_LENGTH
+    stride: int = fc.STRIDE
+    ratio: int = 2
+    models: tuple[str, ...] = fc.MODEL_NAMES
+    catalog: str = "spark_catalog"
+    schema: str | None = None
+    history_table: str = "demand_history"
+    skipped_table: str = "skipped_series"
+    forecast_table: str = "forecast"
+    evaluation_table: str = "evaluation"
+
+    def store(self, df: DataFrame, name: str, out_dir: str) -> DataFrame:
+        """Write a table (overwrite) and read it back."""
+        if self.schema is None:
+            return write_parquet(df, f"{out_dir}/{name}")
+        return df.sparkSession.table(publish_tables({name: df}, self.catalog, self.schema)[0])
 
 
 def _history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,10 +50,12 @@ def _grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.resample_indexed(_history(spark, base_dir))
 
 
-def _fits(grid: DataFrame, models: tuple[str, ...] = ("ets", "arima")) -> DataFrame:
+def _fits(grid: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Model fits, checkpointed so that forecasts and scores share one Python pass."""
     shared_dir(grid.sparkSession)
-    return fc.fit_models(grid, models).checkpoint()
+    fitted = tuple(m for m in settings.models if m != "seasonal_naive")
+    return fc.fit_models(grid, fitted, settings.horizon, backtest_length=settings.backtest_length,
+                         stride=settings.stride, min_train=settings.ratio * settings.horizon).checkpoint()
 
 
 def monthly_demand_history(spark: SparkSession, base_dir: str,
@@ -65,13 +98,25 @@ def forecast_arima(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.forecasts_from_fits(fc.fit_models(grid, ("arima",), backtest_length=0))
 
 
-def _evaluation(grid: DataFrame, fits: DataFrame) -> DataFrame:
-    preds = fc.backtest_seasonal_naive(grid).unionByName(fc.backtest_from_fits(fits, grid))
-    return fc.score_folds(preds)
+def _predictions(grid: DataFrame, fits: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Fold predictions of all models beside the actuals."""
+    fitted = fc.backtest_from_fits(fits, grid)
+    if "seasonal_naive" not in settings.models:
+        return fitted
+    naive = fc.backtest_seasonal_naive(grid, settings.horizon, backtest_length=settings.backtest_length,
+                                       stride=settings.stride, min_train=settings.ratio * settings.horizon)
+    return naive.unionByName(fitted)
+
+
+def _evaluation(grid: DataFrame, fits: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    return fc.score_folds(_predictions(grid, fits, settings))
 
 
-def _forecasts(grid: DataFrame, fits: DataFrame) -> DataFrame:
-    return fc.forecast_seasonal_naive(grid).unionByName(fc.forecasts_from_fits(fits))
+def _forecasts(grid: DataFrame, fits: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    fitted = fc.forecasts_from_fits(fits)
+    if "seasonal_naive" not in settings.models:
+        return fitted
+    return fc.forecast_seasonal_naive(grid, settings.horizon).unionByName(fitted)
 
 
 def backtest_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,32 +138,84 @@ def forecast_model_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.model_summary(_evaluation(grid, fc.fit_models(grid)))
 
 
-def run_forecast_job(history: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def run_forecast_job(history: DataFrame, out_dir: str,
+                     settings: ForecastSettings = ForecastSettings()) -> tuple[DataFrame, DataFrame]:
     """The forecast job on a demand history frame: check and resample the
-    series, backtest seasonal naive, ETS and ARIMA, forecast twelve months,
-    and write the ``forecast`` and ``evaluation`` tables below ``out_dir``.
+    series, backtest the models, forecast, and write the forecast and
+    evaluation tables.
 
     Returns (forecast, evaluation) read back from the written tables.
     """
-    grid = fc.resample_indexed(history)
-    fits = _fits(grid)
-    evaluation = write_parquet(_evaluation(grid, fits), f"{out_dir}/evaluation")
-    forecast = write_parquet(_forecasts(grid, fits), f"{out_dir}/forecast")
+    grid = fc.resample_indexed(history, fc.check_series(history, settings.horizon, settings.ratio))
+    fits = _fits(grid, settings)
+    evaluation = settings.store(_evaluation(grid, fits, settings), settings.evaluation_table, out_dir)
+    forecast = settings.store(_forecasts(grid, fits, settings), settings.forecast_table, out_dir)
     return forecast, evaluation
 
 
-def forecast_from_table(spark: SparkSession, table: str,
-                        out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def forecast_from_table(spark: SparkSession, table: str, out_dir: str | None = None,
+                        settings: ForecastSettings = ForecastSettings()) -> tuple[DataFrame, DataFrame]:
     """Run the forecast job on a catalog table holding the demand history.
 
     Fails with the expected columns if the table does not exist, and with the
     missing columns if it lacks any.
     """
-    from ..sources.schemas import DEMAND_HISTORY, conform
-    from ..sources.tables import read_table
     names = [f.name for f in DEMAND_HISTORY.fields]
     history = conform(read_table(spark, table, names), DEMAND_HISTORY, table)
-    return run_forecast_job(history, out_dir or scratch_path(spark, "forecast"))
+    return run_forecast_job(history, out_dir or scratch_path(spark, "forecast"), settings)
+
+
+def forecast_from_sales(sales: DataFrame, last_month: str, out_dir: str,
+                        settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Forecast the months after ``last_month`` (its last day) from sale lines.
+
+    Writes the monthly history, the series that fail a check with their
+    reason, the evaluation of every model and fold, and the forecast of each
+    series' best model. Series run up to ``last_month``; months without sales
+    are 0. Returns the forecast table.
+    """
+    built = fc.monthly_demand(sales).where(F.col("ds") <= F.lit(last_month).cast("date"))
+    history = conform(settings.store(built, settings.history_table, out_dir), DEMAND_HISTORY, settings.history_table)
+    checks = fc.check_series(history, settings.horizon, settings.ratio)
+    settings.store(checks.where("not is_valid").drop("is_valid"), settings.skipped_table, out_dir)
+    grid = fc.resample_indexed(history, fc.extend_to(checks, last_month))
+    fits = _fits(grid, settings)
+    evaluation = settings.store(_evaluation(grid, fits, settings), settings.evaluation_table, out_dir)
+    best = fc.best_model_forecast(_forecasts(grid, fits, settings), evaluation)
+    return settings.store(best.select("series_id", "ds", "model", "yhat", F.col("mean_smape").alias("backtest_smape")),
+                          settings.forecast_table, out_dir)
+
+
+def forecast_from_sales_table(spark: SparkSession, table: str, last_month: str, out_dir: str | None = None,
+                              settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """:func:`forecast_from_sales` on a catalog table; fails with the expected columns if it is missing."""
+    names = [f.name for f in COMMERCIAL_SALES.fields]
+    sales = conform(read_table(spark, table, names), COMMERCIAL_SALES, table)
+    return forecast_from_sales(sales, last_month, out_dir or scratch_path(spark, "forecast"), settings)
+
+
+def sales_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand of the year after the reporting year per part and market, from sale lines."""
+    sales = read_sources(spark, base_dir, "commercial_sales")["commercial_sales"]
+    return forecast_from_sales(sales, AS_OF_DATE, scratch_path(spark, "sales-forecast"))
+
+
+def part_level_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand per part over all its markets and depots, with backtest scores at that level.
+
+    Each series is forecast on its own and runs to the latest month of its
+    part; forecasts, fold predictions and actuals are then summed.
+    """
+    history = _history(spark, base_dir)
+    checks = fc.extend_to(fc.check_series(history), by=fc.part_of())
+    grid = fc.resample_indexed(history, checks)
+    fits = _fits(grid)
+    evaluation = fc.score_folds(fc.sum_by_part(_predictions(grid, fits), "y", "yhat"))
+    best = fc.best_model_forecast(fc.sum_by_part(_forecasts(grid, fits), "yhat"), evaluation)
+    series = checks.groupBy(fc.part_of().alias("series_id")).agg(F.count(F.lit(1)).alias("series_count"))
+    return best.join(series, "series_id").select(
+        F.col("series_id").alias("part_number"), "ds", "model", "yhat",
+        F.col("mean_smape").alias("backtest_smape"), "series_count")
 
 
 def part_demand_forecast(spark: SparkSession, base_dir: str,

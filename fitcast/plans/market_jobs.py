@@ -23,9 +23,13 @@ def _sources(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataF
 
 
 def _matches(s: dict[str, DataFrame], year: int = REPORTING_YEAR) -> DataFrame:
-    """Fitting pairs as of the year's last day; market jobs only need their
-    distinct (vin, part, market), so the detail de-duplication is skipped."""
-    return fit.fitting_pairs(s["parts"], s["vehicles"], s["fitment_rules"], f"{year}-12-31")
+    """Fitting parts as of the year's last day, without the rules behind them."""
+    return _fitting(s, [year])
+
+
+def _fitting(s: dict[str, DataFrame], years: list[int]) -> DataFrame:
+    return fit.fitting_parts_on_dates(s["parts"], s["vehicles"], s["fitment_rules"],
+                                      [f"{y}-12-31" for y in years])
 
 
 def market_metrics_for(s: dict[str, DataFrame], year: int = REPORTING_YEAR,
@@ -97,14 +101,27 @@ def market_metrics_by_year(spark: SparkSession, base_dir: str,
                            years: tuple[int, ...] = (2021, 2022, 2023, 2024, 2025)) -> DataFrame:
     """Market metrics for each year, matched as of that year's last day.
 
-    All years share one vehicle scan and one rule join (rules tagged by year).
+    All years share one vehicle scan, one rule join and one fleet join.
     """
     s = _sources(spark, base_dir, *_ALL)
-    pairs = fit.fitting_pairs_by_year(s["parts"], s["vehicles"], s["fitment_rules"], list(years))
-    return mk.market_metrics_by_year(pairs, s["fleet"], s["replacement_rates"], s["claims"],
+    return mk.market_metrics_by_year(_fitting(s, list(years)), s["fleet"], s["replacement_rates"], s["claims"],
                                      s["commercial_sales"], list(years))
 
 
+def market_potential_outlook(spark: SparkSession, base_dir: str,
+                             years: tuple[int, ...] = tuple(range(2021, 2031))) -> DataFrame:
+    """Potential per market, part and year as vehicles age from their build year."""
+    s = _sources(spark, base_dir, *_ALL[:5], "vehicle_builds")
+    return mk.potential_outlook(_fitting(s, list(years)), s["fleet"], s["replacement_rates"],
+                                s["vehicle_builds"], list(years))
+
+
+def observed_replacement_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warranty replacements per vehicle-year beside the assumed rate of each band."""
+    s = _sources(spark, base_dir, *_ALL[:6])
+    return mk.observed_rates(_matches(s), s["fleet"], s["replacement_rates"], s["claims"], REPORTING_YEAR)
+
+
 def top_potential(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 largest market potentials with their actuals and rank."""
     return mk.top_potential(market_metrics(spark, base_dir), 50)

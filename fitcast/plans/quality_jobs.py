@@ -10,7 +10,7 @@ from ..functions.predicates import in_year
 from ..operators import fitment as fit
 from ..operators import quality as q
 from ..session import scratch_path
-from ..sources.schemas import SOURCES, read_sources
+from ..sources.schemas import read_sources
 from ..sources.tables import write_parquet
 
 
@@ -19,7 +19,7 @@ def check_contract(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Reading through the declared schemas fails on a missing column or type.
     """
-    return q.check_contract(read_sources(spark, base_dir, *SOURCES))
+    return q.check_contract(read_sources(spark, base_dir, *q.REQUIRED))
 
 
 def quarantine_invalid_rules(spark: SparkSession, base_dir: str,
@@ -65,14 +65,24 @@ def claims_unknown_vin(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def claims_without_fitment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approved claim lines of the year whose part does not fit the claimed vehicle."""
+    return _claims_without_fitment(read_sources(spark, base_dir, "claims", "parts", "fitment_rules", "vehicles"))
+
+
+def claim_mismatch_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first fitment condition that fails for each vehicle and part claimed without fitment."""
     s = read_sources(spark, base_dir, "claims", "parts", "fitment_rules", "vehicles")
+    return q.claim_mismatch_reasons(_claims_without_fitment(s), s["parts"],
+                                    fit.rules_in_force(s["fitment_rules"], AS_OF_DATE), s["vehicles"])
+
+
+def _claims_without_fitment(s: dict[str, DataFrame]) -> DataFrame:
     approved = s["claims"].where((F.col("claim_status") == "APPROVED")
                                  & in_year(F.col("claim_date"), REPORTING_YEAR))
     # Only claimed vehicles and parts can decide a claim line.
     vehicles = s["vehicles"].join(approved.select("vin"), "vin", "left_semi").select(*s["vehicles"].columns)
     rules = s["fitment_rules"].join(approved.select("part_number"), "part_number", "left_semi").select(
         *s["fitment_rules"].columns)
-    triples = (fit.fitting_pairs(s["parts"], vehicles, rules, AS_OF_DATE)
+    triples = (fit.fitting_parts_on_dates(s["parts"], vehicles, rules, [AS_OF_DATE])
                .select("vin", "market_code", "part_number").distinct())
     return q.anti_join_keyed(approved.select(*q.CLAIM_COLUMNS), triples,
                              ["vin", "market_code", "part_number"])

@@ -35,6 +35,7 @@ CLAIMS = _schema(("claim_id", S), ("vin", S), ("market_code", S), ("part_number"
                  ("loaded_at", TS))
 COMMERCIAL_SALES = _schema(("sale_id", S), ("market_code", S), ("part_number", S),
                            ("sale_date", DT), ("sold_qty", D), ("loaded_at", TS))
+VEHICLE_BUILDS = _schema(("vin", S), ("built_on", DT))
 DEMAND_HISTORY = _schema(("series_id", S), ("ds", TS), ("y_demand", D))
 
 SOURCES: dict[str, T.StructType] = {
@@ -46,6 +47,7 @@ SOURCES: dict[str, T.StructType] = {
     "claims": CLAIMS,
     "commercial_sales": COMMERCIAL_SALES,
     "demand_history": DEMAND_HISTORY,
+    "vehicle_builds": VEHICLE_BUILDS,
 }
 
 MATCH_COLUMNS = ["vin", "part_number", "market_code", "fitment_position",

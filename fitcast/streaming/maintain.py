@@ -13,14 +13,16 @@ lines may come in any order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.predicates import in_year, share_pct
+from ..operators.fitment import match_fitment
 from ..operators.forecast import monthly_demand
 from ..operators.quality import CLAIM_COLUMNS
-from ..sources.schemas import CLAIMS, COMMERCIAL_SALES, MARKET_METRICS
+from ..sources.schemas import CLAIMS, COMMERCIAL_SALES, MARKET_METRICS, MATCH_COLUMNS
 from ..sources.versioned import VersionedTable
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -47,6 +49,16 @@ def _null_safe_match(a: DataFrame, b: DataFrame, cols: list[str]) -> F.Column:
     return cond
 
 
+def _stored_by_others(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """Rows that other batches stored in ``table_dir``, or None before the first."""
+    try:
+        return spark.read.parquet(table_dir).where(F.col("batch_id") != batch_id)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def store_new_rows(rows: DataFrame, batch_id: int, table_dir: str, same: list[str]) -> DataFrame:
     """Write a batch's rows that no earlier batch stored to ``table_dir/batch_id=<id>`` and read them back.
 
@@ -59,15 +71,10 @@ def store_new_rows(rows: DataFrame, batch_id: int, table_dir: str, same: list[st
     rows = rows.dropDuplicates(same)
     first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     target = f"{table_dir}/batch_id={batch_id}"
-    try:
-        stored = (spark.read.parquet(table_dir)
-                  .where((F.col("batch_id") != batch_id)
-                         & (F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last)))
-                  .select(*rows.columns))
+    stored = _stored_by_others(spark, table_dir, batch_id)
+    if stored is not None:
+        stored = stored.where(F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last)).select(*rows.columns)
         rows = rows.join(stored, _null_safe_match(rows, stored, same), "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
     rows.write.mode("overwrite").parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
 
@@ -89,6 +96,34 @@ def read_claims_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*CLAIM_COLUMNS)
 
 
+# ---------------------------------------------------------------- fitment matches
+
+def incremental_applicability(stream: DataFrame, parts: DataFrame, rules: DataFrame, as_of: str,
+                              table_dir: str, checkpoint_dir: str) -> None:
+    """Keep the fitment matches current as vehicle snapshots arrive.
+
+    Only the snapshots of a batch are matched. A match that an earlier batch
+    stored, from the same or another snapshot of the vehicle, is not stored
+    again. Each batch has its own folder, which a replay overwrites.
+    """
+    spark = stream.sparkSession
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        matches = match_fitment(parts, batch, rules, as_of)
+        stored = _stored_by_others(spark, table_dir, batch_id)
+        if stored is not None:
+            matches = matches.join(stored.select(*MATCH_COLUMNS),
+                                   _null_safe_match(matches, stored, MATCH_COLUMNS), "left_anti")
+        matches.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add))
+
+
+def read_applicability(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained match table, without its batch column."""
+    return spark.read.parquet(table_dir).drop("batch_id")
+
+
 # ---------------------------------------------------------------- claim totals
 
 CLAIM_TOTALS = T.StructType([
@@ -231,6 +266,7 @@ def incremental_market_metrics(potential: DataFrame, stream: DataFrame, table_ro
 
 
 __all__ = ["read_stream", "ingest_claims", "ingest_claims_batch", "read_claims_table",
+           "incremental_applicability", "read_applicability",
            "streaming_claim_totals", "streaming_monthly_demand", "arrival_lines",
            "initial_metrics", "apply_metric_batch", "incremental_market_metrics",
            "CLAIMS", "COMMERCIAL_SALES"]

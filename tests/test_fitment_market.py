@@ -126,24 +126,21 @@ def test_candidate_guard_is_strict(src):
         audit.guard_candidates(src["vehicles"], src["parts"], max_pairs=14)
 
 
-def test_multi_date_match_paths_agree_and_equal_single_dates(src):
+def test_fitting_parts_on_dates_equal_single_dates(src):
     years = [2024, 2025]
-    a = fitment.fitting_pairs_by_year(src["parts"], src["vehicles"], src["fitment_rules"], years)
-    b = fitment.fitting_pairs_by_year(src["parts"], src["vehicles"], src["fitment_rules"], years,
-                                      max_broadcast_rows=0)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    for y in years:
-        one = fitment.fitting_pairs(src["parts"], src["vehicles"], src["fitment_rules"],
-                                    f"{y}-12-31")
-        tagged = a.where(F.col("reporting_year") == y).drop("reporting_year")
-        assert tagged.exceptAll(one).count() == 0 and one.exceptAll(tagged).count() == 0
+    args = src["parts"], src["vehicles"], src["fitment_rules"], [f"{y}-12-31" for y in years]
+    for rows in (fitment.fitting_parts_on_dates(*args), fitment.fitting_parts_on_dates(*args, max_broadcast_rows=0)):
+        for i, y in enumerate(years):
+            one = fitment.match_fitment(*args[:3], f"{y}-12-31").select("vin", "part_number", "market_code").distinct()
+            on = rows.where(F.col("on_dates").bitwiseAND(F.lit(1 << i)) != 0).drop("on_dates").distinct()
+            assert on.exceptAll(one).count() == 0 and one.exceptAll(on).count() == 0 and one.count() > 0
 
 
 def test_yearly_metrics_in_one_pass_equal_separate_years(src):
     years = [2024, 2025]
-    pairs = fitment.fitting_pairs_by_year(src["parts"], src["vehicles"], src["fitment_rules"],
-                                          years)
-    together = market.market_metrics_by_year(pairs, src["fleet"], src["replacement_rates"],
+    fitting = fitment.fitting_parts_on_dates(src["parts"], src["vehicles"], src["fitment_rules"],
+                                             [f"{y}-12-31" for y in years])
+    together = market.market_metrics_by_year(fitting, src["fleet"], src["replacement_rates"],
                                              src["claims"], src["commercial_sales"], years)
     for y in years:
         m = fitment.fitting_pairs(src["parts"], src["vehicles"], src["fitment_rules"], f"{y}-12-31")

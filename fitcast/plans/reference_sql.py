@@ -258,6 +258,79 @@ SELECT * FROM claims c WHERE claim_status = 'APPROVED'
   AND NOT EXISTS (SELECT 1 FROM matches m WHERE m.vin = c.vin AND m.market_code = c.market_code
                   AND m.part_number = c.part_number)"""
 
+# Each condition is one EXISTS over what met the earlier ones.
+CLAIM_MISMATCH_REASONS = f"""WITH in_force AS ({RULES_IN_FORCE}),
+claimed AS (
+  SELECT vin, market_code, part_number, count(*) AS claim_lines FROM ({CLAIMS_WITHOUT_FITMENT}) GROUP BY ALL
+),
+pairs AS (
+  SELECT c.vin, c.part_number, c.market_code,
+         coalesce(r.bm_type IS NULL OR r.bm_type = v.bm_type, false)
+           AND coalesce(r.br_type IS NULL OR r.br_type = v.br_type, false) AS variant,
+         coalesce(r.market_code IS NULL OR r.market_code = v.market_code, false) AS rule_market
+  FROM claimed c JOIN vehicles v ON v.vin = c.vin AND v.market_code = c.market_code
+  JOIN in_force r ON r.part_number = c.part_number AND r.model_type = v.model_type
+)
+SELECT vin, market_code, part_number, CASE
+    WHEN NOT EXISTS (FROM vehicles v WHERE v.vin = c.vin) THEN 'unknown_vehicle'
+    WHEN NOT EXISTS (FROM vehicles v WHERE v.vin = c.vin AND v.market_code = c.market_code) THEN 'other_market'
+    WHEN NOT EXISTS (FROM parts p WHERE p.part_number = c.part_number AND p.is_active) THEN 'inactive_part'
+    WHEN NOT EXISTS (FROM in_force r WHERE r.part_number = c.part_number) THEN 'no_rule'
+    WHEN NOT EXISTS (FROM pairs p WHERE p.vin = c.vin AND p.part_number = c.part_number
+                     AND p.market_code = c.market_code) THEN 'model'
+    WHEN NOT EXISTS (FROM pairs p WHERE p.vin = c.vin AND p.part_number = c.part_number
+                     AND p.market_code = c.market_code AND variant) THEN 'variant'
+    WHEN NOT EXISTS (FROM pairs p WHERE p.vin = c.vin AND p.part_number = c.part_number
+                     AND p.market_code = c.market_code AND variant AND rule_market) THEN 'rule_market'
+    ELSE 'options' END AS reason, claim_lines
+FROM claimed c"""
+
+# One SELECT per year over that year's matches.
+MARKET_POTENTIAL_OUTLOOK = "WITH " + ",".join(
+    _matches_cte(f"{y}-12-31", f"matches_{y}") for y in range(2021, 2031)) + """,
+built AS (SELECT vin, year(min(built_on)) AS built FROM vehicle_builds GROUP BY vin),
+triples AS (""" + " UNION ALL ".join(f"""
+  SELECT DISTINCT m.vin, m.part_number, m.market_code, CAST({y} AS INTEGER) AS reporting_year
+  FROM matches_{y} m JOIN fleet f ON f.vin = m.vin AND f.market_code = m.market_code
+  WHERE f.is_active AND f.valid_from <= DATE '{y}-12-31'
+    AND (f.valid_to IS NULL OR f.valid_to >= DATE '{y}-01-01')""" for y in range(2021, 2031)) + """),
+rated AS (
+  SELECT t.*, (SELECT coalesce(sum(r.annual_replacement_rate), 0.0) FROM replacement_rates r
+               WHERE r.is_active AND r.part_number = t.part_number AND r.market_code = t.market_code
+                 AND t.reporting_year - t.built BETWEEN r.age_min_years AND r.age_max_years) AS qty
+  FROM (SELECT t.*, b.built FROM triples t LEFT JOIN built b ON b.vin = t.vin) t
+)
+SELECT market_code, part_number, reporting_year, count(*) AS eligible_vehicle_count,
+       sum(qty) AS total_market_potential_qty
+FROM rated GROUP BY ALL"""
+
+OBSERVED_REPLACEMENT_RATES = f"""WITH {_matches_cte()},
+pairs AS (
+  SELECT t.*, f.vehicle_age_years AS age, greatest(f.valid_from, DATE '2025-01-01') AS lo,
+         least(coalesce(f.valid_to, DATE '2025-12-31'), DATE '2025-12-31') AS hi
+  FROM (SELECT DISTINCT vin, part_number, market_code FROM matches) t
+  JOIN (SELECT DISTINCT * FROM fleet WHERE is_active AND valid_from <= DATE '2025-12-31'
+          AND (valid_to IS NULL OR valid_to >= DATE '2025-01-01')) f
+    ON f.vin = t.vin AND f.market_code = t.market_code
+),
+served AS (
+  SELECT p.part_number, p.market_code, p.age, greatest(p.hi - p.lo + 1, 0) AS days,
+         (SELECT coalesce(sum(c.replacement_qty), 0.0) FROM claims c
+          WHERE c.claim_status = 'APPROVED' AND c.vin = p.vin AND c.market_code = p.market_code
+            AND c.part_number = p.part_number AND c.claim_date BETWEEN p.lo AND p.hi) AS qty
+  FROM pairs p
+),
+bands AS (
+  SELECT part_number, market_code, age_min_years, age_max_years, max(annual_replacement_rate) AS assumed_rate
+  FROM replacement_rates WHERE is_active GROUP BY ALL
+)
+SELECT b.part_number, b.market_code, age_min_years, age_max_years, sum(days) / 365.0 AS vehicle_years,
+       sum(qty) AS claimed_qty, CASE WHEN sum(days) > 0 THEN sum(qty) / (sum(days) / 365.0) END AS observed_rate,
+       any_value(assumed_rate) AS assumed_rate
+FROM bands b JOIN served s ON s.part_number = b.part_number AND s.market_code = b.market_code
+ AND s.age BETWEEN b.age_min_years AND b.age_max_years
+GROUP BY b.part_number, b.market_code, age_min_years, age_max_years"""
+
 DUPLICATE_CLAIM_LINES = """
 SELECT claim_id, vin, market_code, part_number, claim_date, claim_status, replacement_qty,
        loaded_at, count(*) AS copies
@@ -461,6 +534,10 @@ ALL: dict[str, str] = {
     "late_claims": LATE_CLAIMS,
     "claims_unknown_vin": CLAIMS_UNKNOWN_VIN,
     "claims_without_fitment": CLAIMS_WITHOUT_FITMENT,
+    "claim_mismatch_reasons": CLAIM_MISMATCH_REASONS,
+    "market_potential_outlook": MARKET_POTENTIAL_OUTLOOK,
+    "observed_replacement_rates": OBSERVED_REPLACEMENT_RATES,
+    "incremental_applicability": MATCH_FITMENT,
     "duplicate_claim_lines": DUPLICATE_CLAIM_LINES,
     "fleet_interval_overlaps": FLEET_INTERVAL_OVERLAPS,
     "vehicle_snapshot_conflicts": VEHICLE_SNAPSHOT_CONFLICTS,

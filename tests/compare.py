@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ["parts", "fitment_rules", "vehicles", "fleet", "replacement_rates", "claims",
-                 "commercial_sales", "demand_history"]
+                 "commercial_sales", "demand_history", "vehicle_builds"]
 
 
 def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fitcast.operators import forecast as fc
 from fitcast.operators import models as md
-from fitcast.sources.schemas import DEMAND_HISTORY
+from fitcast.plans import forecast_jobs
+from fitcast.sources.schemas import COMMERCIAL_SALES, DEMAND_HISTORY
 
 
 def month_ends(start_year, start_month, n):
@@ -156,7 +157,6 @@ def test_monthly_demand_counts_sale_once(spark):
 
 def test_forecast_job_from_catalog_table(spark, history, tmp_path):
     import uuid
-    from fitcast.plans import forecast_jobs
     schema = f"forecast_test_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE SCHEMA {schema} LOCATION '{tmp_path / 'warehouse'}'")
     history.write.saveAsTable(f"{schema}.demand_history")
@@ -168,3 +168,38 @@ def test_forecast_job_from_catalog_table(spark, history, tmp_path):
         "seasonal_naive", "ets", "arima"}
     with pytest.raises(ValueError, match="does not exist"):
         forecast_jobs.forecast_from_table(spark, "no_such_history", str(tmp_path / "x"))
+
+
+def test_sales_become_a_forecast_of_the_best_model(spark, tmp_path):
+    """Made-up sale lines: a yearly pattern that ends early, a returned month, and a short series."""
+    def months(part, first, last, qty):
+        return [(f"{part}{m}", "m", part, dt.date(2021 + m // 12, m % 12 + 1, 9), qty(m), None)
+                for m in range(first, last)]
+    rows = (months("a", 0, 58, lambda m: 10.0 + m % 12) + months("b", 0, 60, lambda m: 5.0 - 6.0 * (m == 7))
+            + months("c", 50, 60, lambda m: 1.0))
+    sales = spark.createDataFrame(rows + rows[:3], COMMERCIAL_SALES)
+    settings = forecast_jobs.ForecastSettings(models=("seasonal_naive",), forecast_table="next_year")
+    got = forecast_jobs.forecast_from_sales(sales, "2025-12-31", str(tmp_path), settings).orderBy("ds").collect()
+    # November and December 2025 have no sales and count as 0, then the year repeats.
+    assert [(r.series_id, r.ds.month, r.yhat) for r in got] == [
+        ("a|m", m + 1, 10.0 + m if m < 10 else 0.0) for m in range(12)]
+    assert {r.ds.year for r in got} == {2026} and got[0].backtest_smape > 0
+    skipped = spark.read.parquet(str(tmp_path / "skipped_series")).collect()
+    assert {(r.series_id, r.reason) for r in skipped} == {("b|m", "negative"), ("c|m", "too_short")}
+    assert spark.read.parquet(str(tmp_path / "evaluation")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "next_year")).count() == 12
+
+
+def test_part_forecasts_add_up_their_series(spark):
+    rows = spark.createDataFrame([("p|a|1", "ets", 1, 1.0), ("p|b|1", "ets", 1, 2.0), ("p", "ets", 1, 4.0),
+                                  ("q|a", "ets", 1, 8.0)], "series_id string, model string, ds int, yhat double")
+    assert sorted(map(tuple, fc.sum_by_part(rows, "yhat").collect())) == [("p", "ets", 1, 7.0), ("q", "ets", 1, 8.0)]
+
+
+def test_series_run_to_the_last_month_of_their_part(spark):
+    day = dt.datetime
+    checks = spark.createDataFrame([("p|a", True, day(2025, 3, 31)), ("p|b", True, day(2025, 5, 31)),
+                                    ("p|c", False, day(2025, 9, 30)), ("q", True, day(2025, 1, 31))],
+                                   "series_id string, is_valid boolean, last_ds timestamp_ntz")
+    ends = {r.series_id: r.last_ds.month for r in fc.extend_to(checks, by=fc.part_of()).collect()}
+    assert ends == {"p|a": 5, "p|b": 5, "q": 1}

@@ -1,60 +1,86 @@
-"""A table stored as one folder per committed version plus a commit log.
+"""A keyed table stored as the rows that each batch changed, plus a commit log.
 
 Used by incremental and streaming jobs to upsert results batch by batch with
-exactly-once effect: a batch writes its new version to a fresh folder and
-then appends ``(version, path)`` to the log; a replayed batch whose version
-is already logged is skipped. Everything goes through Spark readers and
-writers, so it works on any storage the cluster can reach.
+exactly-once effect: a batch writes its changed rows to a fresh folder and
+then appends the version to the log; a replayed batch whose version is already
+logged is skipped. A reader takes the latest row of each key. Every so many
+versions the whole table is written, so that a read never merges more folders
+than that. Everything goes through Spark readers and writers, so it works on
+any storage the cluster can reach.
+
+Folders before the latest whole version are no longer read. They are kept, as
+running readers may still use them.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Versions from one whole copy of the table to the next.
+WHOLE_EVERY = 32
+
 _LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
-                            T.StructField("path", T.StringType(), False)])
+                            T.StructField("path", T.StringType(), False),
+                            T.StructField("whole", T.BooleanType(), False)])
 
 
 class VersionedTable:
-    """Versioned Parquet table rooted at ``root``."""
+    """Parquet table rooted at ``root`` with one current row per ``keys``; null keys are equal."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
+        self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, keys
 
-    def _log(self) -> DataFrame | None:
+    def _commits(self) -> list[Row]:
+        """The log from the latest version back to the latest whole one."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        recent = log.orderBy(F.desc("version")).limit(WHOLE_EVERY).collect()
+        whole = next((i for i, commit in enumerate(recent) if commit.whole), len(recent) - 1)
+        return recent[:whole + 1]
 
     def latest_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg({"version": "max"}).first()
-        return None if row is None or row[0] is None else int(row[0])
+        commits = self._commits()
+        return commits[0].version if commits else None
+
+    def _stored(self, commits: list[Row]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("_version", T.LongType())])
+        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+
+    def _latest_rows(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in self.schema.names if name not in self.keys]
+        return (rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "_version").alias("_row"))
+                .select(*self.keys, "_row.*").select(*self.schema.names))
 
     def read(self) -> DataFrame:
-        """The latest committed version, or an empty frame before the first commit."""
-        log = self._log()
-        if log is not None:
-            row = log.orderBy(log["version"].desc()).select("path").first()
-            if row is not None:
-                return self.spark.read.schema(self.schema).parquet(row[0])
-        return self.spark.createDataFrame([], self.schema)
+        """The current rows, or an empty frame before the first commit."""
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self._stored(commits)
+        return stored.drop("_version") if len(commits) == 1 else self._latest_rows(stored)
 
-    def commit(self, version: int, df: DataFrame) -> bool:
-        """Write ``df`` as ``version`` unless that version (or a later one) is logged.
+    def commit(self, version: int, changed: DataFrame) -> bool:
+        """Store ``changed``, one row per key, as ``version`` unless that version (or a later one) is logged.
 
         Returns whether anything was written.
         """
-        last = self.latest_version()
-        if last is not None and version <= last:
+        commits = self._commits()
+        if commits and version <= commits[0].version:
             return False
+        rows = changed.select(*self.schema.names, F.lit(version).cast("long").alias("_version"))
+        whole = not commits or len(commits) >= WHOLE_EVERY - 1
+        if whole and commits:
+            rows = self._latest_rows(rows.unionByName(self._stored(commits))).withColumn(
+                "_version", F.lit(version).cast("long"))
         path = f"{self.root}/v{version:012d}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).coalesce(1).write \
+        rows.write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(version, path, whole)], _LOG_SCHEMA).coalesce(1).write \
             .mode("append").parquet(f"{self.root}/_commits")
         return True

@@ -25,6 +25,7 @@ from ..operators.quality import CLAIM_COLUMNS
 from ..sources.schemas import CLAIMS, COMMERCIAL_SALES, MARKET_METRICS, MATCH_COLUMNS
 from ..sources.versioned import VersionedTable
 
+
 def read_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files arriving in ``landing_dir``, read as a stream with ``schema``."""
@@ -130,7 +131,10 @@ CLAIM_TOTALS = T.StructType([
     T.StructField("market_code", T.StringType()), T.StructField("part_number", T.StringType()),
     T.StructField("claim_year", T.IntegerType()), T.StructField("approved_qty", T.DoubleType()),
     T.StructField("line_count", T.LongType())])
-_TOTAL_KEYS = ["market_code", "part_number", "claim_year"]
+
+
+def claim_totals_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, CLAIM_TOTALS, ["market_code", "part_number", "claim_year"])
 
 
 def streaming_claim_totals(stream: DataFrame, table_root: str, checkpoint_dir: str) -> None:
@@ -138,23 +142,17 @@ def streaming_claim_totals(stream: DataFrame, table_root: str, checkpoint_dir: s
 
     A streaming aggregation in update mode: state holds one row per key, a
     catalogue-bounded set, and no watermark is needed because late lines
-    always count. Each batch's updated keys replace their rows in a versioned table.
+    always count. A batch stores the new totals of the keys that it updates.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_root, CLAIM_TOTALS)
+    table = claim_totals_table(stream.sparkSession, table_root)
     totals = (stream.where(F.col("claim_status") == "APPROVED")
               .groupBy("market_code", "part_number",
                        F.year("claim_date").cast("int").alias("claim_year"))
               .agg(F.sum("replacement_qty").alias("approved_qty"),
                    F.count(F.lit(1)).alias("line_count")))
 
-    def upsert(updated: DataFrame, batch_id: int) -> None:
-        old = table.read()
-        keep = old.join(updated, _null_safe_match(old, updated, _TOTAL_KEYS), "left_anti")
-        table.commit(batch_id, keep.unionByName(updated.select(*keep.columns)))
-
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(upsert))
+    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda updated, batch_id: table.commit(batch_id, updated)))
     _run(writer)
 
 
@@ -165,6 +163,10 @@ DEMAND = T.StructType([T.StructField("series_id", T.StringType()),
                        T.StructField("y_demand", T.DoubleType())])
 
 
+def demand_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, DEMAND, ["series_id", "ds"])
+
+
 def _add_nullable(a: F.Column, b: F.Column) -> F.Column:
     """Sum of two partial sums where null means 'no non-null value yet'."""
     return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
@@ -177,15 +179,16 @@ def streaming_monthly_demand(stream: DataFrame, table_root: str, checkpoint_dir:
     Lines are kept beside the history, and a re-sent ``sale_id`` is dropped by
     comparison with them. Each batch's new lines are summed per series and
     month and added to the stored history, so late lines revise their month.
+    Only the months that a batch touches are stored anew.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_root, DEMAND)
+    table = demand_table(stream.sparkSession, table_root)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         lines = store_new_rows(batch, batch_id, f"{table_root.rstrip('/')}-lines", ["sale_id", "loaded_at"])
         delta = monthly_demand(lines).withColumnRenamed("y_demand", "_dy")
         old = table.read()
-        merged = old.join(delta, ["series_id", "ds"], "full_outer").select(
-            "series_id", "ds", _add_nullable(F.col("y_demand"), F.col("_dy")).alias("y_demand"))
+        merged = delta.join(old, _null_safe_match(delta, old, table.keys), "left").select(
+            delta["series_id"], delta["ds"], _add_nullable(F.col("y_demand"), F.col("_dy")).alias("y_demand"))
         table.commit(batch_id, merged)
 
     writer = (stream.writeStream.outputMode("append")
@@ -207,6 +210,10 @@ def arrival_lines(claims: DataFrame, sales: DataFrame) -> DataFrame:
     return c.unionByName(s)
 
 
+def metrics_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, MARKET_METRICS, ["market_code", "part_number", "reporting_year"])
+
+
 def initial_metrics(potential: DataFrame, year: int) -> DataFrame:
     """Metrics before any claim or sale has arrived."""
     return potential.select(
@@ -218,7 +225,7 @@ def initial_metrics(potential: DataFrame, year: int) -> DataFrame:
 
 
 def apply_metric_batch(current: DataFrame, batch: DataFrame, year: int) -> DataFrame:
-    """Add one batch of arrival lines to the metrics; only touched pairs change."""
+    """The metrics of the pairs that a batch of arrival lines touches, with those lines added."""
     lines = batch.where(in_year(F.col("event_date"), year))
     delta = lines.groupBy("market_code", "part_number").agg(
         F.sum(F.when((F.col("kind") == "claim") & F.col("approved"), F.col("qty")))
@@ -226,9 +233,8 @@ def apply_metric_batch(current: DataFrame, batch: DataFrame, year: int) -> DataF
         F.sum(F.when(F.col("kind") == "sale", F.col("qty"))).alias("_ds"),
         F.max((F.col("kind") == "sale").cast("int")).alias("_has_sale"))
     keys = ["market_code", "part_number"]
-    j = current.join(delta, keys, "left")
-    touched = F.col("_has_sale").isNotNull()
-    sales = F.when(touched & (F.col("_has_sale") == 1),
+    j = current.join(delta, keys)
+    sales = F.when(F.col("_has_sale") == 1,
                    _add_nullable(F.col("commercial_sales_qty"), F.col("_ds"))) \
         .otherwise(F.col("commercial_sales_qty"))
     claims = F.col("warranty_claim_qty") + F.coalesce(F.col("_dc"), F.lit(0.0))
@@ -244,12 +250,11 @@ def incremental_market_metrics(potential: DataFrame, stream: DataFrame, table_ro
                                checkpoint_dir: str, year: int) -> None:
     """Keep the year's market metrics current as claim and sale lines arrive.
 
-    Version 0 holds the potential with no actuals; batch ``b`` commits version
-    ``b + 1`` from version ``b``. A replayed batch finds its version logged and
-    does nothing, so nothing is counted twice.
+    Version 0 holds the potential with no actuals; batch ``b`` commits the rows
+    of the pairs it touches as version ``b + 1``. A replayed batch finds its
+    version logged and does nothing, so nothing is counted twice.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_root, MARKET_METRICS)
+    table = metrics_table(stream.sparkSession, table_root)
     if table.latest_version() is None:
         table.commit(0, initial_metrics(potential, year))
 
@@ -268,5 +273,6 @@ def incremental_market_metrics(potential: DataFrame, stream: DataFrame, table_ro
 __all__ = ["read_stream", "ingest_claims", "ingest_claims_batch", "read_claims_table",
            "incremental_applicability", "read_applicability",
            "streaming_claim_totals", "streaming_monthly_demand", "arrival_lines",
+           "claim_totals_table", "demand_table", "metrics_table",
            "initial_metrics", "apply_metric_batch", "incremental_market_metrics",
            "CLAIMS", "COMMERCIAL_SALES"]

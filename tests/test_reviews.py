@@ -7,7 +7,6 @@ import numpy as np
 from fitcast.operators import fitment, forecast, models, quality
 from fitcast.sources.schemas import COMMERCIAL_SALES
 from fitcast.streaming import maintain
-from fitcast.sources.versioned import VersionedTable
 
 
 def test_rate_band_gaps(spark):
@@ -63,7 +62,7 @@ def test_sale_lines_count_however_late_they_arrive(spark, tmp_path):
             "append").parquet(str(tmp_path / "in"))
         stream = maintain.read_stream(spark, str(tmp_path / "in"), COMMERCIAL_SALES)
         maintain.streaming_monthly_demand(stream, str(tmp_path / "table"), str(tmp_path / "progress"))
-    table = VersionedTable(spark, str(tmp_path / "table"), maintain.DEMAND).read()
+    table = maintain.demand_table(spark, str(tmp_path / "table")).read()
     assert [(r["series_id"], r["y_demand"]) for r in table.collect()] == [("p|m", 6.0)]
 
 

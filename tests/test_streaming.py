@@ -5,10 +5,9 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from fitcast.sources.schemas import CLAIMS, COMMERCIAL_SALES
-from fitcast.sources.versioned import VersionedTable
+from fitcast.sources import versioned
 from fitcast.streaming import maintain as st
 
 D, T = dt.date, dt.datetime
@@ -67,7 +66,7 @@ def test_claim_totals_count_late_and_repeated_lines(spark, tmp):
     land(spark, landing, BATCHES)
     st.streaming_claim_totals(st.read_stream(spark, landing + "/*", CLAIMS), table, ckpt)
     rows = {(r.market_code, r.claim_year): (r.approved_qty, r.line_count)
-            for r in VersionedTable(spark, table, st.CLAIM_TOTALS).read().collect()}
+            for r in st.claim_totals_table(spark, table).read().collect()}
     # Approved lines: C1 three times, C2 (null qty), C3 (null market), C5 (late), C6 (-1).
     assert rows == {("US", 2025): (3.0 + 1.0 - 1.0, 6), (None, 2025): (1.0, 1)}
 
@@ -87,21 +86,42 @@ def test_demand_ignores_resent_sale_ids_across_batches(spark, tmp):
                 os.utime(os.path.join(dirpath, f), (1_600_000_000 + i * 60,) * 2)
     st.streaming_monthly_demand(st.read_stream(spark, landing + "/*", COMMERCIAL_SALES),
                                 table, ckpt)
-    out = VersionedTable(spark, table, st.DEMAND).read().collect()
+    out = st.demand_table(spark, table).read().collect()
     assert [(r.series_id, r.ds, r.y_demand) for r in out] == [("P1|US", T(2025, 1, 31), 7.0)]
 
 
-def test_metric_batches_touch_only_their_pairs(spark):
+def test_metric_batches_touch_only_their_pairs(spark, tmp):
     potential = spark.createDataFrame(
         [("US", "P1", 2, 1.0), ("US", "P2", 1, 0.0)],
         "market_code string, part_number string, eligible_vehicle_count bigint, "
         "total_market_potential_qty double")
-    m0 = st.initial_metrics(potential, 2025)
+    table = st.metrics_table(spark, f"{tmp}/metrics")
+    table.commit(0, st.initial_metrics(potential, 2025))
     claims = spark.createDataFrame([claim(1, 1, qty=2.0), claim(2, 2, market="FR")], CLAIMS)
     sales = spark.createDataFrame([("S1", "US", "P1", D(2025, 2, 1), 3.0, T(2025, 2, 2))],
                                   COMMERCIAL_SALES)
-    m1 = st.apply_metric_batch(m0, st.arrival_lines(claims, sales), 2025)
-    got = {r.part_number: (r.warranty_claim_qty, r.commercial_sales_qty, r.captured_market_share_pct)
-           for r in m1.collect()}
-    assert got == {"P1": (2.0, 3.0, 300.0), "P2": (0.0, None, None)}
-    assert m1.where(F.col("market_code") == "FR").count() == 0
+    changed = st.apply_metric_batch(table.read(), st.arrival_lines(claims, sales), 2025)
+    assert [(r.market_code, r.part_number) for r in changed.collect()] == [("US", "P1")]
+    table.commit(1, changed)
+    got = {(r.market_code, r.part_number):
+           (r.warranty_claim_qty, r.commercial_sales_qty, r.captured_market_share_pct)
+           for r in table.read().collect()}
+    assert got == {("US", "P1"): (2.0, 3.0, 300.0), ("US", "P2"): (0.0, None, None)}
+
+
+def test_versioned_table_keeps_the_latest_row_of_each_key(spark, tmp, monkeypatch):
+    """Across whole copies of the table, null keys and a replayed version."""
+    monkeypatch.setattr(versioned, "WHOLE_EVERY", 3)
+    schema = "part string, ds date, qty double"
+    table = versioned.VersionedTable(spark, f"{tmp}/table", spark.createDataFrame([], schema).schema,
+                                     ["part", "ds"])
+    assert table.latest_version() is None and table.read().count() == 0
+    day, want = D(2025, 1, 1), {}
+    for version in range(8):
+        rows = [("A", day, float(version)), (None, day, None if version % 2 else 1.0), (f"P{version}", None, 5.0)]
+        assert table.commit(version, spark.createDataFrame(rows, schema))
+        assert not table.commit(version, spark.createDataFrame([("A", day, -1.0)], schema))
+        want |= {(part, ds): qty for part, ds, qty in rows}
+        got = table.read().collect()
+        assert len(got) == len(want) and {(r.part, r.ds): r.qty for r in got} == want
+        assert table.latest_version() == version and len(table._commits()) < 3

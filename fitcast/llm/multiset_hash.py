@@ -7,8 +7,9 @@ fingerprint without the rest of the text.
 
 The first lanes add up 62-bit hashes of whole paragraphs and tell documents
 apart. The others estimate how much two documents share: there, a paragraph's
-vector is the sum over its distinct runs of three words, each of which adds the
-64 bits of its hash to 64 counters. Taken as steps up and down, the counters of two
+vector is the sum over its distinct runs of three words. A run starts at every
+word, so an inserted word changes only the runs around it. Each run adds the 64
+bits of its hash to 64 counters. Taken as steps up and down, the counters of two
 documents differ by about the square root of the number of runs that only one
 of them has.
 
@@ -27,7 +28,6 @@ COUNTER_LONGS, COUNTER_BITS = 16, 14
 ONE_EACH, COUNTERS = 0x0001000100010001, 0x3FFF3FFF3FFF3FFF
 LANES = PARAGRAPH_LANES + 1 + COUNTER_LONGS
 
-RUN = r"\S+(?:\s+\S+){0,2}"
 #: Documents of one range when neighbours by id are brought together, and most ranges.
 ROWS_PER_RANGE, MOST_RANGES = 1000, 10_000
 
@@ -54,8 +54,14 @@ def fingerprint(text: Column) -> Column:
               for i in range(COUNTER_LONGS)))
 
     def runs(paragraph: Column) -> Column:
-        return F.array_distinct(F.transform(F.regexp_extract_all(paragraph, F.lit(RUN), F.lit(0)),
-                                            lambda run: F.xxhash64(run)))
+        """Distinct hashes of the runs that start at each word; fewer than three words are one run."""
+        def of(words: Column) -> Column:
+            starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
+            return F.array_distinct(F.transform(
+                starts, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))))
+
+        words = F.filter(F.split(paragraph, r"\s+"), lambda word: word != "")
+        return _let(F.transform(words, lambda word: F.xxhash64(word)), of)
 
     def hashes(paragraphs: Column) -> Column:
         return F.struct(F.transform(paragraphs, lambda p: F.xxhash64(p)).alias("paragraphs"),

@@ -125,6 +125,13 @@ def test_likeness_follows_shared_text(spark):
     assert same == 1 and 0.45 < near < 0.9 and far < 0.4
 
 
+def test_inserted_word_leaves_texts_alike(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = vectors(spark, [text, "new " + text, text.replace("w200", "new w200")]).orderBy("id").collect()
+    frame = spark.createDataFrame([(rows[0]["v"], r["v"]) for r in rows[1:]], "a array<bigint>, b array<bigint>")
+    assert all(r[0] > 0.95 for r in frame.select(multiset_hash.likeness(F.col("a"), F.col("b"))).collect())
+
+
 def test_next_row_by_descending_id(spark, monkeypatch):
     monkeypatch.setattr(multiset_hash, "ROWS_PER_RANGE", 10)
     ids = random.Random(2).sample(range(-1000, 10**12), 150) + list(range(100))

@@ -1,17 +1,16 @@
 """Language-model scores of documents from a log-frequency Bloom filter of n-gram counts.
 
-Word counts are exact and made by Spark over the whole training text. Frequent
-words fit a table of bounded size that every task holds; the others are joined
-to the documents. Pairs of frequent words are counted as well, and the
-frequent pairs go into a Bloom filter: a count is quantised to a level on a
-logarithmic scale and the pair is inserted once for each level up to its own,
-so that its count is read back by asking for level after level until one is
-missing.
-
-A word after a context w is scored by the pair's share of w if the filter
-holds the pair, else by its overall share times what w leaves for such words.
+Word and pair counts are exact and made by Spark over the whole training text.
+Frequent words fit a table of bounded size that every task holds, and the
+frequent pairs of them go into a Bloom filter: a count is quantised to a level
+on a logarithmic scale and the pair is inserted once for each level up to its
+own, so that its count is read back by asking for level after level until one
+is missing. All other words and pairs are joined to the documents.
+
+A word after a context w is scored by the pair's share of w if the training
+text has the pair, else by its overall share times what w leaves for such words.
 The two add up to a distribution. Both limits on frequency are shares of the
-training text, so tables stay bounded whatever its size.
+training text, so what tasks hold stays bounded whatever its size.
 """
 
 from __future__ import annotations
@@ -27,12 +26,13 @@ from fitcast.llm.words import mix, text_runs, word_hashes
 from fitcast.session import scratch_path, ship_package
 from fitcast.sources.tables import write_parquet
 
-#: A word is frequent from this share of all tokens on, a pair likewise: at most so many of each.
+#: A word is held by every task from this share of all tokens on, a pair likewise: at most so many of each.
 FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 20, 1 << 22
 #: Ratio of neighbouring levels, filter bits per entry, and bits that an entry sets.
 STEP, BITS_PER_ENTRY, PROBES = 1.25, 16, 4
 DISCOUNT = 0.75
-END, START = np.uint64(0x452821E638D01377), np.uint64(0x13198A2E03707344)
+#: The end of a text, which also stands before its first word.
+END = START = np.uint64(0x452821E638D01377)
 
 _HIGH = np.uint64(32)
 
@@ -71,8 +71,13 @@ class Lookup:
 
 
 def pair_keys(before: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """64-bit keys of token pairs: half of each hash."""
-    return (before >> _HIGH << _HIGH) | (found >> _HIGH)
+    """64-bit keys of token pairs."""
+    return ((before << _HIGH) | (before >> _HIGH)) ^ found
+
+
+def _pair_key(before: str, found: str) -> Column:
+    """``pair_keys`` of two columns."""
+    return F.shiftleft(before, 32).bitwiseOR(F.shiftrightunsigned(before, 32)).bitwiseXOR(F.col(found))
 
 
 class LogBloomFilter:
@@ -111,31 +116,31 @@ class Model:
 
     words: np.ndarray
     counts: np.ndarray
-    left: np.ndarray  # log10 of what a context leaves for words that form no held pair with it
+    left: np.ndarray  # log10 of what a context leaves for words that never follow it in the training text
     pairs: LogBloomFilter
     least: float  # count of level 1
-    texts: int
-    start_left: float
     log_total: float  # log10 of the denominator of word shares
 
     def score(self, lookup: Lookup, found: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each token: place in ``words`` or -1, log10 of its count, and its score.
+        """For each token: place in ``words`` or -1, log10 of its count, its score, and whether its pair is to be joined.
 
-        Infrequent words are without their count in both, which is added later.
+        Infrequent words are without their count and what they leave, which are
+        added later, as is the gain of pairs that the filter doesn't hold.
         """
         at = lookup.find(found)
-        first = before == START
         context = np.empty_like(at)
-        context[1:], context[:1] = at[:-1], -1
+        context[1:] = at[:-1]
+        context[before == START] = lookup.find(np.array([START]))[0]
         log_count = np.where(at >= 0, np.log10(self.counts[at] + 0.5), 0)
-        left = np.where(first, self.start_left, np.where(context >= 0, self.left[context], 0))
-        scores = log_count + left - self.log_total
-        both = np.flatnonzero((at >= 0) & ((context >= 0) | first))
+        scores = log_count + np.where(context >= 0, self.left[context], 0) - self.log_total
+        frequent = (at >= 0) & (context >= 0)
+        both = np.flatnonzero(frequent)
         levels = self.pairs.levels(pair_keys(before[both], found[both]))
         both, levels = both[levels > 0], levels[levels > 0]
-        of = np.where(first[both], self.texts, self.counts[context[both]])
-        scores[both] = np.minimum(0, np.log10((level_count(levels, self.least) - DISCOUNT) / of))
-        return at, log_count, scores
+        scores[both] = np.minimum(0, np.log10((level_count(levels, self.least) - DISCOUNT) / self.counts[context[both]]))
+        joined = ~frequent if self.least <= 1 else np.ones(len(at), bool)
+        joined[both] = False
+        return at, log_count, scores, joined
 
 
 def count_level(counts: np.ndarray, least: float) -> np.ndarray:
@@ -147,69 +152,83 @@ def level_count(levels: np.ndarray, least: float) -> np.ndarray:
     return least * STEP ** (levels - 1.0)
 
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """``(token, n)``: how often each key occurs, summed within tasks before the shuffle."""
+def _counted(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each ``token``, or each ``context`` and ``token``, occurs; summed within tasks before the shuffle."""
     def run(batches):
         waiting, held = [], 0
 
         def summed() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["token", "n"])
+            found, before = (np.concatenate(x) for x in zip(*waiting))
+            if len(columns) == 1:
+                keys, counts = np.unique(found, return_counts=True)
+                keys = [keys]
+            else:
+                _, first, counts = np.unique(pair_keys(before, found), return_index=True, return_counts=True)
+                order = np.argsort(before[first])  # equal contexts side by side take less room in the shuffle
+                first, counts = first[order], counts[order]
+                keys = [before[first], found[first]]
+            return pa.RecordBatch.from_arrays([*(pa.array(k.view(np.int64)) for k in keys), pa.array(counts)],
+                                              [*columns, "n"])
 
         for batch in batches:
             for _, _, data, offsets in text_runs(batch.column(0)):
-                waiting.append(keys_of(*tokens(data, offsets)[:2]))
-                held += len(waiting[-1])
+                waiting.append(tokens(data, offsets)[:2])
+                held += len(waiting[-1][0])
                 if held > 4_000_000:
                     yield summed()
                     waiting, held = [], 0
         if waiting:
             yield summed()
 
-    return texts.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{c} long" for c in [*columns, "n"])
+    return texts.mapInArrow(run, schema).groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
-def _columns(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes in order and their counts, of a frame with a bounded number of rows."""
-    table = frame.toArrow()
-    keys, counts = (table.column(i).to_numpy() for i in (0, 1))
-    keys = keys.view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+def _arrays(frame: DataFrame) -> list[np.ndarray]:
+    """Columns of a frame with a bounded number of rows."""
+    return [column.to_numpy() for column in frame.toArrow().columns]
 
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame, int]:
-    """Model, exact ``(token, n)`` counts and number of tokens of a column of texts."""
+def train(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame, int]:
+    """Model, words, pairs outside its filter, and number of tokens of a column of texts.
+
+    Words are ``(token, n, left)`` with exact counts and log10 of what each
+    leaves as a context. Pairs are ``(pair, gain)``: by how much log10 of the
+    pair's share exceeds the score that its word has without the pair.
+    """
     spark = texts.sparkSession
     ship_package(spark)
-    counts = write_parquet(_counted(texts, lambda found, before: found), scratch_path(spark, "token-counts"))
+    counts = write_parquet(_counted(texts, ["token"]), scratch_path(spark, "token-counts"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, frequency = _columns(counts.where(F.col("n") >= max(1, total / FREQUENT_WORDS)))
-    shared = spark.sparkContext.broadcast(words)
-
-    def frequent_pairs(found: np.ndarray, before: np.ndarray) -> np.ndarray:
-        known = Lookup(shared.value).find(found) >= 0 if len(shared.value) else np.zeros(len(found), bool)
-        after_known = np.append(False, known[:-1]) | (before == START)
-        both = known & after_known
-        return pair_keys(before[both], found[both])
-
-    least = max(1.0, total / FREQUENT_PAIRS)
-    pairs, pair_counts = _columns(_counted(texts, frequent_pairs).where(F.col("n") >= least))
-    levels = count_level(pair_counts, least)
-    log_total = np.log10(total + 0.5 * (distinct + 1))
-    # What each context gives to its held pairs, and what their words would get without a context.
-    halves = np.append(words >> _HIGH, START >> _HIGH)
-    order = np.argsort(halves, kind="stable")
-    context = order[np.searchsorted(halves[order], pairs >> _HIGH)]
-    word = order[np.searchsorted(halves[order], pairs & np.uint64(0xFFFFFFFF))]
-    texts_read = int(frequency[words == END].sum())
-    of = np.append(frequency, texts_read).astype(float)
-    given = np.bincount(context, (level_count(levels, least) - DISCOUNT) / of[context], len(of))
-    plain = np.bincount(context, (of[word] + 0.5) / 10 ** log_total, len(of))
-    left = np.log10(np.maximum(1 - given, 1e-6) / np.maximum(1 - plain, 1e-6))
-    model = Model(words, np.append(frequency, 0), left, LogBloomFilter(pairs, levels), least, texts_read,
-                  float(left[-1]), float(log_total))
-    return model, counts, int(total)
+    log_total = float(np.log10(total + 0.5 * (distinct + 1)))
+    frequent, least = max(1, total / FREQUENT_WORDS), max(1.0, total / FREQUENT_PAIRS)
+
+    pairs = _counted(texts, ["context", "token"]).join(counts.withColumnRenamed("n", "token_n"), "token")
+    pairs = write_parquet(pairs, scratch_path(spark, "pair-counts"))
+    high = (F.col("n") >= least) & (F.col("token_n") >= frequent)
+    # Counts that the filter may hold are rounded down to their level everywhere.
+    level = F.floor(F.log(F.col("n") / least) / float(np.log(STEP)) + 1e-9)
+    kept = F.when(high, least * F.pow(F.lit(STEP), level)).otherwise(F.col("n")) - DISCOUNT
+    after = pairs.groupBy(F.col("context").alias("token")).agg(
+        F.sum(kept).alias("given"), F.sum((F.col("token_n") + 0.5) / 10 ** log_total).alias("plain"))
+    rest = [F.greatest(1 - F.coalesce(x, F.lit(0.0)), F.lit(1e-6)) for x in (F.col("given") / F.col("n"), F.col("plain"))]
+    words = write_parquet(counts.join(after, "token", "left").select(
+        "token", "n", (F.log10(rest[0]) - F.log10(rest[1])).alias("left")), scratch_path(spark, "words"))
+
+    keys, frequency, left = _arrays(words.where(F.col("n") >= frequent))
+    order = np.argsort(keys.view(np.uint64))
+    keys, frequency, left = keys.view(np.uint64)[order], frequency[order], left[order]
+    before, found, pair_counts = _arrays(pairs.where(high).select("context", "token", "n"))
+    before, found = before.view(np.uint64), found.view(np.uint64)
+    held = Lookup(keys).find(before) >= 0
+    model = Model(keys, np.append(frequency, 0), np.append(left, 0),
+                  LogBloomFilter(pair_keys(before[held], found[held]), count_level(pair_counts[held], least)),
+                  least, log_total)
+    contexts = words.select(F.col("token").alias("context"), F.col("n").alias("context_n"), "left")
+    gains = pairs.join(contexts, "context").where(~(high & (F.col("context_n") >= frequent))).select(
+        _pair_key("context", "token").alias("pair"),
+        (F.log10(kept) - F.log10("context_n") - F.log10(F.col("token_n") + 0.5) - F.col("left") + log_total).alias("gain"))
+    return model, words, gains, int(total)
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -223,7 +242,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    model, counts, total = train(docs.where(training).select("text"))
+    model, words, gains, total = train(docs.where(training).select("text"))
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches):
@@ -232,24 +251,27 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             for first, after, data, offsets in text_runs(batch.column(1)):
                 found, before, bounds = tokens(data, offsets)
-                at, log_count, scores = model.score(lookup, found, before)
+                at, log_count, scores, joined = model.score(lookup, found, before)
                 rare = at < 0
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in ((~rare).astype(np.int64), log_count, scores)]
-                limits = np.append(0, np.cumsum(rare))[bounds].astype(np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(chosen))[bounds].astype(np.int32)),
+                                                  pa.array(keys[chosen].view(np.int64)))
+                         for keys, chosen in ((found, rare), (pair_keys(before, found), joined))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, after - first), pa.array(np.diff(bounds)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(limits), pa.array(found[rare].view(np.int64)))],
-                    ["doc_id", "n_tokens", "n_frequent", "log_counts", "partial_score", "rare"])
+                    [batch.column(0).slice(first, after - first), pa.array(np.diff(bounds)), *map(pa.array, sums), *lists],
+                    ["doc_id", "n_tokens", "n_frequent", "log_counts", "partial_score", "rare", "pairs"])
 
     scored = docs.mapInArrow(run, "doc_id long, n_tokens long, n_frequent long, log_counts double, "
-                                  "partial_score double, rare array<bigint>")
+                                  "partial_score double, rare array<bigint>, pairs array<bigint>")
     scored = write_parquet(scored.withColumn("row", F.monotonically_increasing_id()), scratch_path(spark, "token-scores"))
-    rare = (scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
-            .groupBy("row").agg(F.count("n").alias("n_rare"),
+    rare = (scored.select("row", F.explode("rare").alias("token")).join(words, "token", "left")
+            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum("left").alias("log_left"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("log_rare")))
-    log_rare = F.coalesce("log_rare", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    gained = (scored.select("row", F.explode("pairs").alias("pair")).join(gains, "pair")
+              .groupBy("row").agg(F.sum("gain").alias("gain")))
+    log_rare, log_left, gain = (F.coalesce(c, F.lit(0.0)) for c in ("log_rare", "log_left", "gain"))
+    return scored.drop("rare", "pairs").join(rare, "row", "left").join(gained, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_rare - F.col("n_tokens") * F.lit(model.log_total)).alias("base_score"),
-        (F.col("partial_score") + log_rare).alias("score"))
+        (F.col("partial_score") + log_rare + log_left + gain).alias("score"))

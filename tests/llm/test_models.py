@@ -70,7 +70,7 @@ def test_model_is_a_distribution_and_prefers_its_language(spark):
     texts = [" ".join(vocabulary[(s + i) % 6] if rng.random() < 0.8 else rng.choice(vocabulary) for i in range(40))
              for s in (rng.randrange(6) for _ in range(100))]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
-    model, _, _ = language_model.train(frame)
+    model, *_ = language_model.train(frame)
     lookup = language_model.Lookup(model.words)
     for context in model.words:
         if context == language_model.END:
@@ -87,6 +87,31 @@ def test_model_is_a_distribution_and_prefers_its_language(spark):
     assert ordered > 2 > mixed
 
 
+@pytest.mark.parametrize("frequent_words", [1 << 20, 50, 1])
+def test_pairs_outside_the_filter_count(spark, monkeypatch, frequent_words):
+    """Scores equal those from exact counts of all pairs, whatever share of words every task holds."""
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent_words)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 1)
+    rng = random.Random(12)
+    texts = [sentences(rng, 30, ("a", "b", "c", "d", *(f"w{i}" for i in range(60)))) for _ in range(60)] + ["", "new a b"]
+    chains = [[None, *t.split(), None] for t in texts]
+    training = [c for i, c in enumerate(chains) if i % 3]
+    counts = Counter(w for c in training for w in c[1:])
+    pairs = Counter(p for c in training for p in zip(c, c[1:]))
+    share = lambda w: (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+
+    def probability(context, word):
+        if (context, word) in pairs:
+            return (pairs[context, word] - language_model.DISCOUNT) / counts[context]
+        after = [w for c, w in pairs if c == context]
+        given = sum(pairs[context, w] - language_model.DISCOUNT for w in after) / (counts[context] or 1)
+        return share(word) * (1 - given) / (1 - sum(map(share, after)))
+
+    for r in language_model.score_documents(documents(spark, texts), F.col("doc_id") % 3 != 0).collect():
+        chain = chains[r["doc_id"]]
+        assert r["score"] == pytest.approx(sum(math.log10(probability(*p)) for p in zip(chain, chain[1:])))
+
+
 def test_log_bloom_filter_returns_levels():
     rng = np.random.default_rng(7)
     keys = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)

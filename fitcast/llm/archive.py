@@ -129,14 +129,15 @@ def bundle_frames(bundle: str, wanted: set[int] | None = None) -> Iterator[tuple
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload a page with a larger id holds as well."""
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    marked = pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha1(payload).alias("digest")).where(
-        F.col("bytes") >= LEAST_REVISITED)
+    """``(page_id, digest, bytes, refers_to)`` of payloads that a page with a larger id holds as well.
+
+    ``pages`` has the ``digest`` and ``bytes`` of each payload, which tell rows apart that share an id.
+    """
+    marked = pages.select("page_id", "digest", "bytes").where(F.col("bytes") >= LEAST_REVISITED)
     holders = (marked.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     return (marked.join(holders, ["digest", "bytes"]).where("page_id < refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "bytes", "refers_to").distinct())
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -172,7 +173,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         writer.end_bundle()
 
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return pages.join(revisits(pages), "page_id", "left").select(
+    payload = F.coalesce(F.col("html"), F.lit(""))
+    pages = pages.withColumns({"digest": F.sha1(payload), "bytes": F.octet_length(payload)})
+    return pages.join(revisits(pages), ["page_id", "digest", "bytes"], "left").select(
         "page_id", "url", "html", "refers_to").mapInArrow(run, INDEX)
 
 

@@ -213,3 +213,13 @@ def test_archive_round_trip(spark, tmp_path, monkeypatch):
         assert (r["record_type"], r["refers_to"]) == (("revisit", last[text]) if repeated else ("response", None))
         assert payloads[r["page_id"]] == (r["record_type"], "" if repeated else text)
     assert len(payloads) == 300
+
+
+def test_archive_keeps_payloads_of_pages_that_share_an_id(spark, tmp_path):
+    a, b, c = (x * 2000 for x in "abc")
+    pages = spark.createDataFrame([(1, "u", a), (1, "u", b), (1, "u", c), (2, "u", a), (3, "u", b)],
+                                  "page_id long, url string, html string")
+    archive.write_archive(pages, str(tmp_path / "warc")).write.parquet(str(tmp_path / "index"))
+    rows = archive.read_archive(spark.read.parquet(str(tmp_path / "index"))).collect()
+    assert sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in rows) == [
+        (1, "response", 0), (1, "revisit", 2), (1, "revisit", 3), (2, "response", 0), (3, "response", 0)]

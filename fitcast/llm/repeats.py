@@ -26,15 +26,28 @@ def normalise(unit: str) -> str:
 
 
 def units(text: str | None, unit: str = "line", min_words: int = 5):
-    """Start, end (with its break) and normal form of each unit of at least ``min_words`` words."""
-    text, start = text or "", 0
+    """Start, end (with its break) and normal form of each unit of at least ``min_words`` words.
+
+    Consecutive shorter ones, such as the lines of a list or verse, are one unit together.
+    """
+    def together():
+        plain = " ".join(p for _, _, p in short)
+        if short and plain.count(" ") + 1 >= min_words:
+            yield short[0][0], short[-1][1], plain
+
+    text, start, short = text or "", 0, []
     while start < len(text):
         found = re.compile(BREAKS[unit]).search(text, start)
         end = found.end() if found else len(text)
         plain = normalise(text[start:end])
-        if plain.count(" ") + 1 >= min_words and plain:
+        if plain and plain.count(" ") + 1 >= min_words:
+            yield from together()
+            short = []
             yield start, end, plain
+        elif plain:
+            short.append((start, end, plain))
         start = end
+    yield from together()
 
 
 def unit_occurrences(docs: DataFrame, unit: str = "line", min_words: int = 5) -> DataFrame:
@@ -99,8 +112,9 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 5,
     """All rows of ``docs`` with repeated units cut from ``text``, and what was cut in the column ``report``.
 
     Of each unit the occurrence in the document with the smallest id stays,
-    the first one where it repeats inside a document. Units of fewer than
-    ``min_words`` words stay everywhere. A null text stays null and an empty
+    the first one where it repeats inside a document. Consecutive units of fewer
+    than ``min_words`` words count as one, and stay everywhere if they have
+    fewer altogether. A null text stays null and an empty
     one empty; a document made of repeats only becomes empty but keeps its
     row. A row without an id stays whole. Other columns pass through; one that
     has the name of ``report`` is replaced. Without ``report`` the columns are

@@ -95,6 +95,14 @@ def test_repeated_lines_go_but_the_first(spark):
                 kept[span["kept_start"]:].split("\n")[0])
 
 
+def test_repeated_short_lines_go_together(spark):
+    verse = "a short line\nand one more\n\nthen the end\n"
+    own = "this line stands in the second document only\n"
+    texts = [verse, own + verse + own.replace("second", "other"), "a short line\n" + own.upper()]
+    out = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert out == {0: verse, 1: own + own.replace("second", "other"), 2: "a short line\n"}
+
+
 def test_paragraph_units():
     text = "one two three four five\nsix\n\n \nseven eight nine ten eleven"
     assert [text[a:b] for a, b, _ in repeats.units(text, "paragraph")] == [text[:31], text[31:]]

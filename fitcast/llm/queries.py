@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitcast.llm import (archive, decontaminate, language_model, mixture, multiset_hash, quality, repeats, simhash,
-                         toxicity)
+from fitcast.llm import (archive, decontaminate, language_model, mixture, multiset_hash, packing, quality, repeats,
+                         simhash, toxicity)
 from fitcast.llm import token_counts as tokenizer
 from fitcast.session import scratch_path
 from fitcast.sources.tables import write_parquet
@@ -88,6 +88,13 @@ def token_counts(spark: SparkSession, folder: str, model_file: str | None = None
     return tokenizer.count_tokens(table(spark, folder, "documents"), model_file)
 
 
+def packed_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document in training windows of 2,048 tokens; the vocabulary is found in TOKENIZER_DIR by default."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), model_file).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of the same text with its last third replaced.
 

@@ -110,6 +110,14 @@ def hash_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def hash_ranges(hashes: np.ndarray, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the word sequences ``hashes[first:after]``, which may overlap."""
+    up, down = _powers(1 << max(21, len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mix((sums[afters] - sums[firsts]) * down[firsts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of a run, and where each row's words begin."""

@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from fitcast.llm import components, multiset_hash, repeats, simhash
+from fitcast.llm.words import hash_pieces
 from rows import documents
 
 
@@ -148,3 +149,61 @@ def test_next_row_by_descending_id(spark, monkeypatch):
     expected = {a: str(b) for a, b in zip(order, order[1:] + order[:1])}
     found = multiset_hash.with_next(frame.distinct(), ["text"]).collect()
     assert {r["doc_id"]: r["next_text"] for r in found} == expected and len(found) == len(expected)
+
+
+def plain_removal(texts):
+    """Texts without the passages that an earlier text or an earlier place has, by comparing words one by one."""
+    first, out = {}, []
+    for i, text in enumerate(texts):
+        words, starts = text.split(), []
+        for word in words:
+            starts.append(text.index(word, starts[-1] + len(words[len(starts) - 1]) if starts else 0))
+        lower = [w.lower() for w in words]
+        edges, gone, here = [0], set(), {}
+        for k in range(1, len(words) + 1):
+            raw = np.frombuffer(lower[k - 1].encode(), np.uint8)
+            picked = int(hash_pieces(raw, np.array([0]), np.array([len(raw)]))[0]) % repeats.PICKED == 0
+            if picked or k == len(words) or k - edges[-1] == repeats.LONGEST:
+                edges.append(k)
+        for a in edges[:-1]:
+            b = next((b for b in edges if b >= a + repeats.PASSAGE_WORDS), None)
+            if b is None:
+                continue
+            passage = tuple(lower[a:b])
+            if passage in first:
+                gone |= {*range(a, b)}
+            elif passage in here:
+                gone |= {*range(max(a, here[passage]), b)}
+            else:
+                here[passage] = b
+        first |= here
+        starts.append(len(text))
+        out.append("".join(text[starts[k]:starts[k + 1]] for k in range(len(words)) if k not in gone))
+    return out
+
+
+def test_passages_inside_lines_go_as_in_plain_version(spark):
+    draw = random.Random(8)
+    def prose(n):
+        return [f"{draw.choice('aAbcd')}{draw.randrange(40)}" for _ in range(n)]
+    shared = [prose(60), prose(150), ["again"] * 90]
+    texts = []
+    for _ in range(60):
+        at = draw.choice(shared)
+        middle = draw.choice([at, at[7:], at + prose(4) + at, []])
+        texts.append(" ".join(prose(draw.randint(0, 80)) + middle + prose(draw.randint(1, 60))))
+    rows = repeats.remove_repeats(documents(spark, texts).repartition(4)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == plain_removal(texts)
+    assert all(r["n_chars"] == len(r["text"]) for r in rows)
+    for text, row in zip(texts, rows):
+        assert repeats.cut(text, [s.asDict() for s in row["removed"] or []]) == row["text"]
+
+
+def test_passage_goes_however_lines_are_broken(spark):
+    words = [f"word{i}" for i in range(70)]
+    texts = ["an opening " + " ".join(words) + " and an end",
+             "other first line\nthen " + "\n".join(" ".join(words[i:i + 9]) for i in range(0, 70, 9)) + " with more after it"]
+    kept, cut = (r["text"] for r in repeats.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect())
+    assert kept == texts[0]
+    assert cut.startswith("other first line\nthen ") and cut.endswith(" with more after it")
+    assert sum(word in cut.split() for word in words) < 25

@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier one holds; ``n_chars`` follows the text."""
-    return repeats.remove_repeats(docs, report=None).withColumn("n_chars", F.char_length("text").cast("long"))
+    """All documents, without the lines and passages that an earlier one holds; ``n_chars`` follows the text."""
+    return repeats.remove_repeats(docs, report=None)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,14 +71,14 @@ def test_model_is_a_distribution_and_prefers_its_language(spark):
              for s in (rng.randrange(6) for _ in range(100))]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
     model, *_ = language_model.train(frame)
-    lookup = language_model.Lookup(model.words)
-    for context in model.words:
+    lookup = language_model.Lookup(model.vocabulary.words)
+    for context in model.vocabulary.words:
         if context == language_model.END:
             continue
         total = 0.0
-        for word in model.words:
+        for word in model.vocabulary.words:
             pair = np.array([context, word], np.uint64)
-            total += 10 ** model.score(lookup, pair, np.array([language_model.START, context]))[2][1]
+            total += 10 ** model.score(lookup, pair, np.array([language_model.START, context]))[1][1]
         assert 0.85 < total < 1.01  # counts are rounded down to their level
     docs = documents(spark, ["a b c d e f a b c d", "a c e b f d a f c e"])
     ordered, mixed = (r["score"] - r["base_score"] for r in
@@ -87,25 +87,40 @@ def test_model_is_a_distribution_and_prefers_its_language(spark):
     assert ordered > 2 > mixed
 
 
+@pytest.mark.parametrize("frequent_pairs", [1 << 27, 200, 1])
 @pytest.mark.parametrize("frequent_words", [1 << 20, 50, 1])
-def test_pairs_outside_the_filter_count(spark, monkeypatch, frequent_words):
-    """Scores equal those from exact counts of all pairs, whatever share of words every task holds."""
+def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, frequent_words, frequent_pairs):
+    """Whatever share of words every task holds, and whether pairs are in the filter or joined."""
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent_words)
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 1)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", frequent_pairs)
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 64)  # hardly any pair is taken for another
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
     rng = random.Random(12)
     texts = [sentences(rng, 30, ("a", "b", "c", "d", *(f"w{i}" for i in range(60)))) for _ in range(60)] + ["", "new a b"]
     chains = [[None, *t.split(), None] for t in texts]
     training = [c for i, c in enumerate(chains) if i % 3]
     counts = Counter(w for c in training for w in c[1:])
-    pairs = Counter(p for c in training for p in zip(c, c[1:]))
-    share = lambda w: (counts[w] + 0.5) / (sum(counts.values()) + 0.5 * (len(counts) + 1))
+    total = sum(counts.values())
+    rare = {w for w in {w for c in chains for w in c} if counts[w] < max(1, total / frequent_words)}
+    symbol = lambda w: "rare" if w in rare else w
+    members = Counter()
+    for w, n in counts.items():
+        members[symbol(w)] += n
+    pairs = Counter((symbol(a), symbol(b)) for c in training for a, b in zip(c, c[1:]))
+    floors = [int(1.25 ** k) for k in range(60)]
+    kept = {p: max(f for f in floors if f <= n) - language_model.DISCOUNT for p, n in pairs.items()}
+    weight = {s: members[s] + 0.5 for s in members}
+    weight["rare"] = sum(counts[w] + 0.5 for w in counts if w in rare) + 0.5
+    share = lambda s: weight[s] / (total + 0.5 * (len(counts) + 1))
 
     def probability(context, word):
-        if (context, word) in pairs:
-            return (pairs[context, word] - language_model.DISCOUNT) / counts[context]
-        after = [w for c, w in pairs if c == context]
-        given = sum(pairs[context, w] - language_model.DISCOUNT for w in after) / (counts[context] or 1)
-        return share(word) * (1 - given) / (1 - sum(map(share, after)))
+        c, s = symbol(context), symbol(word)
+        within = (counts[word] + 0.5) / weight["rare"] if s == "rare" else 1
+        if (c, s) in kept:
+            return within * kept[c, s] / members[c]
+        after = [x for y, x in pairs if y == c]
+        given = sum(kept[c, x] for x in after) / (members[c] or 1)
+        return within * share(s) * (1 - given) / (1 - sum(map(share, after)))
 
     for r in language_model.score_documents(documents(spark, texts), F.col("doc_id") % 3 != 0).collect():
         chain = chains[r["doc_id"]]

@@ -41,7 +41,7 @@ BITS_PER_ENTRY, PROBES = 12, 4
 LEVEL_COUNTS = np.unique(np.floor(1.25 ** np.arange(180)))
 DISCOUNT = 0.75
 #: Counted pairs of a shard of the filter. Contexts with a larger share of all tokens than one in HOT are split over shards.
-SHARD_TOKENS, HOT = 1 << 23, 4096
+SHARD_TOKENS, HOT = 1 << 21, 4096
 #: The end of a text, which also stands before its first word.
 END = START = np.uint64(0x452821E638D01377)
 
@@ -256,11 +256,11 @@ def build_shards(shared: Broadcast, least: int, bits_per_entry: int):
                                            for k, t in kinds.items()], list(kinds))
 
     def chunks(batches):
-        """Batches put together to two million rows or more, so that sums by context pay."""
+        """Batches put together to half a million rows or more, so that sums by context pay."""
         waiting = []
         for batch in batches:
             waiting.append(batch)
-            if sum(map(len, waiting)) > 2_000_000:
+            if sum(map(len, waiting)) > 500_000:
                 yield pa.Table.from_batches(waiting)
                 waiting = []
         if waiting:

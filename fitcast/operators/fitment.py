@@ -161,7 +161,7 @@ def _plan_pairs(parts: DataFrame, vehicles: DataFrame, rules: DataFrame, as_of,
         broadcast_rules = size <= max_broadcast_rows
     if prepartition and broadcast_rules:
         vehicles = snapshots_by_vin(vehicles, partitions)
-    return (_join_rules(vehicles, r, broadcast_rules, classes, salt_buckets), r, broadcast_rules, not clash)
+    return (join_rules(vehicles, r, broadcast_rules, classes, salt_buckets), r, broadcast_rules, not clash)
 
 
 def snapshots_by_vin(vehicles: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -174,7 +174,7 @@ def snapshots_by_vin(vehicles: DataFrame, partitions: int | None = None) -> Data
             .distinct().repartition(partitions or shuffle_partitions(vehicles.sparkSession), "vin"))
 
 
-def _join_rules(vehicles: DataFrame, r: DataFrame, broadcast: bool,
+def join_rules(vehicles: DataFrame, r: DataFrame, broadcast: bool,
                 classes: tuple[str, ...] = SPECIFICITY_CLASSES,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Vehicle probes joined to the rules that fit them, by broadcast or by a salted shuffle."""
@@ -254,7 +254,7 @@ def fitting_pairs_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFra
         F.col("rule_version").alias("matched_rule_version"),
         normalize_options("required_options").alias("required_options"), "as_of")
     broadcast = has_at_most(r, max_broadcast_rows)
-    pairs = _join_rules(snapshots_by_vin(vehicles, partitions) if broadcast else vehicles, r, broadcast)
+    pairs = join_rules(snapshots_by_vin(vehicles, partitions) if broadcast else vehicles, r, broadcast)
     return match_lineage(pairs, "as_of")
 
 
@@ -277,7 +277,7 @@ def fitting_parts_on_dates(parts: DataFrame, vehicles: DataFrame, rules: DataFra
                   "part_number", normalize_options("required_options").alias("required_options"))
          .agg(F.bit_or("on_dates").alias("on_dates")))
     broadcast = has_at_most(r, max_broadcast_rows)
-    pairs = _join_rules(snapshots_by_vin(vehicles, partitions) if broadcast else vehicles, r, broadcast)
+    pairs = join_rules(snapshots_by_vin(vehicles, partitions) if broadcast else vehicles, r, broadcast)
     return pairs.select("vin", "part_number", "market_code", "on_dates")
 
 

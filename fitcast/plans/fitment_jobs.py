@@ -7,12 +7,16 @@ last day of the reporting year.
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import AS_OF_DATE
+from .. import AS_OF_DATE, REPORTING_YEAR
 from ..operators import fitment as fit
+from ..session import scratch_path
 from ..sources.schemas import read_sources
+from . import match_table
 
 _FIT_TABLES = ("parts", "fitment_rules", "vehicles")
 
@@ -129,3 +133,15 @@ def rules_for_unknown_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_overlap_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches where several rules or versions give a vehicle the same part at the same position."""
     return fit.rule_overlaps(_matches(spark, base_dir))
+
+
+def applicability_rule_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The match table, built at the end of the year before the reporting year and then followed month by month.
+
+    ``in_table_since`` tells from which of these dates on a match has been in the table.
+    """
+    s, table_dir = read_sources(spark, base_dir, *_FIT_TABLES), scratch_path(spark, "match-table")
+    months = [f"{REPORTING_YEAR}-{month:02d}-{monthrange(REPORTING_YEAR, month)[1]}" for month in range(1, 13)]
+    for as_of in (f"{REPORTING_YEAR - 1}-12-31", *months):
+        match_table.refresh_matches(s["parts"], s["vehicles"], s["fitment_rules"], as_of, table_dir)
+    return match_table.read_matches(spark, table_dir)

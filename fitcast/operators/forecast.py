@@ -108,14 +108,19 @@ def forecast_seasonal_naive(grid: DataFrame, horizon: int = HORIZON,
                     F.lit("ok").alias("status")))
 
 
+def fold_lengths(backtest_length: int, stride: int, shortest: int = 1) -> list[int]:
+    """Months after the origin of each backtest fold, from the longest fold down to ``shortest``."""
+    return [k for k in range(backtest_length, 0, -stride) if k >= shortest]
+
+
 def fold_origins(grid: DataFrame, backtest_length: int = BACKTEST_LENGTH, stride: int = STRIDE,
-                 min_train: int = MIN_TRAIN) -> DataFrame:
+                 min_train: int = MIN_TRAIN, shortest: int = 1) -> DataFrame:
     """Backtest origins per series: ``T - backtest_length, ..., T - stride`` that
-    leave at least ``min_train`` months up to the origin."""
+    leave at least ``min_train`` months up to the origin and ``shortest`` after it."""
     bounds = grid.groupBy("series_id").agg(F.min("m").alias("_lo"), F.max("m").alias("_T"))
-    offsets = list(range(backtest_length, 0, -stride))
+    offsets = F.array(*map(F.lit, fold_lengths(backtest_length, stride, shortest))).cast("array<int>")
     o = (bounds.select("series_id", "_lo", "_T",
-                       F.explode(F.array(*[F.lit(k) for k in offsets])).alias("_k"))
+                       F.explode(offsets).alias("_k"))
          .withColumn("origin_m", F.col("_T") - F.col("_k")))
     return o.where(F.col("origin_m") - F.col("_lo") + 1 >= min_train).select(
         "series_id", "origin_m", "_T")
@@ -123,20 +128,22 @@ def fold_origins(grid: DataFrame, backtest_length: int = BACKTEST_LENGTH, stride
 
 def backtest_seasonal_naive(grid: DataFrame, horizon: int = HORIZON, season: int = SEASON,
                             backtest_length: int = BACKTEST_LENGTH, stride: int = STRIDE,
-                            min_train: int = MIN_TRAIN) -> DataFrame:
+                            min_train: int = MIN_TRAIN, shortest: int = 1) -> DataFrame:
     """Seasonal naive predictions of every fold: ``(series_id, model, origin_m, m, y, yhat)``.
 
-    Within a fold the prediction for month m is y(m - season), which the fold
-    has seen because m - season <= origin.
+    Within a fold the prediction for a month is the value of the same month in
+    the last season up to the origin: one season back in the first ``season``
+    steps, two in the next, and so on.
     """
     w = Window.partitionBy("series_id").orderBy("m")
-    lagged = grid.withColumn("yhat", F.lag("y", season).over(w))
-    origins = fold_origins(grid, backtest_length, stride, min_train)
+    seasons = range(1, (horizon + season - 1) // season + 1)
+    lagged = grid.withColumn("_back", F.array(*(F.lag("y", k * season).over(w) for k in seasons)))
+    origins = fold_origins(grid, backtest_length, stride, min_train, shortest)
     j = lagged.join(origins, "series_id")
     return (j.where((F.col("m") > F.col("origin_m"))
                     & (F.col("m") <= F.least(F.col("origin_m") + horizon, F.col("_T"))))
-            .select("series_id", F.lit("seasonal_naive").alias("model"), "origin_m", "m",
-                    "y", "yhat"))
+            .select("series_id", F.lit("seasonal_naive").alias("model"), "origin_m", "m", "y",
+                    F.get("_back", F.floor((F.col("m") - F.col("origin_m") - 1) / season).cast("int")).alias("yhat")))
 
 
 def score_folds(predictions: DataFrame) -> DataFrame:
@@ -153,14 +160,14 @@ _FIT_SCHEMA = ("series_id string, model string, origin_m int, m int, yhat double
 
 
 def _fit_group(models: tuple[str, ...], horizon: int, season: int, backtest_length: int,
-               stride: int, min_train: int):
+               stride: int, min_train: int, shortest: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("m")
         sid = pdf["series_id"].iloc[0]
         m0, y = int(pdf["m"].iloc[0]), pdf["y"].to_numpy(dtype=float)
         n = len(y)
         cuts = [(None, n)]
-        for k in range(backtest_length, 0, -stride):
+        for k in fold_lengths(backtest_length, stride, shortest):
             if n - k >= min_train:
                 cuts.append((m0 + n - 1 - k, n - k))
         rows = []
@@ -178,7 +185,7 @@ def _fit_group(models: tuple[str, ...], horizon: int, season: int, backtest_leng
 def fit_models(grid: DataFrame, models: tuple[str, ...] = ("ets", "arima"),
                horizon: int = HORIZON, season: int = SEASON,
                backtest_length: int = BACKTEST_LENGTH, stride: int = STRIDE,
-               min_train: int = MIN_TRAIN, partitions: int | None = None) -> DataFrame:
+               min_train: int = MIN_TRAIN, partitions: int | None = None, shortest: int = 1) -> DataFrame:
     """Fit each model per series on the full history and at every backtest origin.
 
     Returns ``(series_id, model, origin_m, m, yhat, status)``; ``origin_m`` is
@@ -196,7 +203,7 @@ def fit_models(grid: DataFrame, models: tuple[str, ...] = ("ets", "arima"),
                 .withColumn("_bucket", F.xxhash64("series_id"))
                 .repartition(n, "_bucket"))
     return bucketed.groupBy("_bucket", "series_id").applyInPandas(
-        _fit_group(tuple(models), horizon, season, backtest_length, stride, min_train),
+        _fit_group(tuple(models), horizon, season, backtest_length, stride, min_train, shortest),
         _FIT_SCHEMA)
 
 
@@ -213,6 +220,17 @@ def backtest_from_fits(fits: DataFrame, grid: DataFrame) -> DataFrame:
             .select("series_id", "model", "origin_m", "m", "y", "yhat"))
 
 
+def series_contents(grid: DataFrame, settings: str = "") -> DataFrame:
+    """``(series_id, content)``: a digest of each series' months and demand, and of the settings it is fitted with.
+
+    Demand counts to six decimals, as sums of the same lines may differ in their last digits.
+    """
+    y = F.round("y", 6) + F.lit(0.0)
+    return (grid.groupBy("series_id")
+            .agg(F.min("m").alias("_first"), F.bit_xor(F.xxhash64("m", y)).alias("_a"), F.bit_xor(F.xxhash64(y, "m")).alias("_b"))
+            .select("series_id", F.sha2(F.concat_ws(",", "_first", "_a", "_b", F.lit(settings)), 256).alias("content")))
+
+
 def best_model_forecast(forecasts: DataFrame, evaluation: DataFrame) -> DataFrame:
     """Per series, the forecast of the model with the lowest mean fold sMAPE (ties by name).
 

@@ -14,13 +14,19 @@ from ..sources.schemas import COMMERCIAL_SALES, DEMAND_HISTORY, conform, read_so
 from ..sources.tables import publish_tables, read_table, write_parquet
 
 
+#: Which series a run fitted, and a digest of what each was fitted on.
+FITTED_SERIES = "fitted_series"
+
+
 @dataclass(frozen=True)
 class ForecastSettings:
     """Settings of a forecast job.
 
     A series is valid from ``ratio`` times the horizon on, and a backtest fold
-    needs as many months before it. Tables go to the catalog schema ``schema``
-    if it is given, else to folders of the same names.
+    needs as many months before it. With ``complete_folds`` only folds that
+    have all months of the horizon count. Tables go to the catalog schema
+    ``schema`` if it is given, else to folders of the same names. The three
+    columns are those of a catalog table that holds the demand history.
     """
 
     horizon: int = fc.HORIZON
@@ -34,6 +40,16 @@ class ForecastSettings:
     skipped_table: str = "skipped_series"
     forecast_table: str = "forecast"
     evaluation_table: str = "evaluation"
+    series_column: str = "series_id"
+    date_column: str = "ds"
+    demand_column: str = "y_demand"
+    complete_folds: bool = False
+
+    @property
+    def folds(self) -> dict[str, int]:
+        """How backtest folds are cut."""
+        return {"backtest_length": self.backtest_length, "stride": self.stride, "min_train": self.ratio * self.horizon,
+                "shortest": self.horizon if self.complete_folds else 1}
 
     def store(self, df: DataFrame, name: str, out_dir: str) -> DataFrame:
         """Write a table (overwrite) and read it back."""
@@ -54,8 +70,7 @@ def _fits(grid: DataFrame, settings: ForecastSettings = ForecastSettings()) -> D
     """Model fits, checkpointed so that forecasts and scores share one Python pass."""
     shared_dir(grid.sparkSession)
     fitted = tuple(m for m in settings.models if m != "seasonal_naive")
-    return fc.fit_models(grid, fitted, settings.horizon, backtest_length=settings.backtest_length,
-                         stride=settings.stride, min_train=settings.ratio * settings.horizon).checkpoint()
+    return fc.fit_models(grid, fitted, settings.horizon, **settings.folds).checkpoint()
 
 
 def monthly_demand_history(spark: SparkSession, base_dir: str,
@@ -103,8 +118,7 @@ def _predictions(grid: DataFrame, fits: DataFrame, settings: ForecastSettings =
     fitted = fc.backtest_from_fits(fits, grid)
     if "seasonal_naive" not in settings.models:
         return fitted
-    naive = fc.backtest_seasonal_naive(grid, settings.horizon, backtest_length=settings.backtest_length,
-                                       stride=settings.stride, min_train=settings.ratio * settings.horizon)
+    naive = fc.backtest_seasonal_naive(grid, settings.horizon, **settings.folds)
     return naive.unionByName(fitted)
 
 
@@ -160,30 +174,60 @@ def forecast_from_table(spark: SparkSession, table: str, out_dir: str | None = N
     Fails with the expected columns if the table does not exist, and with the
     missing columns if it lacks any.
     """
-    names = [f.name for f in DEMAND_HISTORY.fields]
-    history = conform(read_table(spark, table, names), DEMAND_HISTORY, table)
+    names = {"series_id": settings.series_column, "ds": settings.date_column, "y_demand": settings.demand_column}
+    found = read_table(spark, table, list(names.values()))
+    if missing := [name for name in names.values() if name not in found.columns]:
+        raise ValueError(f"table {table!r} lacks required columns {missing}; expected {list(names.values())}")
+    history = conform(found.select(*(F.col(name).alias(own) for own, name in names.items())), DEMAND_HISTORY, table)
     return run_forecast_job(history, out_dir or scratch_path(spark, "forecast"), settings)
 
 
 def forecast_from_sales(sales: DataFrame, last_month: str, out_dir: str,
-                        settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+                        settings: ForecastSettings = ForecastSettings(), previous: str | None = None) -> DataFrame:
     """Forecast the months after ``last_month`` (its last day) from sale lines.
 
     Writes the monthly history, the series that fail a check with their
     reason, the evaluation of every model and fold, and the forecast of each
     series' best model. Series run up to ``last_month``; months without sales
     are 0. Returns the forecast table.
+
+    ``previous`` names the folder of an earlier run. Series whose history and
+    settings are as they were then keep its scores and forecasts; only the
+    others are fitted. The table ``fitted_series`` tells which.
     """
+    spark = sales.sparkSession
     built = fc.monthly_demand(sales).where(F.col("ds") <= F.lit(last_month).cast("date"))
     history = conform(settings.store(built, settings.history_table, out_dir), DEMAND_HISTORY, settings.history_table)
     checks = fc.check_series(history, settings.horizon, settings.ratio)
     settings.store(checks.where("not is_valid").drop("is_valid"), settings.skipped_table, out_dir)
     grid = fc.resample_indexed(history, fc.extend_to(checks, last_month))
+
+    how = f"{last_month} {settings.horizon} {settings.models} {settings.folds}"
+    series = fc.series_contents(grid, how).withColumn("refitted", F.lit(True))
+    if previous is not None:
+        known = spark.read.parquet(f"{previous}/{FITTED_SERIES}").select("series_id", "content", F.lit(True).alias("_known"))
+        series = series.join(known, ["series_id", "content"], "left").select(
+            "series_id", "content", F.col("_known").isNull().alias("refitted"))
+    series = write_parquet(series, f"{out_dir}/{FITTED_SERIES}")
+
+    def with_kept(rows: DataFrame, table: str) -> DataFrame:
+        if previous is None:
+            return rows
+        kept = spark.read.parquet(f"{previous}/{table}").join(series.where("not refitted"), "series_id", "left_semi")
+        return rows.unionByName(kept)
+
+    grid = grid.join(series.where("refitted"), "series_id", "left_semi")
     fits = _fits(grid, settings)
-    evaluation = settings.store(_evaluation(grid, fits, settings), settings.evaluation_table, out_dir)
-    best = fc.best_model_forecast(_forecasts(grid, fits, settings), evaluation)
-    return settings.store(best.select("series_id", "ds", "model", "yhat", F.col("mean_smape").alias("backtest_smape")),
-                          settings.forecast_table, out_dir)
+    evaluation = settings.store(with_kept(_evaluation(grid, fits, settings), settings.evaluation_table),
+                                settings.evaluation_table, out_dir)
+    best = fc.best_model_forecast(_forecasts(grid, fits, settings), evaluation).select(
+        "series_id", "ds", "model", "yhat", F.col("mean_smape").alias("backtest_smape"))
+    return settings.store(with_kept(best, settings.forecast_table), settings.forecast_table, out_dir)
+
+
+def refit_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(refitted, series)``: how many series a run fitted, and how many it kept."""
+    return spark.read.parquet(f"{out_dir}/{FITTED_SERIES}").groupBy("refitted").agg(F.count("*").alias("series"))
 
 
 def forecast_from_sales_table(spark: SparkSession, table: str, last_month: str, out_dir: str | None = None,
@@ -200,6 +244,19 @@ def sales_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_from_sales(sales, AS_OF_DATE, scratch_path(spark, "sales-forecast"))
 
 
+def demand_forecast_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next year's demand after late sale lines arrived, with the series that were fitted again for them.
+
+    A first run has the lines that were there when the reporting year closed, a second one has all.
+    """
+    sales = read_sources(spark, base_dir, "commercial_sales")["commercial_sales"]
+    first, second = (f"{scratch_path(spark, 'sales-forecast')}/run" for _ in range(2))
+    in_time = F.col("loaded_at") < F.date_add(F.lit(AS_OF_DATE).cast("date"), 1).cast("timestamp_ntz")
+    forecast_from_sales(sales.where(in_time), AS_OF_DATE, first)
+    forecast = forecast_from_sales(sales, AS_OF_DATE, second, previous=first)
+    return forecast.join(spark.read.parquet(f"{second}/{FITTED_SERIES}").drop("content"), "series_id")
+
+
 def part_level_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Demand per part over all its markets and depots, with backtest scores at that level.
 

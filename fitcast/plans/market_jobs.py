@@ -6,12 +6,15 @@ is as of the last day of the reporting year.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REPORTING_YEAR
 from ..operators import fitment as fit
 from ..operators import market as mk
+from ..sources.releases import Releases
 from ..sources.schemas import read_sources
 
 _ALL = ("parts", "fitment_rules", "vehicles", "fleet", "replacement_rates", "claims",
@@ -260,3 +263,34 @@ def publish_market_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     _, counts = run_market_job(spark, base_dir, schema="fitcast_published",
                                location=scratch_path(spark, "warehouse"))
     return counts
+
+
+def release_market(releases: Releases, sources: dict[str, DataFrame], year: int) -> None:
+    """Publish a year's nine market tables as one release: sources, matches at the year's end, and metrics.
+
+    Readers keep the release that they have until the last table is written.
+    """
+    new = releases.start()
+    matches = fit.match_fitment(sources["parts"], sources["vehicles"], sources["fitment_rules"], f"{year}-12-31")
+    applicability = releases.write(new, "applicability", matches)
+    releases.write(new, "market_potential_share", mk.market_metrics(
+        applicability, sources["fleet"], sources["replacement_rates"], sources["claims"], sources["commercial_sales"], year))
+    for table, source in PUBLISHED_SOURCES.items():
+        releases.write(new, table, sources[source])
+    releases.complete(new, year)
+
+
+def release_market_tables(spark: SparkSession, base_dir: str, catalog: str = "spark_catalog",
+                          schema: str | None = None, location: str | None = None) -> DataFrame:
+    """Release the market tables of the last and the present reporting year, and count both releases' rows.
+
+    Without a ``schema`` a new one is made in the scratch folder.
+    """
+    from ..session import scratch_path
+    location = location or scratch_path(spark, "warehouse")
+    releases = Releases(spark, catalog, schema or f"fitcast_releases_{uuid.uuid4().hex[:12]}",
+                        ["applicability", "market_potential_share", *PUBLISHED_SOURCES], location=location)
+    sources = _sources(spark, base_dir, *_ALL)
+    for year in (REPORTING_YEAR - 1, REPORTING_YEAR):
+        release_market(releases, sources, year)
+    return releases.row_counts()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,10 +96,17 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read source table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    """Read source table ``name`` stored as ``<base_dir>/<name>.parquet``; ``ValueError`` with its columns if it is missing."""
     if name not in SOURCES:
         raise ValueError(f"unknown source table {name!r}")
-    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    path = os.path.join(base_dir, f"{name}.parquet")
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ValueError(f"table {name!r} does not exist at {path}; expected columns "
+                         f"{[f.name for f in SOURCES[name].fields]}") from err
     return conform(df, SOURCES[name], name)
 
 

@@ -203,3 +203,44 @@ def test_series_run_to_the_last_month_of_their_part(spark):
                                    "series_id string, is_valid boolean, last_ds timestamp_ntz")
     ends = {r.series_id: r.last_ds.month for r in fc.extend_to(checks, by=fc.part_of()).collect()}
     assert ends == {"p|a": 5, "p|b": 5, "q": 1}
+
+
+def test_long_backtest_folds_see_no_month_after_their_origin(spark):
+    """With a horizon of 24, changing all months after an origin moves none of its predictions."""
+    months = [("s", m, float(m % 12 + m)) for m in range(72)]
+    origin = 47
+    changed = [(s, m, y if m <= origin else -1000.0) for s, m, y in months]
+
+    def predicted(rows):
+        grid = spark.createDataFrame(rows, "series_id string, m int, y double")
+        folds = fc.backtest_seasonal_naive(grid, horizon=24, backtest_length=24, stride=12)
+        return {r.m: r.yhat for r in folds.where(F.col("origin_m") == origin).collect()}
+
+    found = predicted(months)
+    assert found == predicted(changed) and len(found) == 24
+    assert found[48] == months[36][2] and found[60] == months[36][2]
+
+
+def test_complete_folds_have_the_whole_horizon(spark):
+    grid = spark.createDataFrame([("s", m, 1.0) for m in range(60)], "series_id string, m int, y double")
+    assert {r.origin_m for r in fc.fold_origins(grid).collect()} == {47, 50, 53, 56}
+    assert [r.origin_m for r in fc.fold_origins(grid, shortest=12).collect()] == [47]
+
+
+def test_refresh_fits_changed_series_only(spark, tmp_path):
+    """One late line changes one series; the second run then equals a full one."""
+    rows = [(f"{part}{y}{m}", "DE", part, f"{y}-{m:02d}-15", float(1 + (m * 7 + i) % 11)) for i, part in enumerate("abc")
+            for y in range(2021, 2026) for m in range(1, 13)]
+    schema = "sale_id string, market_code string, part_number string, sale_date string, sold_qty double"
+    def sales(rows):
+        return spark.createDataFrame(rows, schema).withColumn("sale_date", F.col("sale_date").cast("date"))
+    late = sales(rows + [("late", "DE", "b", "2025-11-03", 40.0)])
+    first, second, full = (str(tmp_path / name) for name in ("first", "second", "full"))
+    forecast_jobs.forecast_from_sales(sales(rows), "2025-12-31", first)
+    refreshed = forecast_jobs.forecast_from_sales(late, "2025-12-31", second, previous=first)
+    whole = forecast_jobs.forecast_from_sales(late, "2025-12-31", full)
+    assert {tuple(r) for r in forecast_jobs.refit_counts(spark, second).collect()} == {(True, 1), (False, 2)}
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, whole.collect())) and whole.count() == 36
+    evaluations = [sorted(map(tuple, spark.read.parquet(f"{d}/evaluation").select("series_id", "model", "origin", "smape").collect()))
+                   for d in (second, full)]
+    assert evaluations[0] == evaluations[1]

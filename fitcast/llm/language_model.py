@@ -36,7 +36,7 @@ from fitcast.sources.tables import write_parquet
 #: A word is held by every task from this share of all tokens on, a pair by the filter: at most so many of each.
 FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 20, 1 << 27
 #: Filter bits per entry, and bits that an entry sets.
-BITS_PER_ENTRY, PROBES = 12, 4
+BITS_PER_ENTRY, PROBES = 16, 4
 #: Smallest count of each level, from level 1 on.
 LEVEL_COUNTS = np.unique(np.floor(1.25 ** np.arange(180)))
 DISCOUNT = 0.75
@@ -81,52 +81,51 @@ class Lookup:
         return found
 
 
+def blocks_and_bits(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit block, in filters of the given sizes, and the bits in it that stand for keys at a level."""
+    hashes = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    bits = np.zeros(len(keys), np.uint64)
+    for i in range(PROBES):
+        bits |= np.uint64(1) << ((hashes >> np.uint64(6 * i)) & np.uint64(63))
+    return ((hashes >> _HIGH) * sizes) >> _HIGH, bits
+
+
 class LogBloomFilter:
-    """Bloom filter that holds a level from 1 up for each key, read by repeated membership probes."""
+    """Bloom filter that holds a level from 1 up for each key, read by repeated membership probes.
+
+    All bits of an entry are in one block, so a probe reads memory once.
+    """
 
     def __init__(self, keys: np.ndarray, levels: np.ndarray, bits_per_entry: int = BITS_PER_ENTRY):
-        self.size = max(64, int(levels.sum()) * bits_per_entry) | 1
-        bits = np.zeros(self.size, bool)
+        self.blocks = np.zeros(1 + int(levels.sum()) * bits_per_entry // 64, np.uint64)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in bit_places(keys[levels >= level], level, np.uint64(self.size)):
-                bits[at] = True
-        self.bits = np.packbits(bits, bitorder="little")
+            at, bits = blocks_and_bits(keys[levels >= level], level, np.uint64(len(self.blocks)))
+            np.bitwise_or.at(self.blocks, at.astype(np.int64), bits)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, 0 if it isn't held."""
-        return Shards([(0, self.size, self.bits.tobytes())], 1).levels(keys, np.zeros(len(keys), np.int64))
-
-
-def bit_places(keys: np.ndarray, level: int, sizes: np.ndarray):
-    """The bits of a level in filters of the given sizes."""
-    first = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-    second = (first >> np.uint64(17)) | np.uint64(1)
-    for i in range(PROBES):
-        yield (first + np.uint64(i) * second) % sizes
+        return Shards([(0, self.blocks.tobytes())], 1).levels(keys, np.zeros(len(keys), np.int64))
 
 
 class Shards:
-    """Filters of several shards, each built by its own task, as one array of bits."""
+    """Filters of several shards, each built by its own task, as one array of blocks."""
 
-    def __init__(self, filters: list[tuple[int, int, bytes]], count: int):
-        self.sizes, self.starts = np.ones(count, np.uint64), np.zeros(count, np.uint64)
-        at, parts = 1, [b"\0"]  # a shard without pairs has the one bit at the start, which is not set
-        for shard, size, bits in filters:
-            self.sizes[shard], self.starts[shard] = size, at * 8
-            at += len(bits)
-            parts.append(bits)
-        self.bits = np.frombuffer(b"".join(parts), np.uint8)
+    def __init__(self, filters: list[tuple[int, bytes]], count: int):
+        self.blocks = np.frombuffer(b"".join([bytes(8), *(blocks for _, blocks in filters)]), np.uint64)
+        self.sizes, self.starts = np.ones(count, np.uint64), np.zeros(count, np.uint64)  # no pairs: the empty block
+        at = 1
+        for shard, blocks in filters:
+            self.sizes[shard], self.starts[shard] = len(blocks) // 8, at
+            at += len(blocks) // 8
 
     def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """Level of each key in its shard, 0 if it isn't held."""
         out, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+        sizes, starts = self.sizes[shards], self.starts[shards]
         while len(left):
-            held = np.ones(len(left), bool)
-            sizes, starts = self.sizes[shards[left]], self.starts[shards[left]]
-            for at in bit_places(keys[left], level, sizes):
-                at += starts
-                held &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[held]
+            at, bits = blocks_and_bits(keys, level, sizes)
+            held = self.blocks[(at + starts).astype(np.int64)] & bits == bits
+            left, keys, sizes, starts = (x[held] for x in (left, keys, sizes, starts))
             out[left] = level
             level += 1
         return out
@@ -247,7 +246,7 @@ def build_shards(shared: Broadcast, least: int, bits_per_entry: int):
     It also returns, for each context, the shares given to the words that follow
     it and their overall shares, and the pairs below the level ``least``.
     """
-    kinds = {"shard": pa.int64(), "size": pa.int64(), "bits": pa.binary(), "context": pa.int64(), "given": pa.float64(),
+    kinds = {"shard": pa.int64(), "blocks": pa.binary(), "context": pa.int64(), "given": pa.float64(),
              "plain": pa.float64(), "pair": pa.int64(), "level": pa.int64()}
 
     def rows(**columns) -> pa.RecordBatch:
@@ -282,9 +281,9 @@ def build_shards(shared: Broadcast, least: int, bits_per_entry: int):
             shard, pair, level = (np.concatenate(x) for x in zip(*kept))
             for one in np.unique(shard).tolist():
                 made = LogBloomFilter(pair[shard == one].astype(np.uint64), level[shard == one], bits_per_entry)
-                yield rows(shard=[one], size=[made.size], bits=[made.bits.tobytes()])
+                yield rows(shard=[one], blocks=[made.blocks.tobytes()])
 
-    return run, ", ".join(f"{k} {'binary' if k == 'bits' else 'double' if k in ('given', 'plain') else 'long'}" for k in kinds)
+    return run, ", ".join(f"{k} {'binary' if k == 'blocks' else 'double' if k in ('given', 'plain') else 'long'}" for k in kinds)
 
 
 def _arrays(frame: DataFrame) -> list[np.ndarray]:
@@ -313,7 +312,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
     rest = np.zeros((2, len(vocabulary.counts)))
     rest[:, context] = given / np.maximum(vocabulary.counts[context], 1), plain
     left = np.log10(np.maximum(1 - rest[0], 1e-6)) - np.log10(np.maximum(1 - rest[1], 1e-6))
-    filters = built.where("bits is not null").select("shard", "size", "bits").toArrow().to_pylist()
+    filters = built.where("blocks is not null").select("shard", "blocks").toArrow().to_pylist()
     shards = Shards([tuple(f.values()) for f in filters], vocabulary.shards)
     return Model(vocabulary, left, shards, least), counts, built.where("pair is not null").select("pair", "level")
 

@@ -23,7 +23,6 @@ from ..operators.fitment import match_fitment
 from ..operators.forecast import monthly_demand
 from ..operators.quality import CLAIM_COLUMNS
 from ..sources.schemas import CLAIMS, COMMERCIAL_SALES, MARKET_METRICS, MATCH_COLUMNS
-from ..sources.versioned import VersionedTable
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -125,35 +124,44 @@ def read_applicability(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop("batch_id")
 
 
+# ---------------------------------------------------------------- sums kept by batch
+
+def store_sums(sums: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Write what one batch adds to a table of sums; a replay overwrites it, so it counts once."""
+    sums.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+
+def read_sums(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The table of sums: one row per key, null keys being equal, with what all batches add up to."""
+    stored = _stored_by_others(spark, table_dir, -1)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return (stored.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in schema.names if c not in keys))
+            .select(*schema.names))
+
+
 # ---------------------------------------------------------------- claim totals
 
 CLAIM_TOTALS = T.StructType([
     T.StructField("market_code", T.StringType()), T.StructField("part_number", T.StringType()),
     T.StructField("claim_year", T.IntegerType()), T.StructField("approved_qty", T.DoubleType()),
     T.StructField("line_count", T.LongType())])
+CLAIM_KEYS = ["market_code", "part_number", "claim_year"]
 
 
-def claim_totals_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, CLAIM_TOTALS, ["market_code", "part_number", "claim_year"])
+def streaming_claim_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+    """Approved quantity and lines per market, part and claim year, summed per batch; late lines always count."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.col("claim_status") == "APPROVED").withColumn("claim_year", F.year("claim_date").cast("int"))
+        store_sums(lines.groupBy(*CLAIM_KEYS).agg(F.sum("replacement_qty").alias("approved_qty"),
+                                                  F.count(F.lit(1)).alias("line_count")), batch_id, table_dir)
 
+    _run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add))
 
-def streaming_claim_totals(stream: DataFrame, table_root: str, checkpoint_dir: str) -> None:
-    """Running approved quantity and lines per market, part and claim year.
 
-    A streaming aggregation in update mode: state holds one row per key, a
-    catalogue-bounded set, and no watermark is needed because late lines
-    always count. A batch stores the new totals of the keys that it updates.
-    """
-    table = claim_totals_table(stream.sparkSession, table_root)
-    totals = (stream.where(F.col("claim_status") == "APPROVED")
-              .groupBy("market_code", "part_number",
-                       F.year("claim_date").cast("int").alias("claim_year"))
-              .agg(F.sum("replacement_qty").alias("approved_qty"),
-                   F.count(F.lit(1)).alias("line_count")))
-
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda updated, batch_id: table.commit(batch_id, updated)))
-    _run(writer)
+def read_claim_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The running totals over all batches."""
+    return read_sums(spark, table_dir, CLAIM_TOTALS, CLAIM_KEYS)
 
 
 # ---------------------------------------------------------------- monthly demand
@@ -163,37 +171,23 @@ DEMAND = T.StructType([T.StructField("series_id", T.StringType()),
                        T.StructField("y_demand", T.DoubleType())])
 
 
-def demand_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, DEMAND, ["series_id", "ds"])
-
-
-def _add_nullable(a: F.Column, b: F.Column) -> F.Column:
-    """Sum of two partial sums where null means 'no non-null value yet'."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
-
-
-def streaming_monthly_demand(stream: DataFrame, table_root: str, checkpoint_dir: str) -> None:
+def streaming_monthly_demand(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Maintain the monthly demand history from the sales stream.
 
     Lines are kept beside the history, and a re-sent ``sale_id`` is dropped by
-    comparison with them. Each batch's new lines are summed per series and
-    month and added to the stored history, so late lines revise their month.
-    Only the months that a batch touches are stored anew.
+    comparison with them. Each batch stores what its new lines add to their
+    series and months, so late lines revise their month.
     """
-    table = demand_table(stream.sparkSession, table_root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        lines = store_new_rows(batch, batch_id, f"{table_root.rstrip('/')}-lines", ["sale_id", "loaded_at"])
-        delta = monthly_demand(lines).withColumnRenamed("y_demand", "_dy")
-        old = table.read()
-        merged = delta.join(old, _null_safe_match(delta, old, table.keys), "left").select(
-            delta["series_id"], delta["ds"], _add_nullable(F.col("y_demand"), F.col("_dy")).alias("y_demand"))
-        table.commit(batch_id, merged)
-
-    writer = (stream.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(upsert))
-    _run(writer)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = store_new_rows(batch, batch_id, f"{table_dir.rstrip('/')}-lines", ["sale_id", "loaded_at"])
+        store_sums(monthly_demand(lines), batch_id, table_dir)
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add))
+
+
+def read_demand(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The demand history over all batches."""
+    return read_sums(spark, table_dir, DEMAND, ["series_id", "ds"])
 
 
 # ---------------------------------------------------------------- market metrics
@@ -210,69 +204,46 @@ def arrival_lines(claims: DataFrame, sales: DataFrame) -> DataFrame:
     return c.unionByName(s)
 
 
-def metrics_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, MARKET_METRICS, ["market_code", "part_number", "reporting_year"])
-
-
-def initial_metrics(potential: DataFrame, year: int) -> DataFrame:
-    """Metrics before any claim or sale has arrived."""
-    return potential.select(
-        "market_code", "part_number", F.lit(year).cast("int").alias("reporting_year"),
-        "eligible_vehicle_count", "total_market_potential_qty",
-        F.lit(0.0).alias("warranty_claim_qty"),
-        F.lit(None).cast("double").alias("commercial_sales_qty"),
-        F.lit(None).cast("double").alias("captured_market_share_pct"))
-
-
-def apply_metric_batch(current: DataFrame, batch: DataFrame, year: int) -> DataFrame:
-    """The metrics of the pairs that a batch of arrival lines touches, with those lines added."""
-    lines = batch.where(in_year(F.col("event_date"), year))
-    delta = lines.groupBy("market_code", "part_number").agg(
-        F.sum(F.when((F.col("kind") == "claim") & F.col("approved"), F.col("qty")))
-        .alias("_dc"),
-        F.sum(F.when(F.col("kind") == "sale", F.col("qty"))).alias("_ds"),
-        F.max((F.col("kind") == "sale").cast("int")).alias("_has_sale"))
-    keys = ["market_code", "part_number"]
-    j = current.join(delta, keys)
-    sales = F.when(F.col("_has_sale") == 1,
-                   _add_nullable(F.col("commercial_sales_qty"), F.col("_ds"))) \
-        .otherwise(F.col("commercial_sales_qty"))
-    claims = F.col("warranty_claim_qty") + F.coalesce(F.col("_dc"), F.lit(0.0))
-    out = j.select(*keys, "reporting_year", "eligible_vehicle_count",
-                   "total_market_potential_qty", claims.alias("warranty_claim_qty"),
-                   sales.alias("commercial_sales_qty"))
-    return out.withColumn("captured_market_share_pct",
-                          share_pct(F.col("commercial_sales_qty"),
-                                    F.col("total_market_potential_qty")))
-
-
-def incremental_market_metrics(potential: DataFrame, stream: DataFrame, table_root: str,
+PAIR = ["market_code", "part_number"]
+ACTUALS = T.StructType([T.StructField("market_code", T.StringType()), T.StructField("part_number", T.StringType()),
+                        T.StructField("warranty_claim_qty", T.DoubleType()),
+                        T.StructField("commercial_sales_qty", T.DoubleType())])
+
+
+def store_actuals(lines: DataFrame, batch_id: int, table_dir: str, year: int) -> None:
+    """Store what a batch of arrival lines adds to the year's claims and sales of each pair."""
+    claimed = F.when((F.col("kind") == "claim") & F.col("approved"), F.col("qty"))
+    sums = lines.where(in_year(F.col("event_date"), year)).groupBy(*PAIR).agg(
+        F.sum(claimed).alias("warranty_claim_qty"),
+        F.sum(F.when(F.col("kind") == "sale", F.col("qty"))).alias("commercial_sales_qty"))
+    store_sums(sums, batch_id, f"{table_dir}/actuals")
+
+
+def incremental_market_metrics(potential: DataFrame, stream: DataFrame, table_dir: str,
                                checkpoint_dir: str, year: int) -> None:
     """Keep the year's market metrics current as claim and sale lines arrive.
 
-    Version 0 holds the potential with no actuals; batch ``b`` commits the rows
-    of the pairs it touches as version ``b + 1``. A replayed batch finds its
-    version logged and does nothing, so nothing is counted twice.
+    The potential is stored by the first run; each batch stores the claims and
+    sales that it adds.
     """
-    table = metrics_table(stream.sparkSession, table_root)
-    if table.latest_version() is None:
-        table.commit(0, initial_metrics(potential, year))
+    if _stored_by_others(stream.sparkSession, f"{table_dir}/potential", -1) is None:
+        store_sums(potential.withColumn("reporting_year", F.lit(year).cast("int")), 0, f"{table_dir}/potential")
+    _run(stream.writeStream.option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(lambda batch, batch_id: store_actuals(batch, batch_id, table_dir, year)))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        last = table.latest_version()
-        if last is not None and version <= last:
-            return
-        table.commit(version, apply_metric_batch(table.read(), batch, year))
 
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(upsert))
-    _run(writer)
+def read_market_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Market metrics from the stored potential and what all batches add up to."""
+    actuals = read_sums(spark, f"{table_dir}/actuals", ACTUALS, PAIR)
+    return (spark.read.parquet(f"{table_dir}/potential").join(actuals, PAIR, "left")
+            .withColumn("warranty_claim_qty", F.coalesce("warranty_claim_qty", F.lit(0.0)))
+            .withColumn("captured_market_share_pct",
+                        share_pct(F.col("commercial_sales_qty"), F.col("total_market_potential_qty")))
+            .select(*MARKET_METRICS.names))
 
 
 __all__ = ["read_stream", "ingest_claims", "ingest_claims_batch", "read_claims_table",
            "incremental_applicability", "read_applicability",
-           "streaming_claim_totals", "streaming_monthly_demand", "arrival_lines",
-           "claim_totals_table", "demand_table", "metrics_table",
-           "initial_metrics", "apply_metric_batch", "incremental_market_metrics",
+           "streaming_claim_totals", "read_claim_totals", "streaming_monthly_demand", "read_demand",
+           "arrival_lines", "incremental_market_metrics", "read_market_metrics",
            "CLAIMS", "COMMERCIAL_SALES"]

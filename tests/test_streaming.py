@@ -7,7 +7,6 @@ import tempfile
 import pytest
 
 from fitcast.sources.schemas import CLAIMS, COMMERCIAL_SALES
-from fitcast.sources import versioned
 from fitcast.streaming import maintain as st
 
 D, T = dt.date, dt.datetime
@@ -66,7 +65,7 @@ def test_claim_totals_count_late_and_repeated_lines(spark, tmp):
     land(spark, landing, BATCHES)
     st.streaming_claim_totals(st.read_stream(spark, landing + "/*", CLAIMS), table, ckpt)
     rows = {(r.market_code, r.claim_year): (r.approved_qty, r.line_count)
-            for r in st.claim_totals_table(spark, table).read().collect()}
+            for r in st.read_claim_totals(spark, table).collect()}
     # Approved lines: C1 three times, C2 (null qty), C3 (null market), C5 (late), C6 (-1).
     assert rows == {("US", 2025): (3.0 + 1.0 - 1.0, 6), (None, 2025): (1.0, 1)}
 
@@ -86,42 +85,37 @@ def test_demand_ignores_resent_sale_ids_across_batches(spark, tmp):
                 os.utime(os.path.join(dirpath, f), (1_600_000_000 + i * 60,) * 2)
     st.streaming_monthly_demand(st.read_stream(spark, landing + "/*", COMMERCIAL_SALES),
                                 table, ckpt)
-    out = st.demand_table(spark, table).read().collect()
+    out = st.read_demand(spark, table).collect()
     assert [(r.series_id, r.ds, r.y_demand) for r in out] == [("P1|US", T(2025, 1, 31), 7.0)]
 
 
-def test_metric_batches_touch_only_their_pairs(spark, tmp):
+def test_metrics_add_up_over_batches_and_replays(spark, tmp):
     potential = spark.createDataFrame(
         [("US", "P1", 2, 1.0), ("US", "P2", 1, 0.0)],
         "market_code string, part_number string, eligible_vehicle_count bigint, "
         "total_market_potential_qty double")
-    table = st.metrics_table(spark, f"{tmp}/metrics")
-    table.commit(0, st.initial_metrics(potential, 2025))
+    table = f"{tmp}/metrics"
+    st.store_sums(potential.selectExpr("*", "2025 as reporting_year"), 0, f"{table}/potential")
+    before = {r.part_number: (r.warranty_claim_qty, r.commercial_sales_qty) for r in st.read_market_metrics(spark, table).collect()}
+    assert before == {"P1": (0.0, None), "P2": (0.0, None)}
     claims = spark.createDataFrame([claim(1, 1, qty=2.0), claim(2, 2, market="FR")], CLAIMS)
-    sales = spark.createDataFrame([("S1", "US", "P1", D(2025, 2, 1), 3.0, T(2025, 2, 2))],
-                                  COMMERCIAL_SALES)
-    changed = st.apply_metric_batch(table.read(), st.arrival_lines(claims, sales), 2025)
-    assert [(r.market_code, r.part_number) for r in changed.collect()] == [("US", "P1")]
-    table.commit(1, changed)
+    sales = spark.createDataFrame([("S1", "US", "P1", D(2025, 2, 1), 3.0, T(2025, 2, 2)),
+                                   ("S2", "US", "P1", D(2024, 2, 1), 9.0, T(2025, 2, 2))], COMMERCIAL_SALES)
+    for batch_id in (0, 0, 1):  # the first batch is replayed, the second has the same lines again
+        st.store_actuals(st.arrival_lines(claims, sales), batch_id, table, 2025)
     got = {(r.market_code, r.part_number):
            (r.warranty_claim_qty, r.commercial_sales_qty, r.captured_market_share_pct)
-           for r in table.read().collect()}
-    assert got == {("US", "P1"): (2.0, 3.0, 300.0), ("US", "P2"): (0.0, None, None)}
-
-
-def test_versioned_table_keeps_the_latest_row_of_each_key(spark, tmp, monkeypatch):
-    """Across whole copies of the table, null keys and a replayed version."""
-    monkeypatch.setattr(versioned, "WHOLE_EVERY", 3)
-    schema = "part string, ds date, qty double"
-    table = versioned.VersionedTable(spark, f"{tmp}/table", spark.createDataFrame([], schema).schema,
-                                     ["part", "ds"])
-    assert table.latest_version() is None and table.read().count() == 0
-    day, want = D(2025, 1, 1), {}
-    for version in range(8):
-        rows = [("A", day, float(version)), (None, day, None if version % 2 else 1.0), (f"P{version}", None, 5.0)]
-        assert table.commit(version, spark.createDataFrame(rows, schema))
-        assert not table.commit(version, spark.createDataFrame([("A", day, -1.0)], schema))
-        want |= {(part, ds): qty for part, ds, qty in rows}
-        got = table.read().collect()
-        assert len(got) == len(want) and {(r.part, r.ds): r.qty for r in got} == want
-        assert table.latest_version() == version and len(table._commits()) < 3
+           for r in st.read_market_metrics(spark, table).collect()}
+    assert got == {("US", "P1"): (4.0, 6.0, 600.0), ("US", "P2"): (0.0, None, None)}
+
+
+def test_sums_treat_null_keys_as_equal_and_skip_null_values(spark, tmp):
+    schema = spark.createDataFrame([], "part string, ds date, qty double").schema
+    table, day = f"{tmp}/table", D(2025, 1, 1)
+    assert st.read_sums(spark, table, schema, ["part", "ds"]).count() == 0
+    for batch_id in range(4):
+        rows = [("A", day, float(batch_id)), (None, day, None if batch_id % 2 else 1.0), (f"P{batch_id}", None, None)]
+        for _ in range(2):
+            st.store_sums(spark.createDataFrame(rows, schema), batch_id, table)
+    got = {(r.part, r.ds): r.qty for r in st.read_sums(spark, table, schema, ["part", "ds"]).collect()}
+    assert got == {("A", day): 6.0, (None, day): 2.0} | {(f"P{i}", None): None for i in range(4)}

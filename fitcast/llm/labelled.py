@@ -35,13 +35,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
 
 
 def fitted(sample: DataFrame, fit: Callable) -> bytes | None:
-    """Run ``fit(batches) -> bytes`` over the whole sample in one task and return what it learned."""
+    """Run ``fit(batches) -> bytes`` over the whole sample in one task and return what it learned.
+
+    Rows come in the order of a hash of their text, so a rerun learns the same
+    however the sample was dealt.
+    """
     ship_package(sample.sparkSession)
 
     def run(batches):
         yield pa.RecordBatch.from_arrays([pa.array([fit(batches)], pa.binary())], ["model"])
 
-    row = sample.repartition(1).mapInArrow(run, "model binary").first()
+    row = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label").mapInArrow(run, "model binary").first()
     return bytes(row["model"]) if row else None
 
 

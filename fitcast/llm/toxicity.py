@@ -19,8 +19,8 @@ from fitcast.llm.words import text_runs
 
 BITS = 22
 SIZES = (4, 5)
-#: An n-gram counts as evidence if it is this many times likelier in one class.
-LEAST_RATIO = 4.0
+#: An n-gram counts as evidence if it is this many times likelier in one class, and in this many labelled documents.
+LEAST_RATIO, LEAST_DOCUMENTS = 4.0, 3
 
 _SPACE_OR_CAPITAL = np.arange(128, dtype=np.uint32)
 _SPACE_OR_CAPITAL[[9, 10, 11, 12, 13]] = 32
@@ -55,7 +55,7 @@ def distinct_active(hashes: np.ndarray, rows: np.ndarray, active: np.ndarray) ->
     return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
-def log_ratios(batches) -> bytes:
+def log_ratios(batches, least_ratio: float = LEAST_RATIO, least_documents: int = LEAST_DOCUMENTS) -> bytes:
     """Naive Bayes log-count ratio of every hashed n-gram; 0 where it is weak evidence."""
     counts, docs = np.ones((2, 1 << BITS), np.float32), np.full(2, 2.0)
     for batch in batches:
@@ -67,8 +67,8 @@ def log_ratios(batches) -> bytes:
             for label in (0, 1):
                 counts[label] += np.bincount(keys[of == label] & ((1 << BITS) - 1), minlength=1 << BITS)
     ratio = np.log(counts[1] / docs[1]) - np.log(counts[0] / docs[0])
-    seen = counts.sum(axis=0) >= 5
-    return np.where(seen & (np.abs(ratio) >= np.log(LEAST_RATIO)), ratio, 0).astype(np.float32).tobytes()
+    seen = counts.sum(axis=0) - 2 >= least_documents  # each class starts at one
+    return np.where(seen & (np.abs(ratio) >= np.log(least_ratio)), ratio, 0).astype(np.float32).tobytes()
 
 
 def fit(batches, ratios: np.ndarray, epochs: int = 20, rate: float = 0.1, l2: float = 1e-4) -> bytes:
@@ -102,17 +102,21 @@ def score_texts(column: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = None,
-                   max_rows: int = 20_000) -> DataFrame:
+                   max_rows: int = 20_000, least_ratio: float = LEAST_RATIO,
+                   least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Fit on labelled documents and score all: ``(doc_id, score, predicted)``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 toxic, 0 not). At most about
-    ``max_rows`` labelled documents are learned from. Null texts score like
-    empty ones. Without any label every text scores 0.5.
+    ``max_rows`` labelled documents are learned from. N-grams in fewer than
+    ``least_documents`` of them, or less than ``least_ratio`` times likelier in
+    one class, have no weight: rare or even ones would fit chance. With 1 for
+    both, all n-grams of the sample count. Null texts score like empty ones.
+    Without any label every text scores 0.5.
     """
     context = docs.sparkSession.sparkContext
     sample = labelled_sample(docs, labels, "toxic", training, max_rows)
     weights = np.zeros((1 << BITS) + 1, np.float32)
-    if model := fitted(sample, log_ratios):
+    if model := fitted(sample, lambda batches: log_ratios(batches, least_ratio, least_documents)):
         ratios = context.broadcast(np.frombuffer(model, np.float32))
         if model := fitted(sample, lambda batches: fit(batches, ratios.value)):
             weights = np.frombuffer(model, np.float32)

@@ -238,3 +238,13 @@ def test_archive_keeps_payloads_of_pages_that_share_an_id(spark, tmp_path):
     rows = archive.read_archive(spark.read.parquet(str(tmp_path / "index"))).collect()
     assert sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in rows) == [
         (1, "response", 0), (1, "revisit", 2), (1, "revisit", 3), (2, "response", 0), (3, "response", 0)]
+
+
+@pytest.mark.parametrize("score, label", [(quality.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
+def test_fits_do_not_depend_on_how_rows_are_dealt(spark, score, label):
+    rng = random.Random(13)
+    docs = documents(spark, [sentences(rng, 30) + (" awfulness" if i % 2 else "") for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], f"doc_id long, {label} int")
+    found = [{r.doc_id: r.score for r in score(docs.repartition(n, order), labels).collect()}
+             for n, order in ((2, "text"), (7, "doc_id"))]
+    assert found[0] == found[1]

@@ -497,6 +497,75 @@ FROM claims WHERE claim_status = 'APPROVED' GROUP BY ALL"""
 
 CLAIMS_STREAM_INGEST = "SELECT DISTINCT * FROM claims"
 
+POTENTIAL_CHANGE_DRIVERS = f"""WITH {_matches_cte('2024-12-31', 'a')}, {_matches_cte('2025-12-31', 'b')},
+t AS (SELECT vin, part_number, market_code, max(y) = 2025 AS new_fit, min(y) = 2024 AS old_fit
+      FROM (SELECT *, 2024 AS y FROM a UNION ALL SELECT *, 2025 AS y FROM b) GROUP BY 1, 2, 3),
+f AS (SELECT row_number() OVER () AS fleet_row, vin, market_code, vehicle_age_years,
+             valid_from <= DATE '2024-12-31' AND (valid_to IS NULL OR valid_to >= DATE '2024-01-01') AS old_row,
+             valid_from <= DATE '2025-12-31' AND (valid_to IS NULL OR valid_to >= DATE '2025-01-01') AS new_row
+      FROM fleet WHERE is_active),
+p AS (SELECT t.*, f.old_row, f.new_row,
+             coalesce((SELECT sum(annual_replacement_rate) FROM replacement_rates r
+                       WHERE r.is_active AND r.part_number = t.part_number AND r.market_code = t.market_code
+                         AND f.vehicle_age_years BETWEEN r.age_min_years AND r.age_max_years), 0.0) AS qty
+      FROM t JOIN f ON f.vin = t.vin AND f.market_code = t.market_code)
+SELECT market_code, part_number,
+       coalesce(sum(qty) FILTER (WHERE old_fit AND old_row), 0.0) AS potential_2024_qty,
+       coalesce(sum(qty) FILTER (WHERE new_fit AND new_row), 0.0) AS potential_2025_qty,
+       coalesce(sum(qty) FILTER (WHERE new_fit AND NOT old_fit AND old_row), 0.0) AS fitment_gained_qty,
+       coalesce(sum(qty) FILTER (WHERE old_fit AND NOT new_fit AND old_row), 0.0) AS fitment_lost_qty,
+       coalesce(sum(qty) FILTER (WHERE new_fit AND new_row AND NOT old_row), 0.0) AS fleet_gained_qty,
+       coalesce(sum(qty) FILTER (WHERE new_fit AND old_row AND NOT new_row), 0.0) AS fleet_lost_qty
+FROM p WHERE (old_fit AND old_row) OR (new_fit AND old_row) OR (new_fit AND new_row) GROUP BY ALL"""
+
+BUILD_YEAR_CLAIM_RATIO = f"""WITH {_matches_cte()},
+built AS (SELECT vin, year(min(built_on)) AS build_year FROM vehicle_builds
+          WHERE built_on <> DATE '1900-01-01' GROUP BY vin),
+vehicle_year AS (
+  SELECT DISTINCT m.vin, m.part_number, b.build_year, y.y FROM matches m
+  JOIN (SELECT unnest(range(2021, 2026)) AS y) y ON true
+  JOIN built b ON b.vin = m.vin AND b.build_year <= y.y
+  JOIN fleet f ON f.vin = m.vin AND f.market_code = m.market_code AND f.is_active
+   AND f.valid_from <= make_date(y.y, 12, 31) AND (f.valid_to IS NULL OR f.valid_to >= make_date(y.y, 1, 1))),
+counted AS (
+  SELECT v.*, v.y - v.build_year AS age, coalesce(c.n, 0) AS n FROM vehicle_year v
+  LEFT JOIN (SELECT vin, part_number, year(claim_date) AS y, count(*) AS n FROM claims
+             WHERE claim_status = 'APPROVED' AND replacement_qty > 0 GROUP BY ALL) c
+    ON c.vin = v.vin AND c.part_number = v.part_number AND c.y = v.y),
+expected AS (SELECT part_number, age, sum(n) / count(*) AS rate FROM counted GROUP BY ALL)
+SELECT part_number, CAST(build_year AS INTEGER) AS build_year, count(*) AS vehicle_years,
+       CAST(sum(n) AS BIGINT) AS claim_count, sum(rate) AS expected_claim_count,
+       CASE WHEN sum(rate) > 0 THEN sum(n) / sum(rate) END AS claim_ratio
+FROM counted JOIN expected USING (part_number, age) GROUP BY ALL"""
+
+QUARANTINED_MARKET_SHARE = f"""WITH {_matches_cte()},
+one_row AS (SELECT vin, market_code, vehicle_age_years FROM fleet
+  WHERE is_active AND valid_from <= DATE '2025-12-31' AND (valid_to IS NULL OR valid_to >= DATE '2025-01-01')
+  QUALIFY row_number() OVER (PARTITION BY vin, market_code
+                             ORDER BY valid_from DESC, vehicle_age_years DESC NULLS LAST) = 1),
+numbered AS (SELECT row_number() OVER () AS id, * FROM replacement_rates WHERE is_active AND age_min_years <= age_max_years),
+clean AS (SELECT * FROM numbered a WHERE NOT EXISTS (
+  SELECT 1 FROM numbered b WHERE b.id <> a.id AND b.part_number = a.part_number AND b.market_code = a.market_code
+     AND b.age_min_years <= a.age_max_years AND a.age_min_years <= b.age_max_years)),
+vehicle AS (
+  SELECT m.market_code, m.part_number, r.annual_replacement_rate AS rate
+  FROM (SELECT DISTINCT vin, part_number, market_code FROM matches) m
+  JOIN one_row f ON f.vin = m.vin AND f.market_code = m.market_code
+  LEFT JOIN clean r ON r.part_number = m.part_number AND r.market_code = m.market_code
+   AND f.vehicle_age_years BETWEEN r.age_min_years AND r.age_max_years),
+potential AS (SELECT market_code, part_number, count(*) AS eligible_vehicle_count,
+                     count(*) FILTER (WHERE rate IS NULL) AS uncovered_vehicle_count,
+                     sum(rate) AS total_market_potential_qty FROM vehicle GROUP BY ALL),
+c AS (SELECT market_code, part_number, sum(replacement_qty) AS qty FROM (SELECT DISTINCT * FROM claims)
+      WHERE claim_status = 'APPROVED' AND year(claim_date) = 2025 GROUP BY ALL),
+s AS (SELECT market_code, part_number, sum(sold_qty) AS qty FROM (SELECT DISTINCT * FROM commercial_sales)
+      WHERE year(sale_date) = 2025 GROUP BY ALL)
+SELECT p.market_code, p.part_number, 2025 AS reporting_year, eligible_vehicle_count, uncovered_vehicle_count,
+       total_market_potential_qty, coalesce(c.qty, 0.0) AS warranty_claim_qty, s.qty AS commercial_sales_qty,
+       CASE WHEN total_market_potential_qty > 0 THEN 100.0 * s.qty / total_market_potential_qty END
+         AS captured_market_share_pct
+FROM potential p LEFT JOIN c USING (market_code, part_number) LEFT JOIN s USING (market_code, part_number)"""
+
 ALL: dict[str, str] = {
     "match_fitment": MATCH_FITMENT,
     "match_exact": MATCH_EXACT,
@@ -538,6 +607,9 @@ ALL: dict[str, str] = {
     "market_potential_outlook": MARKET_POTENTIAL_OUTLOOK,
     "observed_replacement_rates": OBSERVED_REPLACEMENT_RATES,
     "incremental_applicability": MATCH_FITMENT,
+    "potential_change_drivers": POTENTIAL_CHANGE_DRIVERS,
+    "build_year_claim_ratio": BUILD_YEAR_CLAIM_RATIO,
+    "quarantined_market_share": QUARANTINED_MARKET_SHARE,
     "duplicate_claim_lines": DUPLICATE_CLAIM_LINES,
     "fleet_interval_overlaps": FLEET_INTERVAL_OVERLAPS,
     "vehicle_snapshot_conflicts": VEHICLE_SNAPSHOT_CONFLICTS,

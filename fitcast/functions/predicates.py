@@ -68,6 +68,16 @@ def has_all_options(required: Column, installed: Column) -> Column:
     return (F.size(req) == 0) | (F.size(F.array_except(req, inst)) == 0)
 
 
+def option_bits(options: Column) -> Column:
+    """One of 64 bits, chosen by hash, for every option in a list (a null element has a bit too).
+
+    A list can only hold all options of another if it has all of the other's
+    bits, which is much cheaper to test than :func:`has_all_options`.
+    """
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(x), F.lit(64)).cast("int"))
+    return F.aggregate(options, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(bit(x)))
+
+
 def pair_hash(*cols: str | Column) -> Column:
     """Deterministic 64-bit hash of values, independent of row order and partitioning."""
     return F.xxhash64(*cols)

@@ -9,7 +9,7 @@ Plan shape. Instead of four joins (one per wildcard class), each vehicle is
 expanded into its probe keys ``(bm, br)``, ``(bm, *)``, ``(*, br)`` and
 ``(*, *)``, each for its own market and for "any market", and joined once on
 ``model_type`` plus null-safe BM/BR/market keys; the option test is the only
-residual condition of that join. The rules side
+residual condition of that join, and pairs that hashed option bits rule out skip it. The rules side
 is catalogue-sized and broadcast after a row-count check, so the vehicle side
 is never shuffled by the join and the hot model (a fifth of all vehicles) does
 not concentrate in one task. Vehicles are hash-partitioned by VIN up front:
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.predicates import has_all_options, in_force
+from ..functions.predicates import has_all_options, in_force, option_bits
 from ..sources.schemas import MATCH_COLUMNS
 from .common import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, has_at_most,
                      replicate_for_salt, salt_column, shuffle_partitions)
@@ -113,11 +113,11 @@ def vehicle_probes(vehicles: DataFrame,
     probes = F.filter(F.array(*[slots[c] for c in classes]), lambda x: x.isNotNull())
     markets = F.when(mk.isNotNull(), F.array(mk, _null_str())).otherwise(F.array(_null_str()))
     return (vehicles.where(F.col("model_type").isNotNull())
-            .select("vin", "market_code", "model_type",
-                    F.coalesce("installed_options", F.array().cast("array<string>"))
-                    .alias("installed_options"),
+            .withColumn("installed_options", F.coalesce("installed_options", F.array().cast("array<string>")))
+            .withColumn("installed_bits", option_bits(F.col("installed_options")))  # once per vehicle, before it is expanded
+            .select("vin", "market_code", "model_type", "installed_options", "installed_bits",
                     F.explode(probes).alias("probe"), markets.alias("_markets"))
-            .select("vin", "market_code", "model_type", "installed_options",
+            .select("vin", "market_code", "model_type", "installed_options", "installed_bits",
                     "probe.probe_bm", "probe.probe_br", F.explode("_markets").alias("probe_market")))
 
 
@@ -126,6 +126,7 @@ def _fit_condition(v: DataFrame, r: DataFrame) -> F.Column:
             & v["probe_bm"].eqNullSafe(r["rule_bm"])
             & v["probe_br"].eqNullSafe(r["rule_br"])
             & v["probe_market"].eqNullSafe(r["rule_market"])
+            & (r["required_bits"].bitwiseAND(F.bitwise_not(v["installed_bits"])) == 0)
             & has_all_options(r["required_options"], v["installed_options"]))
 
 
@@ -179,6 +180,7 @@ def join_rules(vehicles: DataFrame, r: DataFrame, broadcast: bool,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Vehicle probes joined to the rules that fit them, by broadcast or by a salted shuffle."""
     v = vehicle_probes(vehicles, classes)
+    r = r.withColumn("required_bits", option_bits(F.col("required_options")))
     if broadcast:
         return v.join(F.broadcast(r), _fit_condition(v, r), "inner")
     v = v.withColumn("salt", salt_column("vin", salt_buckets))

@@ -46,10 +46,14 @@ def duplicate_key_rows(df: DataFrame, keys: list[str]) -> DataFrame:
                  .cast("bigint").alias("violation_count")))
 
 
+def any_null(cols: list[str]) -> F.Column:
+    """Aggregate: number of rows with a null in any of ``cols``."""
+    return F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])).cast("bigint")
+
+
 def null_required_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Number of rows with a null in any of ``cols``, as one row."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    return df.agg(F.count_if(any_null).cast("bigint").alias("violation_count"))
+    return df.agg(any_null(cols).alias("violation_count"))
 
 
 def check_contract(tables: dict[str, DataFrame]) -> DataFrame:
@@ -173,40 +177,30 @@ def fleet_interval_overlaps(fleet: DataFrame) -> DataFrame:
     """Per VIN, unordered pairs of distinct active fleet rows whose intervals share a
     day, and how many of those pairs span two markets.
 
-    Sweep: each interval is a +1 event at its start and a -1 event the day
-    after its end (ends sort before starts on the same day). The number of
-    intervals open when an interval starts is the number of earlier intervals
-    it overlaps, so the sum over starts counts every overlapping pair once.
-    Same-market pairs are the same sweep per (vin, market).
+    Intervals are first summed to starts and ends per VIN, market and day, so
+    a window holds at most one row per day however many rows a VIN has. On a
+    day, each of its starts overlaps the intervals still open (an interval is
+    closed on the day after its end) and the other starts of that day.
     """
     rows = (fleet.where(F.col("is_active")).distinct()
             .where(F.col("valid_from").isNotNull()
-                   & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from"))))
-            .withColumn("_id", F.monotonically_increasing_id()))
-    far = F.lit("9999-12-31").cast("date")
-    events = rows.select(
-        "vin", "market_code", "_id",
-        F.explode(F.array(
-            F.struct(F.col("valid_from").alias("t"), F.lit(1).alias("kind"),
-                     F.lit(1).alias("delta")),
-            F.struct(F.coalesce(F.date_add("valid_to", 1), far).alias("t"),
-                     F.lit(0).alias("kind"), F.lit(-1).alias("delta")))).alias("e"))
-    events = events.select("vin", "market_code", "_id", "e.t", "e.kind", "e.delta")
-
-    def opened_before(part: list[str]) -> F.Column:
-        w = (Window.partitionBy(*part).orderBy("t", "kind", "_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(F.sum("delta").over(w), F.lit(0))
-
-    swept = (events.withColumn("_all", opened_before(["vin"]))
-             .withColumn("_same", opened_before(["vin", "market_code"])))
-    starts = swept.where(F.col("kind") == 1)
-    return (starts.groupBy("vin")
-            .agg(F.sum("_all").cast("bigint").alias("overlap_pairs"),
-                 F.sum("_same").cast("bigint").alias("_same_pairs"))
-            .where(F.col("overlap_pairs") > 0)
-            .select("vin", "overlap_pairs",
-                    (F.col("overlap_pairs") - F.col("_same_pairs")).alias("cross_market_pairs")))
+                   & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))))
+    days = F.array(F.struct(F.col("valid_from").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                   F.struct(F.date_add("valid_to", 1).alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
+    per_day = (rows.select("vin", "market_code", F.inline(days)).where("day is not null")
+               .groupBy("vin", "market_code", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+
+    def pairs(events: DataFrame, keys: list[str], name: str) -> DataFrame:
+        until = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        starts = F.col("starts")
+        still_open = F.sum(starts - F.col("ends")).over(until) - starts
+        found = events.withColumn("_pairs", starts * still_open + F.floor(starts * (starts - 1) / 2))
+        return found.groupBy("vin").agg(F.sum("_pairs").cast("bigint").alias(name))
+
+    per_vin = per_day.groupBy("vin", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    every = pairs(per_vin, ["vin"], "overlap_pairs").where("overlap_pairs > 0")
+    return every.join(pairs(per_day, ["vin", "market_code"], "_same_pairs"), "vin").select(
+        "vin", "overlap_pairs", (F.col("overlap_pairs") - F.col("_same_pairs")).alias("cross_market_pairs"))
 
 
 def vehicle_snapshot_conflicts(vehicles: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REPORTING_YEAR
 from ..operators import fitment as fit
 from ..operators import market as mk
+from ..operators import quality as q
 from ..sources.releases import Releases
 from ..sources.schemas import read_sources
 
@@ -140,12 +141,11 @@ def potential_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-market totals across parts, vehicles counted once per market."""
     s = _sources(spark, base_dir, *_ALL)
-    eligible = _eligible(s)
-    potential = mk.market_potential(mk.attach_rates(eligible, s["replacement_rates"]))
+    potential = mk.potential_by_year(_matches(s), s["fleet"], s["replacement_rates"], [REPORTING_YEAR], once_per_market=True)
     metrics = mk.captured_share(mk.attach_actuals(
         potential, mk.claim_totals(s["claims"], REPORTING_YEAR),
         mk.sales_totals(s["commercial_sales"], REPORTING_YEAR)), REPORTING_YEAR)
-    return mk.market_rollup(metrics, eligible)
+    return mk.market_rollup(metrics)
 
 
 def approx_eligible_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +222,8 @@ def run_market_job(spark: SparkSession, base_dir: str, catalog: str = "spark_cat
     mismatch; compute and write the market metrics from the written
     applicability table (so the match is computed once); write the sources
     unchanged; read every table back and store its row count in the table
-    ``published_row_counts``.
+    ``published_row_counts``. Source rows that lack a required value are counted
+    while they are written, and stored in ``published_null_rows``.
 
     Returns ``(metrics read back, row counts)``.
     """
@@ -242,8 +243,12 @@ def run_market_job(spark: SparkSession, base_dir: str, catalog: str = "spark_cat
     metrics = mk.market_metrics(applicability, s["fleet"], s["replacement_rates"],
                                 s["claims"], s["commercial_sales"], year)
     names += publish_tables({"market_potential_share": metrics}, catalog, schema, fmt)
-    names += publish_tables({t: s[src] for t, src in PUBLISHED_SOURCES.items()},
-                            catalog, schema, fmt)
+    nulls = {t: Observation(t) for t in PUBLISHED_SOURCES}
+    names += publish_tables({t: s[src].observe(nulls[t], q.any_null(q.REQUIRED[src]).alias("null_required_rows"))
+                             for t, src in PUBLISHED_SOURCES.items()}, catalog, schema, fmt)
+    measured = spark.createDataFrame([(t, seen.get["null_required_rows"]) for t, seen in nulls.items()],
+                                     "table_name string, null_required_rows long")
+    publish_tables({"published_null_rows": measured}, catalog, schema, fmt)
     short = ["applicability", "market_potential_share", *PUBLISHED_SOURCES]
     counts = publish_tables({"published_row_counts": table_row_counts(spark, dict(zip(short, names)))},
                             catalog, schema, fmt)

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
+import xxhash
 
 from fitcast.operators import audit, quality
 from fitcast.plans import market_jobs
@@ -29,3 +29,15 @@ def test_bad_identifiers_write_nothing(spark, tmp_path):
         with pytest.raises(ValueError):
             publish_tables({"fine": one, table: one}, "spark_catalog", schema, location=str(tmp_path / "w"))
     assert not spark.catalog.databaseExists("identifier_test")
+
+
+def test_pair_checksum_equals_one_computed_in_python(spark):
+    pairs = [(f"vehicle {i}", f"part {j}") for i in range(20) for j in range(7)]
+    expected = 0
+    for vin, part in pairs:
+        expected ^= xxhash.xxh64_intdigest(part, seed=xxhash.xxh64_intdigest(vin, seed=42))
+    signed = expected - (1 << 64) if expected >> 63 else expected
+    df = spark.createDataFrame(pairs, "vin string, part_number string")
+    assert tuple(audit.pair_checksum(df).first()) == (len(pairs), signed)
+    assert audit.pair_checksum(df.repartition(5)).first() == audit.pair_checksum(df).first()
+    assert audit.pair_checksum(df.limit(0)).first()["checksum"] == 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.predicates import in_year
-from .market import PAIR, active_rates, combined_dates, count_years, fleet_on_years, one_fleet_row
+from .market import PAIR, active_rates, combined_dates, fleet_on_years, one_fleet_row
 
 
 def served_years(fitting: DataFrame, fleet: DataFrame, years: list[int]) -> DataFrame:

@@ -171,10 +171,10 @@ def _fit_group(models: tuple[str, ...], horizon: int, season: int, backtest_leng
             if n - k >= min_train:
                 cuts.append((m0 + n - 1 - k, n - k))
         rows = []
-        for origin, size in cuts:
-            steps = horizon if origin is None else min(horizon, n - size)
-            for model in models:
-                yhat, status = md.fit_forecast(model, y[:size], steps, season)
+        ahead = [(size, horizon if origin is None else min(horizon, n - size)) for origin, size in cuts]
+        for model in models:
+            fits = md.fit_forecasts(model, y, ahead, season)
+            for (origin, _), (size, steps), (yhat, status) in zip(cuts, ahead, fits):
                 for h in range(steps):
                     rows.append((sid, model, origin, m0 + size + h, float(yhat[h]), status))
         return pd.DataFrame(rows, columns=["series_id", "model", "origin_m", "m", "yhat",

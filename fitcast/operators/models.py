@@ -1,14 +1,14 @@
 """Per-series model fits used inside the grouped forecast step.
 
-Small NumPy routines, called once per series and origin from
-``applyInPandas``:
+Small NumPy routines, called once per series from ``applyInPandas``:
 
 * ``ets``: exponential smoothing in innovations state-space form (Hyndman,
   Koehler, Snyder and Grose, 2002) over trend N/A/damped and season N/A/M,
   each with additive and multiplicative errors. Smoothing parameters are
   searched on a fixed grid, evaluated for all grid points at once; initial
   states come from a classical decomposition of the first seasons. The model
-  with the lowest AICc wins.
+  with the lowest AICc wins. Backtest origins share one run over the months,
+  as each only needs the states that the run has when it passes there.
 * ``arima``: seasonal ARIMA following Hyndman and Khandakar (2008):
   seasonal differencing when the seasonal strength exceeds 0.64, first
   differencing when a KPSS test rejects level stationarity, then an order
@@ -70,8 +70,8 @@ def _initial_states(y: np.ndarray, trend: bool, season: str, m: int):
     return level, slope, np.zeros(0)
 
 
-def _ets_grid(y: np.ndarray, trend: str, season: str, m: int):
-    """Run one ETS form for every grid point; return per-point objectives and final states."""
+def _ets_grid(y: np.ndarray, trend: str, season: str, m: int, sizes: list[int]) -> dict[int, dict]:
+    """Run one ETS form for every grid point; per-point objectives and states after each of ``sizes`` months."""
     has_trend = trend != "N"
     grids = [_ALPHAS]
     grids.append(_BETA_FRACTIONS if has_trend else np.array([0.0]))
@@ -87,8 +87,9 @@ def _ets_grid(y: np.ndarray, trend: str, season: str, m: int):
     rel = np.zeros(k)
     logf = np.zeros(k)
     ok = np.ones(k, dtype=bool)
+    found = {}
     with np.errstate(all="ignore"):
-        for t, yt in enumerate(y):
+        for t, yt in enumerate(y[:max(sizes)]):
             base = lvl + phi * slope
             if season == "N":
                 fc = base
@@ -112,9 +113,11 @@ def _ets_grid(y: np.ndarray, trend: str, season: str, m: int):
             rel += (e / fc) ** 2
             logf += np.log(np.abs(fc))
             ok &= np.isfinite(fc)
-    return dict(alpha=a, beta=beta, gamma=gamma, phi=phi, level=lvl, slope=slope,
-                seas=seas, sse=np.where(ok, sse, np.inf), rel=np.where(ok, rel, np.inf),
-                logf=np.where(ok, logf, np.inf))
+            if t + 1 in sizes:
+                found[t + 1] = dict(phi=phi, level=lvl, slope=slope, seas=None if seas is None else seas.copy(),
+                                    sse=np.where(ok, sse, np.inf), rel=np.where(ok, rel, np.inf),
+                                    logf=np.where(ok, logf, np.inf))
+    return found
 
 
 def _ets_forecast(state: dict, i: int, trend: str, season: str, n: int, h: int, m: int):
@@ -128,34 +131,31 @@ def _ets_forecast(state: dict, i: int, trend: str, season: str, n: int, h: int,
     return base + s if season == "A" else base * s
 
 
-def ets(y: np.ndarray, h: int, m: int) -> np.ndarray:
-    """Forecast of the ETS form with the lowest AICc."""
-    n = len(y)
-    positive = bool(np.all(y > 0))
-    best = (np.inf, None)
-    tiny = 1e-12 * max(1.0, float(np.mean(y * y)))
+def ets(y: np.ndarray, cuts: list[tuple[int, int]], m: int) -> list[np.ndarray | None]:
+    """Forecast of the ETS form with the lowest AICc for each cut ``(months known, steps ahead)``, None without any."""
+    best = {n: (np.inf, None) for n, _ in cuts}
+    steps = dict(cuts)
+    positive = {n: bool(np.all(y[:n] > 0)) for n in best}
+    tiny = {n: 1e-12 * max(1.0, float(np.mean(y[:n] * y[:n]))) for n in best}
     for trend in ("N", "A", "Ad"):
         for season in ("N", "A", "M"):
-            if season != "N" and n < 2 * m:
-                continue
-            if season == "M" and not positive:
-                continue
-            st = _ets_grid(y, trend, season, m)
+            sizes = [n for n in best if (season == "N" or n >= 2 * m) and (season != "M" or positive[n])]
+            # Initial states come from the first four months or two seasons; shorter histories have their own.
+            runs = [[n for n in sizes if n >= 4], *([n] for n in sizes if n < 4)]
+            states = {n: st for run in runs if run for n, st in _ets_grid(y[:max(run)], trend, season, m, run).items()}
             k = (1 + (trend != "N") + (season != "N") + (trend == "Ad")
                  + 1 + (trend != "N") + ((m - 1) if season != "N" else 0) + 1)
-            # Additive errors: n log(SSE / n); multiplicative: relative errors plus log|yhat|.
-            objectives = [("A", n * np.log(np.maximum(st["sse"], tiny) / n))]
-            if positive:
-                objectives.append(("M", n * np.log(np.maximum(st["rel"], 1e-300) / n)
-                                   + 2 * st["logf"]))
-            for _, obj in objectives:
-                i = int(np.argmin(obj))
-                score = _aicc(float(obj[i]), k, n)
-                if score < best[0]:
-                    best = (score, _ets_forecast(st, i, trend, season, n, h, m))
-    if best[1] is None:
-        raise ValueError("no ETS form could be fitted")
-    return best[1]
+            for n, st in states.items():
+                # Additive errors: n log(SSE / n); multiplicative: relative errors plus log|yhat|.
+                objectives = [n * np.log(np.maximum(st["sse"], tiny[n]) / n)]
+                if positive[n]:
+                    objectives.append(n * np.log(np.maximum(st["rel"], 1e-300) / n) + 2 * st["logf"])
+                for obj in objectives:
+                    i = int(np.argmin(obj))
+                    score = _aicc(float(obj[i]), k, n)
+                    if score < best[n][0]:
+                        best[n] = (score, _ets_forecast(st, i, trend, season, n, steps[n], m))
+    return [best[n][1] for n, _ in cuts]
 
 
 def _kpss_stat(x: np.ndarray) -> float:
@@ -199,21 +199,28 @@ def _first_fitted(n: int, ar: list[int], ma: list[int]) -> tuple[int, int]:
     return long_p, max([0] + ar + ma) + (long_p if ma else 0)
 
 
-def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool, scored_from: int):
+def _innovations(x: np.ndarray, long_p: int) -> np.ndarray:
+    """Residuals of an AR of order ``long_p``, 0 in the months before it can be fitted."""
+    xa = _lag_matrix(x, list(range(1, long_p + 1)), long_p)
+    xa = np.column_stack([np.ones(len(xa)), xa])
+    coef, *_ = np.linalg.lstsq(xa, x[long_p:], rcond=None)
+    innov = np.zeros(len(x))
+    innov[long_p:] = x[long_p:] - xa @ coef
+    return innov
+
+
+def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool, scored_from: int,
+              innovations: dict[int, np.ndarray]):
     """Hannan-Rissanen: long AR for innovations, then least squares on lags and innovations.
 
-    The error variance is taken from month ``scored_from`` on.
+    The error variance is taken from month ``scored_from`` on. Orders with a
+    long AR of the same length share its ``innovations``.
     """
     n = len(x)
     long_p, start = _first_fitted(n, ar, ma)
-    if ma:
-        xa = _lag_matrix(x, list(range(1, long_p + 1)), long_p)
-        xa = np.column_stack([np.ones(len(xa)), xa])
-        coef, *_ = np.linalg.lstsq(xa, x[long_p:], rcond=None)
-        innov = np.zeros(n)
-        innov[long_p:] = x[long_p:] - xa @ coef
-    else:
-        innov = np.zeros(n)
+    if ma and long_p not in innovations:
+        innovations[long_p] = _innovations(x, long_p)
+    innov = innovations[long_p] if ma else np.zeros(n)
     cols = [_lag_matrix(x, ar, start), _lag_matrix(innov, ma, start)]
     if const:
         cols.insert(0, np.ones((n - start, 1)))
@@ -223,16 +230,19 @@ def _arma_fit(x: np.ndarray, ar: list[int], ma: list[int], const: bool, scored_f
     phi = beta[int(const): int(const) + len(ar)]
     theta = beta[int(const) + len(ar):]
     # Conditional residuals with the fitted coefficients.
-    resid = np.zeros(n)
-    for t in range(n):
-        pred = c
-        for coef_, lag in zip(phi, ar):
-            if t - lag >= 0:
-                pred += coef_ * x[t - lag]
-        for coef_, lag in zip(theta, ma):
-            if t - lag >= 0:
-                pred += coef_ * resid[t - lag]
-        resid[t] = x[t] - pred
+    pred = np.full(n, c, dtype=float)
+    for coef_, lag in zip(phi, ar):
+        pred[lag:] += coef_ * x[:n - lag]
+    if ma:
+        terms, actual, resid = list(zip(theta.tolist(), ma)), x.tolist(), []
+        for t, value in enumerate(pred.tolist()):  # each month needs the residuals before it
+            for coef_, lag in terms:
+                if t >= lag:
+                    value += coef_ * resid[t - lag]
+            resid.append(actual[t] - value)
+        resid = np.array(resid)
+    else:
+        resid = x - pred
     used = resid[scored_from:]
     sigma2 = float(np.mean(used * used))
     return c, phi, theta, resid, sigma2, len(used)
@@ -277,9 +287,10 @@ def arima(y: np.ndarray, h: int, m: int) -> np.ndarray:
     orders = [o for o in orders if len(x) - _first_fitted(len(x), *o)[1] >= min(16, len(x) // 2)]
     scored_from = max((_first_fitted(len(x), *o)[1] for o in orders), default=0)
     floor = 1e-12 * np.mean(x * x) + np.finfo(float).tiny
+    innovations: dict[int, np.ndarray] = {}
     for ar, ma in orders:
         try:
-            c, phi, theta, resid, sigma2, n_used = _arma_fit(x, ar, ma, const, scored_from)
+            c, phi, theta, resid, sigma2, n_used = _arma_fit(x, ar, ma, const, scored_from, innovations)
         except (ValueError, np.linalg.LinAlgError):
             continue
         if not np.isfinite(sigma2):
@@ -300,20 +311,33 @@ def arima(y: np.ndarray, h: int, m: int) -> np.ndarray:
     return np.array(hist[n:])
 
 
-_MODELS = {"seasonal_naive": seasonal_naive, "ets": ets, "arima": arima}
+_MODELS = {"seasonal_naive": seasonal_naive, "arima": arima}
 
 
-def fit_forecast(model: str, y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
-    """Forecast ``h`` steps with ``model``; on failure, seasonal naive with status 'fallback'.
+def fit_forecasts(model: str, y: np.ndarray, cuts: list[tuple[int, int]], m: int) -> list[tuple[np.ndarray, str]]:
+    """Forecast and status for each cut ``(months known, steps ahead)`` of a series, months known differing.
 
-    Demand isn't negative, so forecasts below zero become zero.
+    Where ``model`` fails, the forecast is seasonal naive and the status says
+    so. Demand isn't negative, so forecasts below zero become zero.
     """
-    if h <= 0:
-        return np.zeros(0), "ok"
-    try:
-        out = np.asarray(_MODELS[model](np.asarray(y, dtype=float), h, m), dtype=float)
-        if out.shape == (h,) and np.all(np.isfinite(out)):
-            return np.maximum(out, 0.0), "ok"
-    except (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError):
-        pass
-    return seasonal_naive(y, h, m), "fallback_seasonal_naive"
+    y = np.asarray(y, dtype=float)
+    ahead = [cut for cut in cuts if cut[1] > 0]
+    smoothed = dict(zip(ahead, ets(y, ahead, m))) if model == "ets" and ahead else {}
+
+    def forecast(size: int, h: int) -> tuple[np.ndarray, str]:
+        if h <= 0:
+            return np.zeros(0), "ok"
+        try:
+            out = smoothed[size, h] if model == "ets" else np.asarray(_MODELS[model](y[:size], h, m), dtype=float)
+            if out is not None and out.shape == (h,) and np.all(np.isfinite(out)):
+                return np.maximum(out, 0.0), "ok"
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError):
+            pass
+        return seasonal_naive(y[:size], h, m), "fallback_seasonal_naive"
+
+    return [forecast(*cut) for cut in cuts]
+
+
+def fit_forecast(model: str, y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
+    """Forecast ``h`` steps from the whole series, as :func:`fit_forecasts`."""
+    return fit_forecasts(model, y, [(len(y), h)], m)[0]

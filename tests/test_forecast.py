@@ -244,3 +244,15 @@ def test_refresh_fits_changed_series_only(spark, tmp_path):
     evaluations = [sorted(map(tuple, spark.read.parquet(f"{d}/evaluation").select("series_id", "model", "origin", "smape").collect()))
                    for d in (second, full)]
     assert evaluations[0] == evaluations[1]
+
+
+def test_backtest_origins_share_one_smoothing_run(monkeypatch):
+    y = 5 + np.arange(60) % 12 + np.random.default_rng(3).poisson(2, 60).astype(float)
+    cuts = [(60, 12), (48, 12), (54, 6), (3, 2)]
+    alone = {(model, cut): md.fit_forecasts(model, y, [cut], 12)[0] for model in ("ets", "arima") for cut in cuts}
+    runs, grid = [], md._ets_grid
+    monkeypatch.setattr(md, "_ets_grid", lambda y, *form: runs.append(len(y)) or grid(y, *form))
+    for model in ("ets", "arima"):
+        for cut, (yhat, status) in zip(cuts, md.fit_forecasts(model, y, cuts, 12)):
+            assert status == alone[model, cut][1] and np.array_equal(yhat, alone[model, cut][0])
+    assert sorted(runs) == [3] * 3 + [60] * 9  # a run per form, and one more where the history is under four months

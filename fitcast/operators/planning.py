@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.predicates import in_year
-from .market import PAIR, active_rates, combined_dates, fleet_on_years, one_fleet_row
+from .market import PAIR, active_rates, combined_dates, fleet_on_years, join_by_vin, one_fleet_row
 
 
 def served_years(fitting: DataFrame, fleet: DataFrame, years: list[int]) -> DataFrame:
@@ -22,7 +22,7 @@ def served_years(fitting: DataFrame, fleet: DataFrame, years: list[int]) -> Data
     Bits of ``in_years`` are the years in which a fleet row of the vehicle and market is in service.
     """
     in_years = fleet_on_years(fleet, years).groupBy("vin", "market_code").agg(F.bit_or("in_years").alias("in_years"))
-    return combined_dates(fitting).join(in_years, ["vin", "market_code"])
+    return join_by_vin(combined_dates(fitting), in_years)
 
 
 def potential_changes(fitting: DataFrame, fleet: DataFrame, rates: DataFrame, before: int, after: int) -> DataFrame:
@@ -40,7 +40,7 @@ def potential_changes(fitting: DataFrame, fleet: DataFrame, rates: DataFrame, be
     old_row, new_row = rows.bitwiseAND(1) > 0, rows.bitwiseAND(2) > 0
     kinds = [old_fit & old_row, new_fit & new_row, new_fit & ~old_fit & old_row, old_fit & ~new_fit & old_row,
              new_fit & new_row & ~old_row, new_fit & old_row & ~new_row]
-    counts = (combined_dates(fitting).join(fleet_on_years(fleet, [before, after]), ["vin", "market_code"])
+    counts = (join_by_vin(combined_dates(fitting), fleet_on_years(fleet, [before, after]))
               .where(new_fit | old_row).groupBy(*PAIR, F.col("vehicle_age_years").alias("age"))
               .agg(*(F.sum(F.when(kind, F.col("n_rows")).otherwise(0)).alias(name)
                      for kind, name in zip(kinds, names))))
@@ -69,13 +69,17 @@ def build_year_claims(fitting: DataFrame, fleet: DataFrame, builds: DataFrame, c
                             & F.col("claim_date").between(F.lit(f"{min(years)}-01-01").cast("date"),
                                                           F.lit(f"{max(years)}-12-31").cast("date")))
                .groupBy("vin", "part_number")
-               .agg(*(F.count_if(in_year(F.col("claim_date"), y)).alias(f"_c{y}") for y in years)))
+               .agg(F.struct(*(F.count_if(in_year(F.col("claim_date"), y)).alias(f"_c{y}") for y in years)).alias("_counts"))
+               .groupBy("vin").agg(F.map_from_entries(F.collect_list(F.struct("part_number", "_counts"))).alias("_claimed")))
+    # The claims of a vehicle come with it, so that its parts, far more rows, stay where they were matched.
+    vehicles = built.join(claimed, "vin", "left")
     served = (served_years(fitting, fleet, years).groupBy("vin", "part_number").agg(F.bit_or("in_years").alias("in_years"))
-              .join(built, "vin").join(claimed, ["vin", "part_number"], "left"))
+              .join(vehicles.hint("shuffle_hash"), "vin")
+              .select("part_number", "build_year", "in_years", F.try_element_at("_claimed", F.col("part_number")).alias("_c")))
     bit = {y: F.shiftright("in_years", i).bitwiseAND(F.lit(1)) for i, y in enumerate(years)}
     sums = served.groupBy("part_number", "build_year").agg(
         *(F.sum(bit[y]).alias(f"_n{y}") for y in years),
-        *(F.coalesce(F.sum(bit[y] * F.col(f"_c{y}")), F.lit(0)).alias(f"_k{y}") for y in years))
+        *(F.coalesce(F.sum(bit[y] * F.col(f"_c._c{y}")), F.lit(0)).alias(f"_k{y}") for y in years))
     by_age = sums.select("part_number", "build_year", F.inline(F.array(*(
         F.struct((F.lit(y) - F.col("build_year")).alias("age"), F.col(f"_n{y}").alias("n"), F.col(f"_k{y}").alias("k"))
         for y in years)))).where("n > 0 and age >= 0")
@@ -124,7 +128,7 @@ def vehicles_by_age(fitting: DataFrame, fleet: DataFrame, clean_rates: DataFrame
     ``clean_rates`` has at most one band for an age; ``rate`` is null where none covers it.
     """
     rows = one_fleet_row(fleet, year).select("vin", "market_code", "vehicle_age_years")
-    counts = (combined_dates(fitting).join(rows, ["vin", "market_code"])
+    counts = (join_by_vin(combined_dates(fitting), rows)
               .groupBy(*PAIR, "vehicle_age_years").agg(F.count(F.lit(1)).alias("vehicle_count")))
     r = clean_rates.select(F.col("part_number").alias("_part"), F.col("market_code").alias("_market"),
                            "age_min_years", "age_max_years", F.col("annual_replacement_rate").alias("rate"))

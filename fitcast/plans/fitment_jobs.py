@@ -92,10 +92,14 @@ def fitment_coverage_by_part(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parts_per_vehicle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per fitting VIN: distinct parts, distinct non-null positions and match rows."""
+    """Per fitting VIN: distinct parts, distinct non-null positions and match rows.
+
+    Sets of a vehicle's few hundred parts are built where it was matched;
+    several distinct counts would repeat and shuffle the matches for each.
+    """
     return (_matches(spark, base_dir).groupBy("vin")
-            .agg(F.count_distinct("part_number").alias("part_count"),
-                 F.count_distinct("fitment_position").alias("position_count"),
+            .agg(F.size(F.collect_set("part_number")).cast("bigint").alias("part_count"),
+                 F.size(F.collect_set("fitment_position")).cast("bigint").alias("position_count"),
                  F.count(F.lit(1)).alias("match_rows")))
 
 

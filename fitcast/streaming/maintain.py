@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.predicates import in_year, share_pct
+from ..operators.common import DEFAULT_MAX_BROADCAST_ROWS, has_at_most
 from ..operators.fitment import match_fitment
 from ..operators.forecast import monthly_demand
 from ..operators.quality import CLAIM_COLUMNS
@@ -103,18 +104,30 @@ def incremental_applicability(stream: DataFrame, parts: DataFrame, rules: DataFr
     """Keep the fitment matches current as vehicle snapshots arrive.
 
     Only the snapshots of a batch are matched. A match that an earlier batch
-    stored, from the same or another snapshot of the vehicle, is not stored
-    again. Each batch has its own folder, which a replay overwrites.
+    stored, from another snapshot of the vehicle, is not stored again; only
+    the matches of vehicles that earlier batches had are compared with the
+    table, the others are written as they are. Each batch has its own folder,
+    which a replay overwrites.
     """
     spark = stream.sparkSession
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        matches = match_fitment(parts, batch, rules, as_of)
+        target = f"{table_dir}/batch_id={batch_id}"
         stored = _stored_by_others(spark, table_dir, batch_id)
-        if stored is not None:
-            matches = matches.join(stored.select(*MATCH_COLUMNS),
-                                   _null_safe_match(matches, stored, MATCH_COLUMNS), "left_anti")
-        matches.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        if stored is None:
+            match_fitment(parts, batch, rules, as_of).write.mode("overwrite").parquet(target)
+            return
+        before = stored.select(F.col("vin").alias("_vin")).distinct()
+        known = (batch.select(F.col("vin").alias("_known")).distinct()
+                 .join(before, F.col("_known").eqNullSafe(F.col("_vin")), "left_semi").persist())
+        seen = F.broadcast(known) if has_at_most(known, DEFAULT_MAX_BROADCAST_ROWS) else known
+        is_known = F.col("vin").eqNullSafe(F.col("_known"))
+        new = match_fitment(parts, batch.join(seen, is_known, "left_anti"), rules, as_of)
+        again = match_fitment(parts, batch.join(seen, is_known, "left_semi"), rules, as_of)
+        stored = stored.join(seen, is_known, "left_semi").select(*MATCH_COLUMNS)
+        again = again.join(stored, _null_safe_match(again, stored, MATCH_COLUMNS), "left_anti")
+        new.unionByName(again).write.mode("overwrite").parquet(target)
+        known.unpersist()
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add))
 

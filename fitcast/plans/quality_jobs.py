@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import AS_OF_DATE, REPORTING_YEAR
 from ..functions.predicates import in_year
 from ..operators import fitment as fit
+from ..operators import market as mk
 from ..operators import quality as q
 from ..session import scratch_path
 from ..sources.schemas import read_sources
@@ -82,10 +83,10 @@ def _claims_without_fitment(s: dict[str, DataFrame]) -> DataFrame:
     vehicles = s["vehicles"].join(approved.select("vin"), "vin", "left_semi").select(*s["vehicles"].columns)
     rules = s["fitment_rules"].join(approved.select("part_number"), "part_number", "left_semi").select(
         *s["fitment_rules"].columns)
-    triples = (fit.fitting_parts_on_dates(s["parts"], vehicles, rules, [AS_OF_DATE])
-               .select("vin", "market_code", "part_number").distinct())
-    return q.anti_join_keyed(approved.select(*q.CLAIM_COLUMNS), triples,
-                             ["vin", "market_code", "part_number"])
+    key = ["vin", "market_code", "part_number"]
+    fitting = fit.fitting_parts_on_dates(s["parts"], vehicles, rules, [AS_OF_DATE]).select(*key)
+    fitting_claimed = mk.join_by_vin(fitting, approved.select(*key).distinct(), ("market_code", "part_number"), "left_semi")
+    return q.anti_join_keyed(approved.select(*q.CLAIM_COLUMNS), fitting_claimed.distinct(), key)
 
 
 def rate_band_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

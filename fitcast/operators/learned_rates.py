@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .market import PAIR, combined_dates, count_years, fleet_on_years, join_by_vin
+from .market import PAIR, count_years, fleet_on_years, join_by_vin
 
 #: Expected claims that a factor is drawn towards 1 with.
 PRIOR = 2.0
@@ -23,7 +23,7 @@ BAND_YEARS, LAST_BAND = 3, 8
 
 def vehicle_years(fitting: DataFrame, fleet: DataFrame, years: list[int]) -> DataFrame:
     """``(market_code, part_number, age, reporting_year, fleet_rows)``: fleet rows in service per age and year."""
-    j = (join_by_vin(combined_dates(fitting), fleet_on_years(fleet, years))
+    j = (join_by_vin(fitting, fleet_on_years(fleet, years))
          .withColumnRenamed("vehicle_age_years", "age").where("age >= 0"))
     both = F.col("on_dates").bitwiseAND(F.col("in_years"))
     return count_years(j, [*PAIR, "age"], years, both, both, F.col("n_rows")).drop("vehicles")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.predicates import in_year
-from .market import PAIR, active_rates, combined_dates, fleet_on_years, join_by_vin, one_fleet_row
+from .market import PAIR, active_rates, fleet_on_years, join_by_vin, one_fleet_row
 
 
 def served_years(fitting: DataFrame, fleet: DataFrame, years: list[int]) -> DataFrame:
@@ -22,7 +22,7 @@ def served_years(fitting: DataFrame, fleet: DataFrame, years: list[int]) -> Data
     Bits of ``in_years`` are the years in which a fleet row of the vehicle and market is in service.
     """
     in_years = fleet_on_years(fleet, years).groupBy("vin", "market_code").agg(F.bit_or("in_years").alias("in_years"))
-    return join_by_vin(combined_dates(fitting), in_years)
+    return join_by_vin(fitting, in_years)
 
 
 def potential_changes(fitting: DataFrame, fleet: DataFrame, rates: DataFrame, before: int, after: int) -> DataFrame:
@@ -40,7 +40,7 @@ def potential_changes(fitting: DataFrame, fleet: DataFrame, rates: DataFrame, be
     old_row, new_row = rows.bitwiseAND(1) > 0, rows.bitwiseAND(2) > 0
     kinds = [old_fit & old_row, new_fit & new_row, new_fit & ~old_fit & old_row, old_fit & ~new_fit & old_row,
              new_fit & new_row & ~old_row, new_fit & old_row & ~new_row]
-    counts = (join_by_vin(combined_dates(fitting), fleet_on_years(fleet, [before, after]))
+    counts = (join_by_vin(fitting, fleet_on_years(fleet, [before, after]))
               .where(new_fit | old_row).groupBy(*PAIR, F.col("vehicle_age_years").alias("age"))
               .agg(*(F.sum(F.when(kind, F.col("n_rows")).otherwise(0)).alias(name)
                      for kind, name in zip(kinds, names))))
@@ -128,7 +128,7 @@ def vehicles_by_age(fitting: DataFrame, fleet: DataFrame, clean_rates: DataFrame
     ``clean_rates`` has at most one band for an age; ``rate`` is null where none covers it.
     """
     rows = one_fleet_row(fleet, year).select("vin", "market_code", "vehicle_age_years")
-    counts = (join_by_vin(combined_dates(fitting), rows)
+    counts = (join_by_vin(fitting, rows)
               .groupBy(*PAIR, "vehicle_age_years").agg(F.count(F.lit(1)).alias("vehicle_count")))
     r = clean_rates.select(F.col("part_number").alias("_part"), F.col("market_code").alias("_market"),
                            "age_min_years", "age_max_years", F.col("annual_replacement_rate").alias("rate"))

@@ -136,7 +136,9 @@ def rules_for_unknown_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_overlap_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches where several rules or versions give a vehicle the same part at the same position."""
-    return fit.rule_overlaps(_matches(spark, base_dir))
+    s = read_sources(spark, base_dir, *_FIT_TABLES)
+    rules = fit.rules_with_rivals(s["fitment_rules"], AS_OF_DATE)
+    return fit.rule_overlaps(fit.match_fitment(s["parts"], s["vehicles"], rules, AS_OF_DATE))
 
 
 def applicability_rule_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -88,6 +88,27 @@ def test_only_claimed_matches_meet_the_claims(s):
     assert [r.vin for r in found.collect()] == ["v2"]
 
 
+def test_parts_are_not_deduplicated_row_by_row(s):
+    """A vehicle's lists of rules are merged; no aggregate has a row for every vehicle and part."""
+    again = s["fitment_rules"].withColumns({"rule_id": F.lit("r2"), "required_options": F.array().cast("array<string>")})
+    tables = s | {"fitment_rules": s["fitment_rules"].unionByName(again)}
+    eligible = mk.eligible_fleet(fitting(tables), s["fleet"], 2025)
+    matches = fit.match_fitment(s["parts"], s["vehicles"], tables["fitment_rules"], "2025-12-31")
+    for df in (eligible, matches):
+        assert not re.search(r"keys=\[vin#\d+, [^]]*(part_number|rule_key)", df._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in eligible.collect()] == [("v1", "p", "DE", 5)]
+    assert sorted(r.matched_rule_id for r in matches.collect()) == ["r1", "r2"]
+
+
+def test_only_rules_with_rivals_are_matched_for_overlaps(s, monkeypatch):
+    rule, position = s["fitment_rules"], F.lit(None).cast("string")
+    rules = (rule.unionByName(rule.withColumns({"rule_id": F.lit("r2"), "fitment_position": position}))
+             .unionByName(rule.withColumns({"rule_id": F.lit("r3"), "fitment_position": position})))
+    assert sorted(r.rule_id for r in fit.rules_with_rivals(rules, "2025-12-31").collect()) == ["r2", "r3"]
+    monkeypatch.setattr(fitment_jobs, "read_sources", lambda spark, base, *names: s | {"fitment_rules": rules})
+    assert sorted(r.matched_rule_id for r in fitment_jobs.rule_overlap_review(None, "").collect()) == ["r2", "r3"]
+
+
 def test_partitions_follow_the_number_of_vehicles(s, monkeypatch):
     monkeypatch.setattr(fit, "VEHICLES_PER_TASK", 1)
     monkeypatch.setattr(fit, "shuffle_partitions", lambda spark: 1)

@@ -62,7 +62,7 @@ def test_sale_lines_count_however_late_they_arrive(spark, tmp_path):
             "append").parquet(str(tmp_path / "in"))
         stream = maintain.read_stream(spark, str(tmp_path / "in"), COMMERCIAL_SALES)
         maintain.streaming_monthly_demand(stream, str(tmp_path / "table"), str(tmp_path / "progress"))
-    table = maintain.demand_table(spark, str(tmp_path / "table")).read()
+    table = maintain.read_demand(spark, str(tmp_path / "table"))
     assert [(r["series_id"], r["y_demand"]) for r in table.collect()] == [("p|m", 6.0)]
 
 

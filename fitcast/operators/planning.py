@@ -102,13 +102,12 @@ def reach_sketches(fitting: DataFrame, fleet: DataFrame, years: list[int], preci
     counting a vehicle twice; 2^``precision`` registers give a standard error of 1.04 / sqrt(2^precision).
     """
     served = served_years(fitting, fleet, years).withColumn("_on", F.col("on_dates").bitwiseAND(F.col("in_years")))
-    on = [F.shiftright("_on", i).bitwiseAND(F.lit(1)) == 1 for i in range(len(years))]
-    wide = served.where("_on <> 0").groupBy(*PAIR).agg(
-        F.bit_or("_on").alias("_any"),
-        *(F.hll_sketch_agg(F.when(on[i], F.col("vin")), precision).alias(f"_s{i}") for i in range(len(years))))
-    return wide.select(*PAIR, "_any", F.posexplode(F.array(*(f"_s{i}" for i in range(len(years))))).alias("_i", "vehicles")) \
-        .where("shiftright(_any, _i) & 1 = 1") \
-        .select(*PAIR, F.get(F.array(*map(F.lit, years)), F.col("_i")).alias("reporting_year"), "vehicles")
+    # One sketch for all years that a vehicle has in common; the leading number spares comparing the codes when rows are sorted.
+    together = (served.where("_on <> 0").groupBy(F.xxhash64(*PAIR, "_on").alias("_group"), *PAIR, "_on")
+                .agg(F.hll_sketch_agg("vin", precision).alias("_vehicles")))
+    each = F.array(*(F.when(F.getbit("_on", F.lit(i)) == 1, F.lit(year)) for i, year in enumerate(years)))
+    return (together.select(*PAIR, F.explode(F.array_compact(each)).alias("reporting_year"), "_vehicles")
+            .groupBy(*REACH).agg(F.hll_union_agg("_vehicles").alias("vehicles")))
 
 
 def reach(sketches: DataFrame, *by: str) -> DataFrame:

@@ -24,8 +24,8 @@ from .forecast_jobs import forecast_from_sales
 _FITMENT = ("parts", "vehicles", "fitment_rules", "fleet")
 
 
-def _fitting(s: dict[str, DataFrame], dates: list[str]) -> DataFrame:
-    return fit.fitting_parts_on_dates(s["parts"], s["vehicles"], s["fitment_rules"], dates)
+def _fitting(s: dict[str, DataFrame], dates: list[str], one_row: bool = True) -> DataFrame:
+    return fit.fitting_parts_on_dates(s["parts"], s["vehicles"], s["fitment_rules"], dates, one_row=one_row)
 
 
 def _year_ends(years: list[int]) -> list[str]:
@@ -55,7 +55,7 @@ def vehicle_reach_cube(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     s = read_sources(spark, base_dir, *_FITMENT)
     out = out_dir or scratch_path(spark, "vehicle-reach")
-    sketches = pl.reach_sketches(_fitting(s, _year_ends(list(years))), s["fleet"], list(years))
+    sketches = pl.reach_sketches(_fitting(s, _year_ends(list(years)), one_row=False), s["fleet"], list(years))
     return pl.reach_cube(write_parquet(sketches, f"{out}/vehicle_sketches"))
 
 

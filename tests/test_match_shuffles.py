@@ -100,6 +100,32 @@ def test_parts_are_not_deduplicated_row_by_row(s):
     assert sorted(r.matched_rule_id for r in matches.collect()) == ["r1", "r2"]
 
 
+def on_two_dates(s, **how):
+    """The part fits by its rule on both dates, and on the second by another rule too."""
+    later = s["fitment_rules"].withColumns({"rule_id": F.lit("r2"), "required_options": F.array().cast("array<string>"),
+                                            "valid_from": F.lit("2025-01-01").cast("date")})
+    return fit.fitting_parts_on_dates(s["parts"], s["vehicles"], s["fitment_rules"].unionByName(later),
+                                      ["2024-12-31", "2025-12-31"], **how)
+
+
+def test_parts_on_several_dates_are_not_deduplicated_row_by_row(s):
+    apart = on_two_dates(s, one_row=False)
+    assert not re.search(r"keys=\[vin#\d+, [^]]*part_number", apart._jdf.queryExecution().executedPlan().toString())
+    assert sorted(r.on_dates for r in apart.collect()) == [1, 2]
+    assert [r.on_dates for r in on_two_dates(s).collect()] == [3]
+    potential = mk.potential_by_year(apart, s["fleet"], s["replacement_rates"], [2024, 2025])
+    assert sorted((r.reporting_year, r.eligible_vehicle_count, r.total_market_potential_qty)
+                  for r in potential.collect()) == [(2024, 1, 0.5), (2025, 1, 0.5)]
+
+
+def test_a_vehicle_is_sketched_once_for_all_its_years(s):
+    for fitting_parts in (on_two_dates(s), on_two_dates(s, one_row=False)):
+        sketches = pl.reach_sketches(fitting_parts, s["fleet"], [2024, 2025])
+        plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"hll_sketch_agg\(", plan)) == 1
+        assert sorted(map(tuple, pl.reach(sketches, "reporting_year").collect())) == [(2024, 1), (2025, 1)]
+
+
 def test_only_rules_with_rivals_are_matched_for_overlaps(s, monkeypatch):
     rule, position = s["fitment_rules"], F.lit(None).cast("string")
     rules = (rule.unionByName(rule.withColumns({"rule_id": F.lit("r2"), "fitment_position": position}))
